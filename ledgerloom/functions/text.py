@@ -21,7 +21,7 @@ def money_label(amount: Column, symbol: Column) -> Column:
 
 def plain_amount(amount: Column) -> Column:
     """Two decimals without thousands separators ('1234.50')."""
-    return F.format_string("%.2f", amount.cast("decimal(38,2)"))
+    return F.round(amount, 2).cast("decimal(38,2)").cast("string")
 
 
 def hour_label(hour: Column) -> Column:

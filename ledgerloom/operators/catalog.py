@@ -92,3 +92,9 @@ def reclassify_tax(products: DataFrame, category_id: int = 1, tax_type: str = "e
 
 def negative_stock_products(products: DataFrame) -> DataFrame:
     return products.filter(F.col("stock_quantity") < 0).select("id", "name", "is_active", "stock_quantity")
+
+
+def display_currency(settings: DataFrame) -> "Column":
+    """The live store's display currency as a scalar column ('₱' without a live row)."""
+    live = current_store_settings(settings).agg(F.max("display_currency")).scalar()
+    return F.coalesce(live, F.lit(DEFAULT_CURRENCY))

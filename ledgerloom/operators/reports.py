@@ -145,7 +145,9 @@ def rank_top_products(top: DataFrame) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "name", "total_revenue")
 
 
-HISTORY_ORDER = (F.col("created_at").desc_nulls_first(), F.col("transaction_id").desc())
+def history_order() -> tuple:
+    """Newest first with null times first, ties by id descending."""
+    return (F.col("created_at").desc_nulls_first(), F.col("transaction_id").desc())
 
 
 def history_rows(sales: DataFrame, users: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -192,7 +194,7 @@ HISTORY_COLUMNS = (
 
 def transaction_history(sales: DataFrame, users: DataFrame, tz: str = "UTC") -> DataFrame:
     """Sale history, newest first (null times first), ties by id descending."""
-    return history_rows(sales, users, tz).orderBy(*HISTORY_ORDER).select(*HISTORY_COLUMNS)
+    return history_rows(sales, users, tz).orderBy(*history_order()).select(*HISTORY_COLUMNS)
 
 
 def filter_by_status(history: DataFrame, status: str) -> DataFrame:
@@ -221,8 +223,8 @@ def paginate(history: DataFrame, status: str = "all", page: int = 1, per_page: i
     task (TakeOrderedAndProject with an offset).
     """
     skip = (page - 1) * per_page
-    rows = filter_by_status(history, status).orderBy(*HISTORY_ORDER).offset(skip).limit(per_page)
-    w = Window.orderBy(*HISTORY_ORDER)
+    rows = filter_by_status(history, status).orderBy(*history_order()).offset(skip).limit(per_page)
+    w = Window.orderBy(*history_order())
     return rows.select(
         (F.row_number().over(w) + F.lit(skip)).cast("bigint").alias("position"),
         "transaction_id",

@@ -89,7 +89,7 @@ def assign_new_ids(spark: SparkSession, location: str) -> DataFrame:
     """New sale ids for every distinct checkout request, in (received_at, request_id) order."""
     t = Tables(spark, location)
     reqs = route_requests(t.api_requests, CHECKOUT_ROUTE).select("request_id", "received_at")
-    return assign_ids(reqs, t.pos_transactions, L.ORDER, "new_id").select("request_id", "new_id")
+    return assign_ids(reqs, t.pos_transactions, L.arrival_order(), "new_id").select("request_id", "new_id")
 
 
 def refund_outcomes(spark: SparkSession, location: str) -> DataFrame:

@@ -1,0 +1,15 @@
+"""DuckDB SQL stating what some queries return, over views named like the tables.
+
+Each statement sits in operators/sql/<query>.sql; tests compare the Spark
+query with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}

@@ -13,7 +13,7 @@ def active_catalog(spark: SparkSession, location: str) -> DataFrame:
     return C.active_catalog(t.products, t.categories)
 
 
-def products_in_category(spark: SparkSession, location: str, category: str = "Bakery") -> DataFrame:
+def products_in_category(spark: SparkSession, location: str, category: str = "All") -> DataFrame:
     return C.products_in_category(active_catalog(spark, location), category)
 
 

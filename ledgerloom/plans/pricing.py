@@ -39,3 +39,8 @@ def quote_till_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def checkout_totals(spark: SparkSession, location: str) -> DataFrame:
     return P.checkout_totals(parsed_checkouts(spark, location), Tables(spark, location).tax_rates)
+
+
+def resolve_line_tax_rates(spark: SparkSession, location: str) -> DataFrame:
+    t = Tables(spark, location)
+    return P.resolve_line_tax_rates(t.transaction_lines, t.products, t.tax_rates)

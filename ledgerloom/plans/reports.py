@@ -55,7 +55,7 @@ def status_counts(spark: SparkSession, location: str) -> DataFrame:
     return R.status_counts(R.history_rows(t.pos_transactions, t.users))
 
 
-def transactions_by_status(spark: SparkSession, location: str, status: str = "completed") -> DataFrame:
+def transactions_by_status(spark: SparkSession, location: str, status: str = "all") -> DataFrame:
     t = Tables(spark, location)
     return R.transactions_by_status(t.pos_transactions, t.users, status)
 

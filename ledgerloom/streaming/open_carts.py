@@ -31,7 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int | None = None) -> None:
     t = Tables(spark, location)
     catalog = active_catalog(t.products, t.categories)
-    reader = spark.readStream.schema(CART_EVENTS)
+    reader = spark.readStream.schema(CART_EVENTS).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     # A glob lets the table be one file or a folder of files.
@@ -43,7 +43,7 @@ def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int
         if _exists(spark, stored_path):
             earlier = spark.read.parquet(stored_path).filter(F.col("batch_id") != batch_id)
             fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
-        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+        fresh.write.mode("overwrite").parquet(
             f"{stored_path}/batch_id={batch_id}"
         )
         stored = spark.read.parquet(stored_path)

@@ -20,7 +20,7 @@ from ledgerloom.sources.schemas import POS_TRANSACTIONS
 
 def sale_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """pos_transactions rows read as a stream from the files under `source`."""
-    reader = spark.readStream.schema(POS_TRANSACTIONS)
+    reader = spark.readStream.schema(POS_TRANSACTIONS).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     # A glob lets the table be one file or a folder of files.
@@ -66,8 +66,13 @@ def run_totals(
 
 def current_totals(spark: SparkSession, out: str, hourly: bool = False) -> DataFrame:
     """The latest emitted total of every bucket."""
-    updates = spark.read.parquet(f"{out}/updates")
     keys = ["sale_date", "hour"] if hourly else ["sale_date"]
+    schema = "sale_date date, " + ("hour int, " if hourly else "") + "transaction_count bigint, revenue decimal(20,2)"
+    try:
+        updates = spark.read.parquet(f"{out}/updates")
+    except Exception:
+        # No micro-batch has run yet: there are no totals.
+        return spark.createDataFrame([], schema)
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct("transaction_count", "revenue"), "batch_id").alias("v")
     )

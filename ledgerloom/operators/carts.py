@@ -37,9 +37,20 @@ CHUNK = 4096  # seq values per chunk; bounds every window and every fold group
 _ALWAYS = 1 << 40  # threshold that every quantity is below: the line is reset
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Events once per event_id, with the columns replay needs."""
-    return once(events, "event_id", "cart_id", "seq", "ts", "user_id", "action", "product_id")
+def clean_events(events: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """Events once per event_id, tagged with their seq chunk and hash-partitioned by (cart_id, chunk).
+
+    Every later window and per-chunk fold groups by keys that include
+    (cart_id, chunk), so this one shuffle serves the dedupe, the basket
+    window and the first fold.
+    """
+    cols = ("event_id", "cart_id", "seq", "ts", "user_id", "action", "product_id")
+    return (
+        events.select(*cols)
+        .withColumn("chunk", F.call_function("div", F.col("seq"), F.lit(chunk)))
+        .repartition("cart_id", "chunk")
+        .distinct()
+    )
 
 
 def sellable(catalog: DataFrame) -> DataFrame:
@@ -53,24 +64,19 @@ def sellable(catalog: DataFrame) -> DataFrame:
     )
 
 
-def with_baskets(events: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """Adds close_seq: the seq of the first reset at or after each event (null if the basket is open)."""
-    ev = events.withColumn("chunk", F.call_function("div", F.col("seq"), F.lit(chunk)))
+def with_baskets(ev: DataFrame) -> DataFrame:
+    """Adds close_seq: the seq of the first reset at or after each event (null if the basket is open).
+
+    `ev` comes from `clean_events`.
+    """
     reset_seq = F.when(F.col("action").isin(*RESET_ACTIONS), F.col("seq"))
     in_chunk = Window.partitionBy("cart_id", "chunk").orderBy("seq").rowsBetween(0, Window.unboundedFollowing)
     ev = ev.withColumn("_next_in_chunk", F.min(reset_seq).over(in_chunk))
-    firsts = ev.filter(F.col("action").isin(*RESET_ACTIONS)).groupBy("cart_id", "chunk").agg(
-        F.min("seq").alias("_first_reset")
-    )
+    firsts = ev.groupBy("cart_id", "chunk").agg(F.min(reset_seq).alias("_first_reset"))
     # One row per (till, chunk): the first reset of any later chunk. Its window
     # spans a till's chunks, not its events.
     later = Window.partitionBy("cart_id").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
-    table = (
-        ev.select("cart_id", "chunk")
-        .distinct()
-        .join(firsts, ["cart_id", "chunk"], "left")
-        .select("cart_id", "chunk", F.min("_first_reset").over(later).alias("_later_reset"))
-    )
+    table = firsts.select("cart_id", "chunk", F.min("_first_reset").over(later).alias("_later_reset"))
     return (
         ev.join(table, ["cart_id", "chunk"], "left")
         .withColumn("close_seq", F.coalesce(F.col("_next_in_chunk"), F.col("_later_reset")))
@@ -117,12 +123,17 @@ def _fold(steps: Column) -> Column:
     return F.aggregate(F.array_sort(steps), _identity(), lambda acc, x: _then(acc, x["fn"]))
 
 
-def fold_lines(edits: DataFrame, keys: list[str], chunk: int = CHUNK) -> DataFrame:
-    """Final quantity and creation seq per `keys` + product_id line, from its edits in seq order."""
+def fold_lines(edits: DataFrame, keys: list[str]) -> DataFrame:
+    """Final quantity and creation seq per `keys` + product_id line, from its edits in seq order.
+
+    `edits` keep the chunk column of `clean_events`; the first fold groups
+    within the (cart_id, chunk) partitioning, the second folds one result per
+    chunk.
+    """
     steps = edits.select(
         *keys,
         "product_id",
-        F.call_function("div", F.col("seq"), F.lit(chunk)).alias("chunk"),
+        "chunk",
         F.struct(F.col("seq").alias("k"), _step(F.col("action"), F.col("seq")).alias("fn")).alias("s"),
     )
     per_chunk = steps.groupBy(*keys, "product_id", "chunk").agg(
@@ -139,17 +150,20 @@ def fold_lines(edits: DataFrame, keys: list[str], chunk: int = CHUNK) -> DataFra
     ).filter(F.col("units") > 0)
 
 
-def _line_edits(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Line edits on active products; edits of other products never create a line."""
-    active = catalog.select(F.col("id").alias("product_id"))
-    return events.filter(F.col("action").isin(*LINE_ACTIONS)).join(active, "product_id", "left_semi")
+def _line_edits(events: DataFrame) -> DataFrame:
+    """Edits of product lines.
+
+    Lines of products outside the active catalogue are folded like any other
+    and dropped by the final catalogue join: their adds never count, and
+    lines of different products never interact.
+    """
+    return events.filter(F.col("action").isin(*LINE_ACTIONS) & F.col("product_id").isNotNull())
 
 
 def replay_carts(events: DataFrame, catalog: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Each till's open cart after its last edit: one row per line."""
-    ev = with_baskets(clean_events(events), chunk)
-    open_edits = _line_edits(ev.filter(F.col("close_seq").isNull()), catalog)
-    lines = fold_lines(open_edits, ["cart_id"], chunk)
+    ev = with_baskets(clean_events(events, chunk))
+    lines = fold_lines(_line_edits(ev.filter(F.col("close_seq").isNull())), ["cart_id"])
     return lines.join(sellable(catalog), "product_id", "inner").select(
         "cart_id",
         "product_id",
@@ -162,7 +176,7 @@ def replay_carts(events: DataFrame, catalog: DataFrame, chunk: int = CHUNK) -> D
 
 def closed_baskets(events: DataFrame, catalog: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """Lines of every basket closed by a 'checkout' or 'hold', as they stood just before the close."""
-    ev = with_baskets(clean_events(events), chunk)
+    ev = with_baskets(clean_events(events, chunk))
     closes = ev.filter(F.col("action").isin(*CLOSING_ACTIONS)).select(
         "cart_id",
         F.col("seq").alias("close_seq"),
@@ -170,8 +184,7 @@ def closed_baskets(events: DataFrame, catalog: DataFrame, chunk: int = CHUNK) ->
         F.col("user_id").alias("close_user_id"),
         F.col("ts").alias("close_ts"),
     )
-    edits = _line_edits(ev.filter(F.col("close_seq").isNotNull()), catalog)
-    lines = fold_lines(edits, ["cart_id", "close_seq"], chunk)
+    lines = fold_lines(_line_edits(ev.filter(F.col("close_seq").isNotNull())), ["cart_id", "close_seq"])
     return (
         lines.join(closes, ["cart_id", "close_seq"], "inner")
         .join(sellable(catalog), "product_id", "inner")

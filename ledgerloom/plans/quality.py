@@ -20,6 +20,8 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
 def load_ledger_tables(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Validate the eight ledger tables; write clean tables and a quarantine with reasons.
 
+    Each table is written once, split by status: `<out>/tables/<name>/status=valid`
+    is the clean table and `status=rejected` its quarantine, with reasons.
     Returns one row per (table_name, row_id) with status and reasons, read
     back from the written status table.
     """
@@ -31,12 +33,10 @@ def load_ledger_tables(spark: SparkSession, location: str, out: str | None = Non
     status = spark.read.parquet(status_path)
     for name, df in tables.items():
         mine = status.filter(F.col("table_name") == name).select(F.col("row_id").alias("id"), "status", "reasons")
-        rows = df.distinct().join(mine, "id", "left")
-        rows.filter(F.col("status") == "valid").select(*df.columns).write.mode("overwrite").parquet(
-            f"{out}/clean/{name}"
-        )
-        rows.filter(F.col("status") == "rejected").select(*df.columns, "reasons").write.mode("overwrite").parquet(
-            f"{out}/quarantine/{name}"
+        # One pass per table: valid rows land under status=valid (the clean
+        # table), rejected rows with their reasons under status=rejected.
+        df.distinct().join(mine, "id", "left").write.mode("overwrite").partitionBy("status").parquet(
+            f"{out}/tables/{name}"
         )
     return status
 

@@ -12,4 +12,15 @@ _DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
+    """Statements by query name; `{name}` inside a statement stands for another statement."""
+    raw = {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
+    out = {}
+    for name, text in raw.items():
+        for other, body in raw.items():
+            text = text.replace("{" + other + "}", _strip_comments(body))
+        out[name] = text
+    return out
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))

@@ -1,7 +1,5 @@
 -- Each request (earliest copy) against the role rules, with non-manager discounts flagged.
-WITH r AS (SELECT request_id, arg_min(route, received_at) AS route, arg_min(user_id, received_at) AS user_id,
-                  arg_min(body, received_at) AS body
-           FROM api_requests GROUP BY request_id),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests) WHERE rn = 1),
      j AS (SELECT r.*, u.id AS uid, u.role FROM r LEFT JOIN users u ON u.id = r.user_id),
      c AS (SELECT *,
              CASE WHEN route = 'GET /api/products' THEN 'ok'

@@ -1,9 +1,6 @@
 -- Booked amounts of each valid checkout whose items fit their columns: per-class tax prorated by the
 -- discount, computed on scaled whole numbers and each amount rounded once, half away from zero.
-WITH r AS (
-  SELECT request_id, arg_min(body, received_at) AS body
-  FROM api_requests WHERE route = 'POST /api/checkout' GROUP BY request_id
-),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests WHERE route = 'POST /api/checkout') WHERE rn = 1),
 valid AS (
   SELECT v.request_id, r.body FROM ({parse_checkout_documents}) v JOIN r USING (request_id) WHERE v.valid
 ),

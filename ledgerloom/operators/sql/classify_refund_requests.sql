@@ -1,6 +1,5 @@
 -- Refund requests (earliest copy each): not_found, already_refunded, or accepted for the first one per refundable sale.
-WITH r AS (SELECT request_id, arg_min(received_at, received_at) AS received_at, arg_min(transaction_id, received_at) AS transaction_id
-           FROM api_requests WHERE route = 'POST /api/refund' GROUP BY request_id),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests WHERE route = 'POST /api/refund') WHERE rn = 1),
      s AS (SELECT DISTINCT id, refund_status FROM pos_transactions),
      j AS (SELECT r.*, s.id AS sale_id, s.refund_status FROM r LEFT JOIN s ON s.id = r.transaction_id),
      ranked AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, request_id) AS k

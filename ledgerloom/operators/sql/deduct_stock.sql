@@ -1,8 +1,5 @@
 -- Stock after the posted checkouts: stored stock minus quantities on their priced lines.
-WITH r AS (
-  SELECT request_id, arg_min(body, received_at) AS body, arg_min(user_id, received_at) AS user_id
-  FROM api_requests WHERE route = 'POST /api/checkout' GROUP BY request_id
-),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests WHERE route = 'POST /api/checkout') WHERE rn = 1),
 t AS ({checkout_totals}),
 items AS (
   SELECT r.request_id, CAST(json_extract_string(x, '$.product_id') AS DECIMAL(38, 9))::BIGINT AS product_id,

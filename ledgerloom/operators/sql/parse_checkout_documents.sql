@@ -1,8 +1,5 @@
 -- Checkout bodies (earliest copy of each request) checked by JSON type, with the first failing reason.
-WITH r AS (
-  SELECT request_id, arg_min(body, received_at) AS body
-  FROM api_requests WHERE route = 'POST /api/checkout' GROUP BY request_id
-),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests WHERE route = 'POST /api/checkout') WHERE rn = 1),
 j AS (
   SELECT request_id, body,
          CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) END AS top,

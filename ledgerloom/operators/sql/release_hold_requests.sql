@@ -1,7 +1,5 @@
 -- Hold deletions: the first request by the hold's owner deletes it; every other request deletes nothing.
-WITH r AS (SELECT request_id, arg_min(received_at, received_at) AS received_at,
-                  arg_min(hold_id, received_at) AS hold_id, arg_min(user_id, received_at) AS user_id
-           FROM api_requests WHERE route = 'DELETE /api/hold' GROUP BY request_id),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests WHERE route = 'DELETE /api/hold') WHERE rn = 1),
      j AS (SELECT r.*, h.cashier_id FROM r LEFT JOIN held_transactions h ON h.id = r.hold_id),
      ranked AS (SELECT request_id, row_number() OVER (PARTITION BY hold_id ORDER BY received_at, request_id) AS k
                 FROM j WHERE cashier_id IS NOT NULL AND cashier_id = user_id)

@@ -1,7 +1,5 @@
 -- Hold requests (earliest copy): held when a known user sends a JSON object with a non-empty cart.
-WITH r AS (SELECT request_id, arg_min(received_at, received_at) AS received_at, arg_min(user_id, received_at) AS user_id,
-                  arg_min(body, received_at) AS body
-           FROM api_requests WHERE route = 'POST /api/hold' GROUP BY request_id),
+WITH r AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, sent_at, user_id NULLS FIRST, route, transaction_id NULLS FIRST, hold_id NULLS FIRST, body NULLS FIRST) AS rn FROM api_requests WHERE route = 'POST /api/hold') WHERE rn = 1),
 j AS (
   SELECT r.*,
          CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_type(body) END AS top,

@@ -75,7 +75,7 @@ def format_receipts(details: DataFrame, symbol: Column) -> DataFrame:
         F.concat(F.lit("Transaction #"), F.col("transaction_id").cast("string")),
         F.concat(F.lit("Cashier: "), F.col("cashier")),
         F.concat(F.lit("Total: "), sym, plain_amount(F.col("total_amount"))),
-        F.concat(F.lit("Payment: "), F.upper("payment_method")),
+        F.concat(F.lit("Payment: "), F.coalesce(F.upper("payment_method"), F.lit(""))),
     )
     return details.withColumn("_sym", symbol).select(
         "transaction_id",

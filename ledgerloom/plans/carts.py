@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import carts as K
 from ledgerloom.operators.catalog import active_catalog
+from ledgerloom.operators.ids import assign_ids
 from ledgerloom.operators.pricing import store_rate
+from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import Tables
 
 
@@ -35,9 +38,22 @@ def carts_to_checkouts(spark: SparkSession, location: str) -> DataFrame:
     return K.carts_to_checkouts(K.closed_baskets(events, catalog))
 
 
-def hold_carts(spark: SparkSession, location: str) -> DataFrame:
-    _, events, catalog = _inputs(spark, location)
-    return K.hold_carts(K.closed_baskets(events, catalog)).drop("cart_data")
+def hold_carts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Park every basket closed by a till hold and append it to held_transactions with a new id.
+
+    Ids are above every stored hold id and increase with (created_at, cart_id, close_seq).
+    """
+    t, events, catalog = _inputs(spark, location)
+    out = (out or run_dir(spark, "hold_carts")).rstrip("/")
+    held = K.hold_carts(K.closed_baskets(events, catalog))
+    order = [F.col("created_at").asc(), F.col("cart_id").asc(), F.col("close_seq").asc()]
+    numbered = assign_ids(held, t.held_transactions, order, "hold_id")
+    numbered.write.mode("overwrite").parquet(f"{out}/parked")
+    parked = spark.read.parquet(f"{out}/parked")
+    parked.select(
+        F.col("hold_id").alias("id"), "cashier_id", "cart_data", "label", "created_at"
+    ).write.mode("append").parquet(f"{out}/held_transactions")
+    return parked.drop("cart_data", "hold_id")
 
 
 def open_cart_values(spark: SparkSession, location: str) -> DataFrame:

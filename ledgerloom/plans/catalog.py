@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import catalog as C
+from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import Tables
 
 
@@ -40,8 +41,9 @@ def negative_stock_products(spark: SparkSession, location: str) -> DataFrame:
 def reclassify_category_tax(
     spark: SparkSession, location: str, category_id: int = 1, tax_type: str = "exempt", out: str | None = None
 ) -> DataFrame:
-    """Products with one category's tax class replaced; written as a new product table when `out` is given."""
-    updated = C.reclassify_tax(Tables(spark, location).products, category_id, tax_type)
-    if out is not None:
-        updated.write.mode("overwrite").parquet(f"{out.rstrip('/')}/products.parquet")
-    return updated.select("id", "tax_type")
+    """Products with one category's tax class replaced, written as the new product table below `out`."""
+    out = (out or run_dir(spark, "reclassify_category_tax")).rstrip("/")
+    C.reclassify_tax(Tables(spark, location).products, category_id, tax_type).write.mode("overwrite").parquet(
+        f"{out}/products"
+    )
+    return spark.read.parquet(f"{out}/products").select("id", "tax_type")

@@ -13,7 +13,7 @@ from ledgerloom.operators import reports as R
 from ledgerloom.operators.catalog import display_currency
 from ledgerloom.operators.ids import with_positions
 from ledgerloom.session import run_dir
-from ledgerloom.sources.tables import Tables, once, route_requests
+from ledgerloom.sources.tables import Tables, once
 
 # Column header of the transaction export, in file order.
 CSV_HEADER = (
@@ -173,7 +173,7 @@ def chart_series(spark: SparkSession, location: str, as_of=None, tz: str = "UTC"
 
 def format_receipts(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    ids = route_requests(t.api_requests, "GET /api/transactions").select("transaction_id")
+    ids = t.api_requests.filter(F.col("route") == "GET /api/transactions").select("transaction_id").distinct()
     details = R.transaction_detail(ids, t.pos_transactions, t.users, t.transaction_lines, t.products)
     return B.format_receipts(details, display_currency(t.store_settings))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import reports as R
-from ledgerloom.sources.tables import Tables, route_requests
+from ledgerloom.sources.tables import Tables
 
 
 def sales_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -46,7 +46,7 @@ def transaction_history(spark: SparkSession, location: str, tz: str = "UTC") ->
 
 def transaction_detail(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
-    ids = route_requests(t.api_requests, "GET /api/transactions").select("transaction_id")
+    ids = t.api_requests.filter(F.col("route") == "GET /api/transactions").select("transaction_id").distinct()
     return R.transaction_detail(ids, t.pos_transactions, t.users, t.transaction_lines, t.products)
 
 

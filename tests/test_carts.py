@@ -105,3 +105,45 @@ def test_build_carts_counts_exact_adds(spark):
     edits = [(1, 1, "add", 1), (1, 2, "add", 1), (1, 3, "clear", None), (1, 4, "add", 4), (1, 5, "ADD", 1), (1, 6, "add", 2)]
     got = {(r.cart_id, r.product_id): (int(r.quantity), r.first_seq, r.tax_type) for r in K.build_carts(_events(spark, edits), _catalog(spark)).collect()}
     assert got == {(1, 1): (2, 1, "reduced"), (1, 2): (1, 6, "reduced")}
+
+
+def test_checkouts_holds_and_values_follow_baskets(spark, sf001, out_dir):
+    import json
+
+    from ledgerloom.plans import carts as PC
+
+    t = Tables(spark, sf001)
+    cat = active_catalog(t.products, t.categories)
+    baskets = K.closed_baskets(t.cart_events, cat).collect()
+    by_basket = collections.defaultdict(list)
+    for r in baskets:
+        by_basket[(r.cart_id, r.close_seq)].append(r)
+    checkouts = {(r.cart_id, r.close_seq): r for r in K.carts_to_checkouts(K.closed_baskets(t.cart_events, cat)).collect()}
+    assert set(checkouts) == {k for k, v in by_basket.items() if v[0].close_action == "checkout"}
+    for key, r in checkouts.items():
+        lines = sorted(by_basket[key], key=lambda x: x.first_seq)
+        assert [(i.product_id, i.quantity, i.unit_price, i.tax_type) for i in r.items] == [
+            (x.product_id, x.quantity, x.unit_price, x.tax_type) for x in lines
+        ]
+        assert (r.payment_method, r.discount_type, r.discount_amount) == ("cash", "fixed", Decimal("0.00"))
+    held = PC.hold_carts(spark, sf001, out_dir).collect()
+    stored = {r.id: r for r in spark.read.parquet(f"{out_dir}/held_transactions").collect()}
+    top = t.held_transactions.agg({"id": "max"}).first()[0]
+    assert len(stored) == len(held) and min(stored) > top
+    for r in held:
+        lines = sorted(by_basket[(r.cart_id, r.close_seq)], key=lambda x: x.first_seq)
+        assert lines[0].close_action == "hold" and r.item_count == len(lines)
+        assert r.cart_total == sum(x.quantity * x.unit_price for x in lines)
+    for s in stored.values():
+        assert [set(o) for o in json.loads(s.cart_data)] == [{"id", "name", "price", "quantity", "tax_type"}] * len(json.loads(s.cart_data))
+    rate = Decimal("0.12")
+    values = {r.cart_id: r for r in PC.open_cart_values(spark, sf001).collect()}
+    carts = collections.defaultdict(list)
+    for r in K.replay_carts(t.cart_events, cat).collect():
+        carts[r.cart_id].append(r)
+    assert set(values) == set(carts)
+    for cid, lines in carts.items():
+        sub = sum(x.quantity * x.unit_price for x in lines)
+        assert values[cid].line_count == len(lines)
+        assert values[cid].subtotal == sub.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        assert values[cid].total == (sub + sub * rate).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")

@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the operators are designed around: adaptive execution re-plans joins
 # from measured sizes, coalesces small shuffle partitions and splits skewed ones.
+# Streaming state (one key per sale for exact dedupe) lives in RocksDB, on disk, not the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

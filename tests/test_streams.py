@@ -85,3 +85,11 @@ def test_ledger_commands_stream_is_split_independent(spark, sf001, out_dir):
         for r in PL.release_hold_requests(spark, sf001, f"{out_dir}/releases").collect()
     }
     assert {k: v for k, v in whole.items() if k in released} == released
+    from ledgerloom.operators import ledger as L
+
+    t = Tables(spark, sf001)
+    accepted = PL.refund_outcomes(spark, sf001).filter(F.col("outcome") == "accepted")
+    expected = L.restore_stock(L.deduct_stock(t.products, PL.posted_checkout_lines(spark, sf001)), t.transaction_lines, accepted)
+    want = {r.id: r.stock_quantity for r in expected.collect()}
+    got = {r.id: r.stock_quantity for r in LC.current_stock(spark, sf001, f"{out_dir}/whole").collect()}
+    assert got == want

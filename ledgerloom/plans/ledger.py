@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.frames import explode_items, keep_where
 from ledgerloom.operators import holds as H
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import pricing as P
@@ -75,9 +76,18 @@ def posted_checkout_lines(spark: SparkSession, location: str) -> DataFrame:
     """Priced lines of the checkout requests that posting accepts (nothing is written)."""
     t = Tables(spark, location)
     parsed = P.parse_checkouts(route_requests(t.api_requests, CHECKOUT_ROUTE))
-    judged = L.checkout_outcomes(parsed, t.users, t.products, t.tax_rates)
-    ok = judged.filter(F.col("outcome") == "posted").select("request_id")
-    return P.price_lines(parsed).join(ok, "request_id", "left_semi")
+    judged = L.checkout_outcomes(parsed, t.users, t.products, t.tax_rates).withColumn(
+        "_posted", F.col("outcome") == "posted"
+    )
+    return explode_items(keep_where(judged, "_posted"), "items", ["request_id"]).select(
+        "request_id",
+        (F.col("pos") + 1).cast("int").alias("position"),
+        "item.product_id",
+        "item.quantity",
+        "item.unit_price",
+        "item.tax_type",
+        "item.line_total",
+    )
 
 
 def deduct_stock(spark: SparkSession, location: str) -> DataFrame:

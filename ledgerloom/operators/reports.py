@@ -462,3 +462,40 @@ def stock_movements_daily(lines: DataFrame, sales: DataFrame, tz: str = "UTC") -
         F.col("refunded").cast("decimal(20,3)").alias("refunded"),
         (F.col("sold") - F.col("refunded")).cast("decimal(21,3)").alias("net"),
     )
+
+
+def weekday_hour_sales(sales: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Completed sales per local weekday (1 = Sunday … 7 = Saturday) and hour, all time: the busy-hours grid."""
+    s = once(completed(sales).filter(F.col("created_at").isNotNull()), "id", "created_at", "total_amount")
+    return s.groupBy(
+        F.dayofweek(local_date(F.col("created_at"), tz)).alias("weekday"),
+        local_hour(F.col("created_at"), tz).alias("hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+def stock_cover(lines: DataFrame, sales: DataFrame, products: DataFrame, as_of=None, days: int = 28, tz: str = "UTC") -> DataFrame:
+    """Per active product: units sold per day over the trailing `days`, stock on hand and days of cover.
+
+    Products that sold nothing in the window have a null rate and cover.
+    Stock at or below zero gives zero cover.
+    """
+    window = trailing_window(sales, as_of, days)
+    sold = (
+        completed_lines(lines, window, "product_id", "quantity")
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("q"))
+    )
+    active = products.filter(F.col("is_active")).select(F.col("id").alias("product_id"), "name", "stock_quantity")
+    rate = (F.col("q") / F.lit(days)).cast("decimal(20,6)")
+    return active.join(sold, "product_id", "left").select(
+        "product_id",
+        "name",
+        "stock_quantity",
+        rate.alias("daily_units"),
+        F.when(F.col("stock_quantity") <= 0, F.lit(0).cast("decimal(20,2)"))
+        .when(F.col("q") > 0, F.round(F.col("stock_quantity") / rate, 2).cast("decimal(20,2)"))
+        .alias("days_of_cover"),
+    )

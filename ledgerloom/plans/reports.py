@@ -108,3 +108,12 @@ def reconcile_stored_totals(spark: SparkSession, location: str) -> DataFrame:
 def stock_movements_daily(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
     t = Tables(spark, location)
     return R.stock_movements_daily(t.transaction_lines, t.pos_transactions, tz)
+
+
+def weekday_hour_sales(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    return R.weekday_hour_sales(Tables(spark, location).pos_transactions, tz)
+
+
+def stock_cover(spark: SparkSession, location: str, as_of=None, days: int = 28) -> DataFrame:
+    t = Tables(spark, location)
+    return R.stock_cover(t.transaction_lines, t.pos_transactions, t.products, as_of, days)

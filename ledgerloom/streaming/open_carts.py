@@ -1,31 +1,57 @@
 """Till cart edits folded as they arrive; baskets emitted when a till checks out or holds.
 
 Edits can arrive late, after higher seqs of the same till, so a basket
-already emitted may change. Each micro-batch therefore (1) stores its new
-edits, skipping event_ids already stored, (2) replays every till it
-touched from that till's stored edits with the distributed replay of
-`ledgerloom.operators.carts`, and (3) writes the baskets of those tills
-under its batch id. The current baskets of a till are those of the last
-batch that touched it. Batch outputs are overwritten on retry and the
-source offsets are checkpointed, so a restart neither loses nor repeats a
-basket.
+already emitted may change. Redelivered copies are dropped by the state
+store (one key per event_id). Each micro-batch then:
+
+1. stores its new edits, and its resets separately (a small table);
+2. finds, per till it touched, the region that can have changed: every
+   edit after the last stored reset that precedes the batch's earliest
+   edit for that till (baskets closed before it cannot change);
+3. replays only those regions with the distributed replay of
+   `ledgerloom.operators.carts` and writes the resulting baskets, and the
+   region starts, under its batch id.
+
+A basket written by a batch stays current until a later batch recomputes a
+region that starts before its close. Batch outputs are overwritten on retry
+and source offsets and dedupe state are checkpointed, so a restart neither
+loses nor repeats a basket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.carts import BASKET_COLUMNS, closed_baskets
+from ledgerloom.operators.carts import BASKET_COLUMNS, RESET_ACTIONS, closed_baskets
 from ledgerloom.operators.catalog import active_catalog
 from ledgerloom.sources.schemas import CART_EVENTS
 from ledgerloom.sources.tables import Tables, table_path
 
+EVENT_COLUMNS = ("event_id", "cart_id", "seq", "ts", "received_at", "user_id", "action", "product_id")
+
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def apply_batch(spark: SparkSession, out: str, catalog: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
+    fresh = spark.read.parquet(f"{out}/events/batch_id={batch_id}")
+    fresh.filter(F.col("action").isin(*RESET_ACTIONS)).select("cart_id", "seq").write.mode("overwrite").parquet(
+        f"{out}/resets/batch_id={batch_id}"
+    )
+    first_new = fresh.groupBy("cart_id").agg(F.min("seq").alias("first_new"))
+    resets = spark.read.parquet(f"{out}/resets").filter(F.col("batch_id") <= batch_id)
+    starts = (
+        first_new.join(resets.select("cart_id", "seq"), "cart_id", "left")
+        .groupBy("cart_id")
+        .agg(F.max(F.when(F.col("seq") < F.col("first_new"), F.col("seq"))).alias("start"))
+        .select("cart_id", F.coalesce("start", F.lit(-1)).cast("bigint").alias("start"))
+    )
+    starts.write.mode("overwrite").parquet(f"{out}/regions/batch_id={batch_id}")
+    starts = spark.read.parquet(f"{out}/regions/batch_id={batch_id}")
+    stored = spark.read.parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id).drop("batch_id")
+    region = stored.join(starts, "cart_id").filter(F.col("seq") > F.col("start")).drop("start")
+    closed_baskets(region, catalog).select(*BASKET_COLUMNS).write.mode("overwrite").parquet(
+        f"{out}/baskets/batch_id={batch_id}"
+    )
 
 
 def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int | None = None) -> None:
@@ -35,26 +61,9 @@ def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     # A glob lets the table be one file or a folder of files.
-    events = reader.parquet(table_path(location, "cart_events") + "*")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        stored_path = f"{out}/events"
-        fresh = batch.dropDuplicates(["event_id"])
-        if _exists(spark, stored_path):
-            earlier = spark.read.parquet(stored_path).filter(F.col("batch_id") != batch_id)
-            fresh = fresh.join(earlier.select("event_id"), "event_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(
-            f"{stored_path}/batch_id={batch_id}"
-        )
-        stored = spark.read.parquet(stored_path)
-        touched = stored.filter(F.col("batch_id") == batch_id).select("cart_id").distinct()
-        history = stored.join(touched, "cart_id", "left_semi").drop("batch_id")
-        baskets = closed_baskets(history, catalog).select(*BASKET_COLUMNS)
-        baskets.write.mode("overwrite").parquet(f"{out}/baskets/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{out}/touched/batch_id={batch_id}")
-
+    events = reader.parquet(table_path(location, "cart_events") + "*").dropDuplicates(["event_id"])
     (
-        events.writeStream.foreachBatch(apply)
+        events.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, out, catalog, df, bid))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -63,7 +72,15 @@ def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int
 
 
 def current_baskets(spark: SparkSession, out: str) -> DataFrame:
-    """Baskets of every till as of the last batch that touched it."""
-    latest = spark.read.parquet(f"{out}/touched").groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
+    """Every basket as of the last batch whose recomputed region covered its close."""
+    regions = spark.read.parquet(f"{out}/regions")
+    later = Window.partitionBy("cart_id").orderBy(F.col("batch_id").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    cutoffs = regions.select("cart_id", "batch_id", F.min("start").over(later).alias("cutoff"))
     baskets = spark.read.parquet(f"{out}/baskets")
-    return baskets.join(latest, ["cart_id", "batch_id"], "left_semi").select(*BASKET_COLUMNS)
+    return (
+        baskets.join(cutoffs, ["cart_id", "batch_id"])
+        .filter(F.col("cutoff").isNull() | (F.col("close_seq") <= F.col("cutoff")))
+        .select(*BASKET_COLUMNS)
+    )

@@ -55,8 +55,8 @@ def offset_text(ts: Column, tz: str) -> Column:
 def timestamp_text(ts: Column, tz: str = "UTC") -> Column:
     """'yyyy-MM-dd HH:mm:ss[.ffffff]+HH:MM' of `ts` in `tz`.
 
-    Microseconds are shown only when non-zero, as Python's isoformat-style
-    database driver rendering does.
+    Microseconds are shown only when non-zero, as Python's datetime
+    isoformat does.
     """
     lm = local_micros(ts, tz)
     day_us = F.pmod(lm, F.lit(DAY_MICROS))

@@ -11,7 +11,7 @@ from pathlib import Path
 _DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def defining_sql() -> dict[str, str]:
     """Statements by query name; `{name}` inside a statement stands for another statement."""
     raw = {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
     out = {}

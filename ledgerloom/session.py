@@ -33,14 +33,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Job outputs and lineage cuts go below it, never to a machine-local
-    temporary folder. It must be set by whoever owns the session.
+    temporary folder. When the session names none, the session's warehouse
+    folder (also shared on a cluster) holds a `ledgerloom-work` folder
+    instead, and checkpoints go there too.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerloom-work"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(d)
+        sc.setCheckpointDir(f"{d.rstrip('/')}/checkpoints")
     return d.rstrip("/")
 
 

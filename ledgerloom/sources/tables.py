@@ -17,6 +17,41 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(location, name))
 
 
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str = "id",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one table from a live database over JDBC, cast to its declared schema.
+
+    With `num_partitions`, the read is split into that many range queries on
+    `partition_column` between its current minimum and maximum, so a large
+    table is not pulled through one connection. The database's JDBC driver
+    must be on the cluster's class path.
+    """
+    props = dict(properties or {})
+    reader = spark.read.options(**props)
+    if num_partitions:
+        bounds = (
+            reader.format("jdbc")
+            .option("url", url)
+            .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {name}")
+            .load()
+            .first()
+        )
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(bounds["lo"] if bounds["lo"] is not None else 0))
+            .option("upperBound", str(bounds["hi"] if bounds["hi"] is not None else 0))
+            .option("numPartitions", str(num_partitions))
+        )
+    raw = reader.format("jdbc").option("url", url).option("dbtable", name).load()
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields])
+
+
 class Tables:
     """Lazy accessor for the tables stored under one location."""
 

@@ -97,12 +97,12 @@ def export_transactions_csv(
     rows = export_rows(t.pos_transactions, t.users, tz)
     order = [F.col("created_at").desc_nulls_first(), F.col("sale_id").desc()]
     numbered = with_positions(rows, order)
-    body = numbered.select(
-        "position", *[F.col(f).alias(h) for f, h in zip(CSV_FIELDS, CSV_HEADER)]
-    ).orderBy("position")
-    writer_input = body.drop("position")
-    if single_file:
-        writer_input = writer_input.coalesce(1)
+    # The numbered rows keep the range-sorted partitions they were checkpointed in, so sorting
+    # within each partition restores global order with no second shuffle; part files follow it.
+    body = numbered.sortWithinPartitions("position").select(
+        *[F.col(f).alias(h) for f, h in zip(CSV_FIELDS, CSV_HEADER)]
+    )
+    writer_input = body.coalesce(1) if single_file else body
     writer_input.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/transactions_csv")
     return numbered.select("position", *CSV_FIELDS)
 

@@ -19,7 +19,7 @@ from ledgerloom.operators import holds as H
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import pricing as P
 from ledgerloom.operators.ids import assign_ids
-from ledgerloom.session import run_dir
+from ledgerloom.session import path_exists, run_dir
 from ledgerloom.sources.tables import Tables, route_requests
 
 CHECKOUT_ROUTE = "POST /api/checkout"
@@ -32,12 +32,6 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
     return (out or run_dir(spark, job)).rstrip("/")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _write(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -51,7 +45,7 @@ def post_checkout_requests(spark: SparkSession, location: str, out: str | None =
     t = Tables(spark, location)
     out = _out(spark, out, "post_checkout_requests")
     posted_path = f"{out}/posted_requests"
-    already = spark.read.parquet(posted_path) if _exists(spark, posted_path) else None
+    already = spark.read.parquet(posted_path) if path_exists(spark, posted_path) else None
     parsed = P.parse_checkouts(route_requests(t.api_requests, CHECKOUT_ROUTE))
     posting = L.post_checkouts(
         parsed, t.users, t.products, t.tax_rates, t.pos_transactions, t.transaction_lines, already

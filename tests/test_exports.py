@@ -51,3 +51,12 @@ def test_dashboard_counts_match_reports(spark, sf001, out_dir):
     }
     first = json.loads(open(glob.glob(f"{out_dir}/daily_sales/part-*.json")[0]).readline())
     assert len(first["sale_date"]) == 10
+
+
+def test_csv_single_file_keeps_order(spark, sf001, out_dir):
+    exports.export_transactions_csv(spark, sf001, out_dir, single_file=True)
+    parts = glob.glob(f"{out_dir}/transactions_csv/part-*")
+    assert len(parts) == 1
+    rows = list(csv.reader(io.StringIO(open(parts[0], encoding="utf-8", newline="").read())))[1:]
+    history = [r.transaction_id for r in reports.transaction_history(spark, sf001).collect()]
+    assert [int(r[0]) for r in rows] == history

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import reports as R
@@ -24,7 +26,9 @@ def _split(spark, src, dst, n):
         parts.filter(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(f"{dst}/part_{i}")
 
 
-def test_sales_totals_stream_equals_batch(spark, sf001, out_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_totals_stream_equals_batch(spark, data_dir, folder, out_dir):
+    sf001 = f"{data_dir}/{folder}"
     staged = f"{out_dir}/staged"
     _split(spark, f"{sf001}/pos_transactions.parquet", staged, 4)
     src = f"{out_dir}/src/pos_transactions.parquet"
@@ -47,7 +51,9 @@ def test_sales_totals_stream_equals_batch(spark, sf001, out_dir):
     assert got == want
 
 
-def test_open_carts_stream_equals_batch(spark, sf001, out_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_open_carts_stream_equals_batch(spark, data_dir, folder, out_dir):
+    sf001 = f"{data_dir}/{folder}"
     loc = f"{out_dir}/loc"
     _split(spark, f"{sf001}/cart_events.parquet", f"{loc}/cart_events.parquet", 3)
     for name in ("products", "categories"):

@@ -52,9 +52,10 @@ def post_checkout_requests(spark: SparkSession, location: str, out: str | None =
     )
     outcomes = _write(posting.outcomes, f"{out}/checkout_outcomes/run={uuid.uuid4().hex}")
     posting.sales.write.mode("append").parquet(f"{out}/pos_transactions")
-    lines = _write(posting.lines, f"{out}/new_lines")
-    lines.write.mode("append").parquet(f"{out}/transaction_lines")
-    L.deduct_stock(t.products, lines).write.mode("overwrite").parquet(f"{out}/products")
+    # New lines come from checkpointed, numbered rows, so writing them and summing them for the
+    # stock update read the same materialised data.
+    posting.lines.write.mode("append").parquet(f"{out}/transaction_lines")
+    L.deduct_stock(t.products, posting.lines).write.mode("overwrite").parquet(f"{out}/products")
     outcomes.filter("outcome = 'posted'").select("request_id", "transaction_id").write.mode("append").parquet(
         posted_path
     )

@@ -14,12 +14,15 @@ _DIR = Path(__file__).with_name("sql")
 def defining_sql() -> dict[str, str]:
     """Statements by query name; `{name}` inside a statement stands for another statement."""
     raw = {p.stem: p.read_text() for p in sorted(_DIR.glob("*.sql"))}
-    out = {}
-    for name, text in raw.items():
+
+    def expand(text: str, depth: int = 0) -> str:
         for other, body in raw.items():
-            text = text.replace("{" + other + "}", _strip_comments(body))
-        out[name] = text
-    return out
+            marker = "{" + other + "}"
+            if marker in text and depth < 8:
+                text = text.replace(marker, expand(_strip_comments(body), depth + 1))
+        return text
+
+    return {name: expand(text) for name, text in raw.items()}
 
 
 def _strip_comments(sql: str) -> str:

@@ -99,3 +99,12 @@ def test_ledger_commands_stream_is_split_independent(spark, sf001, out_dir):
     want = {r.id: r.stock_quantity for r in expected.collect()}
     got = {r.id: r.stock_quantity for r in LC.current_stock(spark, sf001, f"{out_dir}/whole").collect()}
     assert got == want
+    tables = LC.current_tables(spark, sf001, f"{out_dir}/whole")
+    refunded_ids = {r.transaction_id for r in accepted.collect()}
+    current = tables["pos_transactions"]
+    assert current.filter(F.col("id").isin(list(refunded_ids))).filter(F.col("refund_status") != "refunded").count() == 0
+    n_posted = sum(1 for v in whole.values() if v == "posted")
+    assert current.count() == t.pos_transactions.count() + n_posted
+    n_held = sum(1 for v in whole.values() if v == "held")
+    n_deleted = sum(1 for v in whole.values() if v == "deleted")
+    assert tables["held_transactions"].count() == t.held_transactions.count() + n_held - n_deleted

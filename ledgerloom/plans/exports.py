@@ -104,7 +104,8 @@ def export_transactions_csv(
     )
     writer_input = body.coalesce(1) if single_file else body
     writer_input.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/transactions_csv")
-    return numbered.select("position", *CSV_FIELDS)
+    # Each field as the text written to the file: a null field is empty text.
+    return numbered.select("position", *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in CSV_FIELDS])
 
 
 def export_rows_json(spark: SparkSession, location: str, out: str | None = None, tz: str = "UTC") -> DataFrame:

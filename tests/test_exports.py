@@ -21,7 +21,7 @@ def test_csv_round_trip(spark, sf001, out_dir):
     header = next(csv.reader(io.StringIO(open(parts[0], encoding="utf-8", newline="").read())))
     assert header == list(exports.CSV_HEADER)
     assert [r.position for r in returned] == list(range(1, len(returned) + 1))
-    expect = [[("" if getattr(r, f) is None else getattr(r, f)) for f in exports.CSV_FIELDS] for r in returned]
+    expect = [[getattr(r, f) for f in exports.CSV_FIELDS] for r in returned]
     assert rows == expect
     history = [r.transaction_id for r in reports.transaction_history(spark, sf001).collect()]
     assert [int(r[0]) for r in rows] == history

@@ -116,17 +116,27 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphans(tables: dict[str, DataFrame]) -> DataFrame:
-    """(fk_name, row_id, missing_id) for non-null foreign keys without a parent row."""
+    """(fk_name, row_id, missing_id) for non-null foreign keys without a parent row.
+
+    The anti join runs on the distinct child keys, not on child rows, so a
+    key carried by a large share of the rows (a best-selling product)
+    costs one row there; only the missing keys are joined back to the rows.
+    """
     parts = []
     for child, col, parent in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         parent_ids = tables[parent].select(F.col("id").alias("_pid"))
-        parts.append(
-            tables[child]
-            .select(F.col("id").alias("row_id"), F.col(col).alias("missing_id"))
-            .filter(F.col("missing_id").isNotNull())
+        rows = tables[child].select(F.col("id").alias("row_id"), F.col(col).alias("missing_id")).filter(
+            F.col("missing_id").isNotNull()
+        )
+        missing = (
+            rows.select("missing_id")
+            .distinct()
             .join(parent_ids, F.col("missing_id") == F.col("_pid"), "left_anti")
+        )
+        parts.append(
+            rows.join(missing, "missing_id", "left_semi")
             .distinct()
             .select(F.lit(f"{child}.{col}").alias("fk_name"), "row_id", "missing_id")
         )

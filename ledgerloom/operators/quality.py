@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgerloom.sources.schemas import TABLES
 from ledgerloom.sources.tables import first_copies

@@ -209,7 +209,7 @@ def check_row_constraints(sales: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_sales_lines_events(df: DataFrame) -> DataFrame:
+def dedupe_identical_rows(df: DataFrame) -> DataFrame:
     """Identical redelivered rows kept once."""
     return df.distinct()
 

@@ -75,7 +75,7 @@ def dedupe_redelivered_rows(spark: SparkSession, location: str, out: str | None
     rows = []
     for name in ("pos_transactions", "transaction_lines", "cart_events", "api_requests"):
         df = t[name]
-        kept = first_copies(df) if name == "api_requests" else df.distinct()
+        kept = Q.dedupe_requests(df) if name == "api_requests" else Q.dedupe_identical_rows(df)
         kept.write.mode("overwrite").parquet(f"{out}/{name}")
         rows.append(
             df.agg(F.count(F.lit(1)).alias("rows_in")).select(

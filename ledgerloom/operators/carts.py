@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerloom.operators.catalog import DEFAULT_TAX_TYPE
-from ledgerloom.sources.tables import once
 
 LINE_ACTIONS = ("add", "increase", "decrease", "remove")
 RESET_ACTIONS = ("clear", "hold", "checkout")

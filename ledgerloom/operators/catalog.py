@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The currency sign the till shows when the store leaves its symbol empty.
@@ -94,7 +94,7 @@ def negative_stock_products(products: DataFrame) -> DataFrame:
     return products.filter(F.col("stock_quantity") < 0).select("id", "name", "is_active", "stock_quantity")
 
 
-def display_currency(settings: DataFrame) -> "Column":
+def display_currency(settings: DataFrame) -> Column:
     """The live store's display currency as a scalar column ('₱' without a live row)."""
     live = current_store_settings(settings).agg(F.max("display_currency")).scalar()
     return F.coalesce(live, F.lit(DEFAULT_CURRENCY))

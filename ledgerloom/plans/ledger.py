@@ -108,16 +108,29 @@ def classify_refund_requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def post_refund_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Apply refunds: mark accepted sales refunded, restore their stock, write outcomes."""
+    """Apply refunds: mark accepted sales refunded, restore their stock, write outcomes.
+
+    Only the changed sale rows are written (`<out>/sale_updates`, whole rows with the new
+    status), not the whole sales table; `current_sales` reads the table with them applied.
+    """
     t = Tables(spark, location)
     out = _out(spark, out, "post_refund_requests")
     outcomes = _write(refund_outcomes(spark, location), f"{out}/refund_outcomes")
     accepted = outcomes.filter(F.col("outcome") == "accepted")
-    L.refund_sales(t.pos_transactions, accepted).write.mode("overwrite").parquet(f"{out}/pos_transactions")
+    ids = accepted.select(F.col("transaction_id").alias("id")).distinct()
+    changed = t.pos_transactions.join(ids, "id", "left_semi").distinct()
+    L.refund_sales(changed, accepted).write.mode("overwrite").parquet(f"{out}/sale_updates")
     L.restore_stock(t.products, t.transaction_lines, accepted).write.mode("overwrite").parquet(f"{out}/products")
     return outcomes
 
 
+def current_sales(spark: SparkSession, location: str, out: str) -> DataFrame:
+    """Stored sales with the rows a refund run changed replaced by their updated versions."""
+    base = Tables(spark, location).pos_transactions
+    updates = spark.read.parquet(f"{out}/sale_updates").select(*base.columns)
+    return base.join(updates.select("id"), "id", "left_anti").unionByName(updates)
+
+
 def restore_stock(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     accepted = refund_outcomes(spark, location).filter(F.col("outcome") == "accepted")

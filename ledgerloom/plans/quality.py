@@ -9,7 +9,7 @@ from ledgerloom.operators import audit as A
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import quality as Q
 from ledgerloom.session import run_dir
-from ledgerloom.sources.schemas import LEDGER_TABLES
+from ledgerloom.sources.schemas import LEDGER_TABLES, TABLES
 from ledgerloom.sources.tables import Tables, first_copies
 
 
@@ -118,12 +118,17 @@ def audit_request_authorization(spark: SparkSession, location: str) -> DataFrame
     return A.authorize_requests(first_copies(t.api_requests), t.users)
 
 
-def seed_dimension_rows(spark: SparkSession, rows: DataFrame, table: str = "products") -> DataFrame:
-    """Append feed rows with omitted columns to an empty table of `table`, filling declared defaults."""
-    from ledgerloom.sources.schemas import TABLES
+def seed_dimension_rows(
+    spark: SparkSession, rows: DataFrame, table: str = "products", out: str | None = None
+) -> DataFrame:
+    """Append feed rows with omitted columns to the `table` below `out`, filling declared defaults.
 
-    empty = spark.createDataFrame([], TABLES[table])
-    return Q.load_dimension(empty, rows, table)
+    Returns the appended rows in the table's declared schema.
+    """
+    out = _out(spark, out, "seed_dimension_rows")
+    appended = Q.load_dimension(spark.createDataFrame([], TABLES[table]), rows, table)
+    appended.write.mode("append").parquet(f"{out}/{table}")
+    return appended
 
 
 def migrate_legacy_rows(current: DataFrame, legacy: DataFrame) -> DataFrame:

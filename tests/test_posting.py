@@ -51,3 +51,18 @@ def test_post_checkout_requests(spark, sf001, out_dir):
     again = ledger.post_checkout_requests(spark, sf001, out_dir).collect()
     assert {r.request_id for r in again} == set(rejected)
     assert spark.read.parquet(f"{out_dir}/pos_transactions").count() == len(posted)
+
+
+def test_post_refund_requests_updates_only_refunded_sales(spark, sf001, out_dir):
+    outcomes = ledger.post_refund_requests(spark, sf001, out_dir).collect()
+    accepted = {r.transaction_id for r in outcomes if r.outcome == "accepted"}
+    updates = spark.read.parquet(f"{out_dir}/sale_updates").collect()
+    assert {r.id for r in updates} == accepted and all(r.refund_status == "refunded" for r in updates)
+    t = Tables(spark, sf001)
+    stored = {r.id: r for r in t.pos_transactions.distinct().collect()}
+    for r in updates:
+        s = stored[r.id]
+        assert (r.subtotal, r.tax_amount, r.total_amount) == (s.subtotal, s.tax_amount, s.total_amount)
+    current = ledger.current_sales(spark, sf001, out_dir)
+    assert current.count() == t.pos_transactions.count() - t.pos_transactions.filter(F.col("id").isin(list(accepted))).count() + len(updates)
+    assert current.filter(F.col("id").isin(list(accepted)) & (F.col("refund_status") != "refunded")).count() == 0

@@ -66,3 +66,15 @@ def test_post_refund_requests_updates_only_refunded_sales(spark, sf001, out_dir)
     current = ledger.current_sales(spark, sf001, out_dir)
     assert current.count() == t.pos_transactions.count() - t.pos_transactions.filter(F.col("id").isin(list(accepted))).count() + len(updates)
     assert current.filter(F.col("id").isin(list(accepted)) & (F.col("refund_status") != "refunded")).count() == 0
+
+
+def test_assign_new_ids_laws_on_the_request_log(spark, sf001):
+    first = {r.request_id: r.new_id for r in ledger.assign_new_ids(spark, sf001).collect()}
+    second = {r.request_id: r.new_id for r in ledger.assign_new_ids(spark, sf001).collect()}
+    assert first == second
+    t = Tables(spark, sf001)
+    top = t.pos_transactions.agg(F.max("id")).first()[0]
+    reqs = route_requests(t.api_requests, "POST /api/checkout").select("request_id", "received_at").collect()
+    assert set(first) == {r.request_id for r in reqs}
+    ordered = [first[r.request_id] for r in sorted(reqs, key=lambda r: (r.received_at, r.request_id))]
+    assert ordered == sorted(ordered) and len(set(ordered)) == len(ordered) and ordered[0] > top

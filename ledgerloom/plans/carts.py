@@ -19,21 +19,25 @@ def _inputs(spark: SparkSession, location: str):
 
 
 def replay_cart_events(spark: SparkSession, location: str) -> DataFrame:
+    """Each till's open cart after its last edit."""
     _, events, catalog = _inputs(spark, location)
     return K.replay_carts(events, catalog)
 
 
 def build_carts_from_scans(spark: SparkSession, location: str) -> DataFrame:
+    """Carts from scans alone: one unit per exact 'add' of an active product."""
     _, events, catalog = _inputs(spark, location)
     return K.build_carts(events, catalog)
 
 
 def closed_baskets(spark: SparkSession, location: str) -> DataFrame:
+    """Lines of every basket closed by a till checkout or hold."""
     _, events, catalog = _inputs(spark, location)
     return K.closed_baskets(events, catalog).select(*K.BASKET_COLUMNS)
 
 
 def carts_to_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    """Checkout requests built from baskets closed by a till checkout."""
     _, events, catalog = _inputs(spark, location)
     return K.carts_to_checkouts(K.closed_baskets(events, catalog))
 
@@ -57,5 +61,6 @@ def hold_carts(spark: SparkSession, location: str, out: str | None = None) -> Da
 
 
 def open_cart_values(spark: SparkSession, location: str) -> DataFrame:
+    """Each open cart valued at the live store's flat tax rate."""
     t, events, catalog = _inputs(spark, location)
     return K.open_cart_values(K.replay_carts(events, catalog), store_rate(t.store_settings))

@@ -10,31 +10,38 @@ from ledgerloom.sources.tables import Tables
 
 
 def active_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Active products with their category name."""
     t = Tables(spark, location)
     return C.active_catalog(t.products, t.categories)
 
 
 def products_in_category(spark: SparkSession, location: str, category: str = "All") -> DataFrame:
+    """The active catalogue filtered to one category name ('All' keeps everything)."""
     return C.products_in_category(active_catalog(spark, location), category)
 
 
 def catalog_category_names(spark: SparkSession, location: str) -> DataFrame:
+    """The till's category filter: 'All', then category names by first product id."""
     return C.catalog_category_names(active_catalog(spark, location))
 
 
 def list_categories(spark: SparkSession, location: str) -> DataFrame:
+    """Every category's id and name."""
     return C.list_categories(Tables(spark, location).categories)
 
 
 def current_store_settings(spark: SparkSession, location: str) -> DataFrame:
+    """The live store's settings row with the currency symbol shown."""
     return C.current_store_settings(Tables(spark, location).store_settings)
 
 
 def product_count(spark: SparkSession, location: str) -> DataFrame:
+    """Number of products, active or not."""
     return C.product_count(Tables(spark, location).products)
 
 
 def negative_stock_products(spark: SparkSession, location: str) -> DataFrame:
+    """Products whose stock is below zero."""
     return C.negative_stock_products(Tables(spark, location).products)
 
 

@@ -157,11 +157,13 @@ def refresh_manager_dashboard(
 
 
 def format_history_labels(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """The sale history as display text in the store's currency."""
     t = Tables(spark, location)
     return B.format_history(R.history_rows(t.pos_transactions, t.users, tz), display_currency(t.store_settings), tz)
 
 
 def chart_series(spark: SparkSession, location: str, as_of=None, tz: str = "UTC") -> DataFrame:
+    """Chart points of the daily, product, payment and hourly reports."""
     t = Tables(spark, location)
     sales = t.pos_transactions
     return B.chart_series(
@@ -173,6 +175,7 @@ def chart_series(spark: SparkSession, location: str, as_of=None, tz: str = "UTC"
 
 
 def format_receipts(spark: SparkSession, location: str) -> DataFrame:
+    """Printable receipt text of every looked-up sale."""
     t = Tables(spark, location)
     ids = t.api_requests.filter(F.col("route") == "GET /api/transactions").select("transaction_id").distinct()
     details = R.transaction_detail(ids, t.pos_transactions, t.users, t.transaction_lines, t.products)
@@ -180,14 +183,17 @@ def format_receipts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """Top product names by revenue within the stated error bounds."""
     t = Tables(spark, location)
     return X.approx_top_products(t.transaction_lines, t.pos_transactions, t.products, k)
 
 
 def approx_sale_total_quantiles(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Median, 90th and 99th percentile sale total per local day."""
     return X.approx_sale_total_quantiles(Tables(spark, location).pos_transactions, tz)
 
 
 def approx_distinct_products_daily(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Estimated distinct products sold per local day."""
     t = Tables(spark, location)
     return X.approx_distinct_products_daily(t.transaction_lines, t.pos_transactions, tz)

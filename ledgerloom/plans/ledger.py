@@ -86,6 +86,7 @@ def posted_checkout_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def deduct_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Product stock after the checkouts that posting accepts."""
     t = Tables(spark, location)
     return L.deduct_stock(t.products, posted_checkout_lines(spark, location)).select("id", "stock_quantity")
 
@@ -98,11 +99,13 @@ def assign_new_ids(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refund_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome of every refund request, without writing anything."""
     t = Tables(spark, location)
     return L.post_refunds(route_requests(t.api_requests, REFUND_ROUTE), t.users, t.pos_transactions)
 
 
 def classify_refund_requests(spark: SparkSession, location: str) -> DataFrame:
+    """not_found, already_refunded or accepted per refund request (roles not checked)."""
     t = Tables(spark, location)
     return L.classify_refunds(route_requests(t.api_requests, REFUND_ROUTE), t.pos_transactions)
 
@@ -132,6 +135,7 @@ def current_sales(spark: SparkSession, location: str, out: str) -> DataFrame:
 
 
 def restore_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Product stock after the accepted refunds put their lines back."""
     t = Tables(spark, location)
     accepted = refund_outcomes(spark, location).filter(F.col("outcome") == "accepted")
     return L.restore_stock(t.products, t.transaction_lines, accepted).select("id", "stock_quantity")
@@ -157,12 +161,15 @@ def release_hold_requests(spark: SparkSession, location: str, out: str | None =
 
 
 def list_holds(spark: SparkSession, location: str) -> DataFrame:
+    """Every parked cart, newest first."""
     return H.list_holds(Tables(spark, location).held_transactions)
 
 
 def parse_held_carts(spark: SparkSession, location: str) -> DataFrame:
+    """Each stored cart checked: resumable or the reason it is broken."""
     return H.parse_held_carts(Tables(spark, location).held_transactions)
 
 
 def resume_holds(spark: SparkSession, location: str) -> DataFrame:
+    """Cart lines of every resumable hold at its stored prices."""
     return H.resume_holds(Tables(spark, location).held_transactions)

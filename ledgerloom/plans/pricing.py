@@ -11,36 +11,44 @@ CHECKOUT_ROUTE = "POST /api/checkout"
 
 
 def parsed_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    """Checkout requests (earliest copies) parsed, with typed items for valid ones."""
     return P.parse_checkouts(route_requests(Tables(spark, location).api_requests, CHECKOUT_ROUTE))
 
 
 def parse_checkout_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Validity, reason, item count, payment method and discount of each checkout body."""
     return parsed_checkouts(spark, location).select(
         "request_id", "valid", "reason", "item_count", "payment_method", "discount_amount"
     )
 
 
 def price_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Priced lines of every valid checkout whose items fit their columns."""
     return P.price_lines(parsed_checkouts(spark, location))
 
 
 def basket_subtotals(spark: SparkSession, location: str) -> DataFrame:
+    """Exact subtotal and gross tax of every valid checkout."""
     return P.basket_subtotals(parsed_checkouts(spark, location), Tables(spark, location).tax_rates)
 
 
 def resolve_discounts(spark: SparkSession, location: str) -> DataFrame:
+    """The till's discount of every valid checkout, capped at its subtotal."""
     return P.resolve_discounts(parsed_checkouts(spark, location), Tables(spark, location).tax_rates)
 
 
 def quote_till_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The till screen's totals at the live store's flat rate."""
     t = Tables(spark, location)
     return P.quote_till_totals(parsed_checkouts(spark, location), t.tax_rates, t.store_settings)
 
 
 def checkout_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The booked subtotal, discount, tax and total of every valid checkout."""
     return P.checkout_totals(parsed_checkouts(spark, location), Tables(spark, location).tax_rates)
 
 
 def resolve_line_tax_rates(spark: SparkSession, location: str) -> DataFrame:
+    """The tax class and rate of every stored sale line."""
     t = Tables(spark, location)
     return P.resolve_line_tax_rates(t.transaction_lines, t.products, t.tax_rates)

@@ -42,6 +42,7 @@ def load_ledger_tables(spark: SparkSession, location: str, out: str | None = Non
 
 
 def check_row_constraints(spark: SparkSession, location: str) -> DataFrame:
+    """Sale and line rows that break NOT NULL, payment method, length, quantity or price rules."""
     t = Tables(spark, location)
     return Q.check_row_constraints(t.pos_transactions, t.transaction_lines)
 
@@ -58,11 +59,13 @@ KEYED_TABLES = (
 
 
 def find_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Values of unique keys held by more than one distinct row."""
     t = Tables(spark, location)
     return Q.duplicate_keys({n: t[n] for n in KEYED_TABLES})
 
 
 def find_orphan_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Rows whose foreign key names no parent, for the five foreign keys."""
     t = Tables(spark, location)
     names = ("products", "categories", "pos_transactions", "users", "transaction_lines", "held_transactions")
     return Q.orphans({n: t[n] for n in names})
@@ -114,6 +117,7 @@ def purge_transactions(
 
 
 def audit_request_authorization(spark: SparkSession, location: str) -> DataFrame:
+    """Every request checked against the role rules, with non-manager discounts flagged."""
     t = Tables(spark, location)
     return A.authorize_requests(first_copies(t.api_requests), t.users)
 

@@ -15,58 +15,70 @@ from ledgerloom.sources.tables import Tables
 
 
 def sales_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Completed sales of all time: count, revenue after discount with tax, average sale and tax."""
     return R.sales_summary(Tables(spark, location).pos_transactions)
 
 
 def daily_sales(spark: SparkSession, location: str, as_of=None, days: int = 30, tz: str = "UTC") -> DataFrame:
+    """Completed sales per local day over the trailing `days` (default 30) before `as_of`, oldest first."""
     return R.daily_sales(Tables(spark, location).pos_transactions, as_of, days, tz)
 
 
 def hourly_trend(spark: SparkSession, location: str, as_of=None, days: int = 7, tz: str = "UTC") -> DataFrame:
+    """Completed sales per local hour of day, pooled over the trailing `days` (default 7)."""
     return R.hourly_trend(Tables(spark, location).pos_transactions, as_of, days, tz)
 
 
 def payment_method_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Completed sales per payment method exactly as stored; null is its own group."""
     return R.payment_method_mix(Tables(spark, location).pos_transactions)
 
 
 def top_products(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The k product names with the highest line revenue on completed sales."""
     t = Tables(spark, location)
     return R.top_products(t.transaction_lines, t.pos_transactions, t.products, k)
 
 
 def rank_top_products(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The top products numbered 1 to k, ties broken by name."""
     return R.rank_top_products(top_products(spark, location, k))
 
 
 def transaction_history(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Every sale with a known cashier, newest first, with its time as text in `tz`."""
     t = Tables(spark, location)
     return R.transaction_history(t.pos_transactions, t.users, tz)
 
 
 def transaction_detail(spark: SparkSession, location: str) -> DataFrame:
+    """Header, cashier and product-named lines of every sale looked up in the request log."""
     t = Tables(spark, location)
     ids = t.api_requests.filter(F.col("route") == "GET /api/transactions").select("transaction_id").distinct()
     return R.transaction_detail(ids, t.pos_transactions, t.users, t.transaction_lines, t.products)
 
 
 def status_counts(spark: SparkSession, location: str) -> DataFrame:
+    """History rows in total, completed and refunded."""
     t = Tables(spark, location)
     return R.status_counts(R.history_rows(t.pos_transactions, t.users))
 
 
 def transactions_by_status(spark: SparkSession, location: str, status: str = "all") -> DataFrame:
+    """History rows of one status tab ('all', 'completed' or 'refunded')."""
     t = Tables(spark, location)
     return R.transactions_by_status(t.pos_transactions, t.users, status)
 
 
 def trailing_window_sales(spark: SparkSession, location: str, as_of=None, days: int = 30) -> DataFrame:
+    """Sales created at or after as_of minus `days` days, any status."""
     return R.trailing_window_sales(Tables(spark, location).pos_transactions, as_of, days)
 
 
 def paginate_history(
     spark: SparkSession, location: str, status: str = "all", page: int = 1, per_page: int = 10
 ) -> DataFrame:
+    """One page of the history under a status tab, with row positions."""
     t = Tables(spark, location)
     return R.paginate(R.history_rows(t.pos_transactions, t.users), status, page, per_page)
 
@@ -74,46 +86,56 @@ def paginate_history(
 def page_info(
     spark: SparkSession, location: str, status: str = "all", page: int = 1, per_page: int = 10
 ) -> DataFrame:
+    """Row count, page count and shown rows of one history page."""
     t = Tables(spark, location)
     return R.page_info(R.history_rows(t.pos_transactions, t.users), status, page, per_page)
 
 
 def cashier_sales_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per cashier: completed count and revenue, refunded count and discounts given."""
     t = Tables(spark, location)
     return R.cashier_sales_summary(t.pos_transactions, t.users)
 
 
 def sales_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Line revenue and quantity of completed sales per category name."""
     t = Tables(spark, location)
     return R.sales_by_category(t.transaction_lines, t.pos_transactions, t.products, t.categories)
 
 
 def refunds_by_sale_day(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Refunded sales and amounts per local day of the original sale."""
     return R.refunds_by_sale_day(Tables(spark, location).pos_transactions, tz)
 
 
 def discount_usage_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Completed sales with a positive discount, per discount type."""
     return R.discount_usage_summary(Tables(spark, location).pos_transactions)
 
 
 def request_log_health_daily(spark: SparkSession, location: str, tz: str = "UTC", lag_minutes: int = 10) -> DataFrame:
+    """Per local day and route: distinct requests, retries, late arrivals and anonymous requests."""
     return R.request_log_health_daily(Tables(spark, location).api_requests, tz, lag_minutes)
 
 
 def reconcile_stored_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Each sale's line count and line sum against its stored subtotal and parts."""
     t = Tables(spark, location)
     return R.reconcile_stored_totals(t.pos_transactions, t.transaction_lines)
 
 
 def stock_movements_daily(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Per product and local sale day: quantity sold, refunded and net."""
     t = Tables(spark, location)
     return R.stock_movements_daily(t.transaction_lines, t.pos_transactions, tz)
 
 
 def weekday_hour_sales(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Completed sales per local weekday and hour of day."""
     return R.weekday_hour_sales(Tables(spark, location).pos_transactions, tz)
 
 
 def stock_cover(spark: SparkSession, location: str, as_of=None, days: int = 28) -> DataFrame:
+    """Active products with daily units sold over the trailing `days`, stock and days of cover."""
     t = Tables(spark, location)
     return R.stock_cover(t.transaction_lines, t.pos_transactions, t.products, as_of, days)

@@ -30,3 +30,20 @@ def explode_items(df: DataFrame, items: str, keep: list[str]) -> DataFrame:
         df.select(*keep, F.posexplode_outer(items).alias("pos", "item"))
         .filter(F.col("pos").isNotNull())
     )
+
+
+# Rows up to which a checked side is broadcast; beyond it the join shuffles both sides.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def semi_join_checked(big: DataFrame, small: DataFrame, on, how: str = "left_semi") -> DataFrame:
+    """Join `big` to `small`, broadcasting `small` only after counting it.
+
+    `small` is cached and counted first (one pass over an already reduced
+    frame, such as the missing keys of a foreign-key check). Up to
+    BROADCAST_ROW_LIMIT rows it is broadcast, so `big` is joined where it
+    lies instead of being shuffled; above it the join is left to the planner.
+    """
+    small = small.cache()
+    side = F.broadcast(small) if small.count() <= BROADCAST_ROW_LIMIT else small
+    return big.join(side, on, how)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.frames import semi_join_checked
 from ledgerloom.sources.schemas import TABLES
 from ledgerloom.sources.tables import first_copies
 
@@ -135,54 +136,93 @@ def orphans(tables: dict[str, DataFrame]) -> DataFrame:
             .join(parent_ids, F.col("missing_id") == F.col("_pid"), "left_anti")
         )
         parts.append(
-            rows.join(missing, "missing_id", "left_semi")
+            semi_join_checked(rows, missing, "missing_id")
             .distinct()
             .select(F.lit(f"{child}.{col}").alias("fk_name"), "row_id", "missing_id")
         )
     return _union(parts)
 
 
-def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, row_id, status, reasons) over the ledger tables.
+def _flagged_ids(name: str, rows: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """(id, flag) for rows sharing a unique key value or holding an orphan foreign key.
+
+    Both sets are found on distinct key values first, so a value carried by
+    a large share of the rows costs one row until the few offenders are
+    matched back.
+    """
+    parts = []
+    for key in UNIQUE.get(name, ()):
+        shared = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+        parts.append(rows.join(shared.select(key), key, "left_semi").select("id", F.lit("duplicate_key").alias("flag")))
+    for child, col, parent in FOREIGN_KEYS:
+        if child != name or parent not in tables:
+            continue
+        keys = rows.select(F.col(col).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
+        missing = keys.join(tables[parent].select(F.col("id").alias("_k")), "_k", "left_anti")
+        parts.append(
+            semi_join_checked(rows, missing, F.col(col) == F.col("_k")).select("id", F.lit("orphan").alias("flag"))
+        )
+    if not parts:
+        return rows.sparkSession.createDataFrame([], "id bigint, flag string")
+    return _union(parts).distinct()
+
+
+def _rule_conditions(table: str) -> dict[str, Column]:
+    """Rule name → condition that a row breaks it, for the rules that apply to `table`."""
+    conds: dict[str, Column] = {}
+
+    def add(rule: str, cond: Column) -> None:
+        conds[rule] = conds[rule] | cond if rule in conds else cond
+
+    for c in NOT_NULL.get(table, ()):
+        add("not_null", F.col(c).isNull())
+    for c, allowed in DOMAINS.get(table, {}).items():
+        add("domain", F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
+    for c, n in LENGTHS.get(table, {}).items():
+        add("length", F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)))
+    return conds
+
+
+def validate_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of one ledger table with `status` and `reasons` columns.
 
     reasons is the sorted distinct list of broken rules among not_null,
     domain, length, duplicate_key and orphan, over every distinct row with
-    that id.
+    that id (two different rows sharing an id both get duplicate_key). The
+    rows are shuffled once, by id: the copy removal, the per-id rollup (plain
+    boolean ORs, so it stays a code-generated hash aggregate) and the join
+    back all reuse that partitioning.
     """
-    rules = row_rule_reasons(tables)
-    key_dups = []
-    for name, df in tables.items():
-        rows = df.distinct()
-        for key in UNIQUE.get(name, ()):
-            shared = (
-                rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-            )
-            key_dups.append(
-                rows.join(shared.select(key), key, "left_semi").select(
-                    F.lit(name).alias("table_name"),
-                    F.col("id").alias("row_id"),
-                    F.array(F.lit("duplicate_key")).alias("reasons"),
-                )
-            )
-    orphan_rows = orphans(tables).select(
-        F.split("fk_name", r"\.").getItem(0).alias("table_name"), "row_id", F.array(F.lit("orphan")).alias("reasons")
+    rows = df.repartition("id").distinct()
+    conds = _rule_conditions(name)
+    per_id = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.bool_or(c).alias(f"_{r}") for r, c in conds.items()]
     )
-    # Rule rows carry one row per distinct stored row, so their count per id
-    # tells whether different rows share that id.
-    everything = _union(
-        [rules.withColumn("_row", F.lit(1))]
-        + [d.withColumn("_row", F.lit(0)) for d in (*key_dups, orphan_rows)]
+    flags = _flagged_ids(name, rows, tables).groupBy("id").agg(
+        F.bool_or(F.col("flag") == "duplicate_key").alias("_dup_key"),
+        F.bool_or(F.col("flag") == "orphan").alias("_orphan"),
     )
-    per_row = everything.groupBy("table_name", "row_id").agg(
-        F.flatten(F.collect_list("reasons")).alias("_r"), F.sum("_row").alias("_rows")
+    broken = [F.when(F.col(f"_{r}"), F.lit(r)) for r in conds]
+    broken.append(F.when((F.col("_rows") > 1) | F.coalesce(F.col("_dup_key"), F.lit(False)), F.lit("duplicate_key")))
+    broken.append(F.when(F.coalesce(F.col("_orphan"), F.lit(False)), F.lit("orphan")))
+    reasons = F.array_sort(F.array_compact(F.array(*broken)))
+    verdict = per_id.join(flags, "id", "left").select(
+        "id",
+        F.when(F.size(reasons) > 0, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
+        reasons.alias("reasons"),
     )
-    shared_id = F.when(F.col("_rows") > 1, F.array(F.lit("duplicate_key"))).otherwise(F.array().cast("array<string>"))
-    reasons = F.array_sort(F.array_distinct(F.concat(F.col("_r"), shared_id)))
-    return per_row.select("table_name", "row_id", reasons.alias("reasons")).select(
-        "table_name",
-        "row_id",
-        F.when(F.size("reasons") > 0, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
-        "reasons",
+    return rows.join(verdict, "id")
+
+
+def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_id, status, reasons) over the ledger tables; see `validate_table`."""
+    return _union(
+        [
+            validate_table(name, df, tables)
+            .select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "status", "reasons")
+            .distinct()
+            for name, df in tables.items()
+        ]
     )
 
 

@@ -28,17 +28,21 @@ def load_ledger_tables(spark: SparkSession, location: str, out: str | None = Non
     t = Tables(spark, location)
     out = _out(spark, out, "load_ledger_tables")
     tables = {name: t[name] for name in LEDGER_TABLES}
-    status_path = f"{out}/_row_status"
-    Q.validate_tables(tables).write.mode("overwrite").parquet(status_path)
-    status = spark.read.parquet(status_path)
+    status = []
     for name, df in tables.items():
-        mine = status.filter(F.col("table_name") == name).select(F.col("row_id").alias("id"), "status", "reasons")
-        # One pass per table: valid rows land under status=valid (the clean
-        # table), rejected rows with their reasons under status=rejected.
-        df.distinct().join(mine, "id", "left").write.mode("overwrite").partitionBy("status").parquet(
+        # One pass per table: valid rows land under status=valid (the clean table),
+        # rejected rows with their reasons under status=rejected (the quarantine).
+        Q.validate_table(name, df, tables).write.mode("overwrite").partitionBy("status").parquet(
             f"{out}/tables/{name}"
         )
-    return status
+        written = spark.read.parquet(f"{out}/tables/{name}")
+        status.append(
+            written.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "status", "reasons").distinct()
+        )
+    result = status[0]
+    for part in status[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def check_row_constraints(spark: SparkSession, location: str) -> DataFrame:

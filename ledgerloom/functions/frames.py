@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import work_dir
+
 
 def keep_where(df: DataFrame, flag: str) -> DataFrame:
     """Rows whose boolean column `flag` is true.
@@ -39,11 +41,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def semi_join_checked(big: DataFrame, small: DataFrame, on, how: str = "left_semi") -> DataFrame:
     """Join `big` to `small`, broadcasting `small` only after counting it.
 
-    `small` is cached and counted first (one pass over an already reduced
-    frame, such as the missing keys of a foreign-key check). Up to
+    `small` (an already reduced frame, such as the missing keys of a
+    foreign-key check) is checkpointed to the session's work folder and
+    counted, so it is computed once and holds no executor memory. Up to
     BROADCAST_ROW_LIMIT rows it is broadcast, so `big` is joined where it
     lies instead of being shuffled; above it the join is left to the planner.
     """
-    small = small.cache()
+    work_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
     side = F.broadcast(small) if small.count() <= BROADCAST_ROW_LIMIT else small
     return big.join(side, on, how)

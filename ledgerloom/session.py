@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed around: adaptive execution re-plans joins
 # from measured sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -33,13 +34,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Job outputs and lineage cuts go below it, never to a machine-local
-    temporary folder. When the session names none, the session's warehouse
-    folder (also shared on a cluster) holds a `ledgerloom-work` folder
-    instead, and checkpoints go there too.
+    temporary folder. A session in local mode that names none gets a new
+    temporary folder, since one machine then runs every task; on a cluster a
+    missing setting is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerloom-work"
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and every executor share")
+        d = tempfile.mkdtemp(prefix="ledgerloom-")
+        spark.conf.set("spark.checkpoint.dir", d)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{d.rstrip('/')}/checkpoints")
@@ -56,3 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_and_read(df: DataFrame, job: str) -> DataFrame:
+    """`df` written as Parquet to a fresh folder below the work folder, and read back.
+
+    Cuts the lineage: later steps reread the files, which outlive any executor.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_copies, fingerprints, line_chunks, personal_data, source_mix
+from ledgerloom.llm import bpe_lexicon, exact_copies, fingerprints, line_chunks, personal_data, source_mix
 
 
 def documents(spark: SparkSession, location: str) -> DataFrame:
@@ -65,3 +67,18 @@ def fingerprint_documents(spark: SparkSession, location: str) -> DataFrame:
         fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
         fingerprints.distinct_shingles(F.col("sketch")).alias("distinct_shingles"),
     )
+
+
+def encode_documents(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts of all documents, and digests of their ids and of the text decoded from them.
+
+    `vocabulary` is a tokenizers JSON file; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = bpe_lexicon.encode_documents(documents(spark, location).select("doc_id", "text"), path)
+    return coded.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe_lexicon, exact_copies, fingerprints, line_chunks, personal_data, source_mix
+from ledgerloom.llm import bpe_lexicon, exact_copies, fingerprints, line_chunks, near_copies, personal_data, source_mix
 
 
 def documents(spark: SparkSession, location: str) -> DataFrame:
@@ -82,3 +82,9 @@ def encode_documents(spark: SparkSession, location: str, vocabulary: str | None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def link_near_copies(spark: SparkSession, location: str) -> DataFrame:
+    """The class of near copies that each document is in, and the number of its links."""
+    found = near_copies.group_near_copies(documents(spark, location))
+    return found.select("doc_id", "class_id", "n_links", "copies")

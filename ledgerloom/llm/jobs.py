@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe_lexicon, exact_copies, fingerprints, line_chunks, near_copies, personal_data, source_mix
+from ledgerloom.llm import (
+    bpe_lexicon,
+    exact_copies,
+    fingerprints,
+    language_id,
+    line_chunks,
+    near_copies,
+    personal_data,
+    quality_ranking,
+    source_mix,
+    url_rules,
+)
 
 
 def documents(spark: SparkSession, location: str) -> DataFrame:
@@ -88,3 +99,26 @@ def link_near_copies(spark: SparkSession, location: str) -> DataFrame:
     """The class of near copies that each document is in, and the number of its links."""
     found = near_copies.group_near_copies(documents(spark, location))
     return found.select("doc_id", "class_id", "n_links", "copies")
+
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judge_page_urls(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    pages = spark.read.parquet(f"{location}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def identify_document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The most likely language of each document, and whether it is clear enough to keep the document."""
+    found = language_id.identify_languages(documents(spark, location), host="source")
+    return found.select("doc_id", "language", "confidence", F.col("accepted").alias("kept"))
+
+
+def score_document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """A quality score for each document. A quarter of the ids is held out: their labels are never read."""
+    held_out = lambda c: F.coalesce(F.crc32(F.col(c).cast("string")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{location}/labels.parquet").filter(~held_out("doc_id"))
+    scored = quality_ranking.rank_documents(documents(spark, location), labels.select("doc_id", F.col("quality").alias("label")))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")

@@ -17,7 +17,6 @@ import heapq
 import json
 import os
 import struct
-import tempfile
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import words
+from ledgerloom.llm.shared_files import share_files
 
 LEXICON_WORDS = 200_000
 CACHE_WORDS = 500_000
@@ -161,13 +161,14 @@ class Lexicon:
             np.array([i for w in in_order for i in encoded[w]], "<u4"),
         )
 
-    def save(self, folder: str) -> None:
+    def save(self, prefix: str) -> None:
         for part in self.PARTS:
-            np.save(f"{folder}/{part}.npy", getattr(self, part))
+            np.save(f"{prefix}.{part}.npy", getattr(self, part))
 
     @classmethod
-    def open(cls, folder: str) -> Lexicon:
-        return cls(*(np.load(f"{folder}/{part}.npy", mmap_mode="r") for part in cls.PARTS))
+    def open(cls, prefix: str) -> Lexicon:
+        paths = (f"{prefix}.{part}.npy" for part in cls.PARTS)
+        return cls(*(np.load(p, mmap_mode="r" if os.path.getsize(p) > 4096 else None) for p in paths))  # empty files can't be mapped
 
     def find(self, keys: list[bytes]) -> np.ndarray:
         """The number of each word, or -1: all words take a step at a time together."""
@@ -255,17 +256,18 @@ def encode_documents(df: DataFrame, vocabulary_path: str, text: str = "text", le
         vocabulary = f.read()
     merger = Merger(vocabulary)
     lexicon = Lexicon.compile({w.encode(): merger.encode(w) for w in frequent_words(df, text, lexicon_words)})
-    folder = tempfile.mkdtemp(prefix="lexicon-")
-    lexicon.save(folder)
-    with open(f"{folder}/vocabulary.json", "w", encoding="utf-8") as f:
-        f.write(vocabulary)
-    spark.sparkContext.addFile(folder, recursive=True)  # Spark copies it to each executor once
-    name = os.path.basename(folder)
+
+    def save(prefix: str) -> None:
+        lexicon.save(prefix)
+        with open(f"{prefix}.json", "w", encoding="utf-8") as f:
+            f.write(vocabulary)
+
+    name = share_files(spark, save)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = SparkFiles.get(name)
-        with open(f"{local}/vocabulary.json", encoding="utf-8") as f:
-            encoder = Encoder(Merger(f.read()), Lexicon.open(local))
+        prefix = SparkFiles.get(name)
+        with open(f"{prefix}.json", encoding="utf-8") as f:
+            encoder = Encoder(Merger(f.read()), Lexicon.open(prefix))
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)

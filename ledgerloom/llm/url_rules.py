@@ -9,7 +9,6 @@ arrays, and each hit is confirmed against the stored text.
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Iterable
 
 import numpy as np
@@ -19,6 +18,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.shared_files import share_files
+
 # Words that mark a host as unwanted when no rule says otherwise, as in cheap-pills.example.com.
 UNWANTED_WORDS = ("ads", "bets", "casino", "pills", "porn", "spam", "viagra")
 
@@ -44,13 +45,13 @@ class RuleIndex:
             np.array(sorted({len(k.split(b" ", 1)[1].decode()) for k in keys}), np.int64),
         )
 
-    def save(self, folder: str) -> None:
+    def save(self, prefix: str) -> None:
         for part in self.PARTS:
-            np.save(f"{folder}/{part}.npy", getattr(self, part))
+            np.save(f"{prefix}.{part}.npy", getattr(self, part))
 
     @classmethod
-    def open(cls, folder: str) -> RuleIndex:
-        parts = (f"{folder}/{part}.npy" for part in cls.PARTS)
+    def open(cls, prefix: str) -> RuleIndex:
+        parts = (f"{prefix}.{part}.npy" for part in cls.PARTS)
         return cls(*(np.load(p, mmap_mode="r" if os.path.getsize(p) > 4096 else None) for p in parts))
 
     def find(self, keys: list[bytes]) -> np.ndarray:
@@ -105,10 +106,7 @@ def judge_urls(df: DataFrame, rules: Iterable[tuple[str, str, str]], url: str =
     that must fit on one executor's disk; it does not grow with the table.
     """
     index = RuleIndex.build([*rules, *((f"*{w}", "", "block") for w in unwanted)])
-    folder = tempfile.mkdtemp(prefix="url-rules-")
-    index.save(folder)
-    df.sparkSession.sparkContext.addFile(folder, recursive=True)  # Spark copies it to each executor once
-    name = os.path.basename(folder)
+    name = share_files(df.sparkSession, index.save)
     opened: list[RuleIndex] = []
 
     @F.pandas_udf("rule string, verdict string")

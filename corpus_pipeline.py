@@ -36,7 +36,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str)
     marked = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("node"))
     # Rows repeated as a whole share their id and text; one of them stays.
     repeats = Window.partitionBy("node", "doc_id").orderBy(F.lit(0))
-    chosen = marked.join(first.withColumnRenamed("doc_id", "first_id"), "node").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    chosen = marked.join(first.withColumnRenamed("doc_id", "first_id").hint("merge"), "node").filter(F.col("doc_id").eqNullSafe(F.col("first_id")))
     chosen = chosen.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1").select("row.*")
     blank = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     return chosen.unionByName(docs.filter(blank))
@@ -52,7 +52,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, location: str) -
     same = (
         F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_own_size") == F.col("_size"))
     )
-    repeated = sized.join(times.filter("_times > 0"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    repeated = sized.join(times.filter("_times > 0").hint("merge"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(docs.columns)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.expressions import words
 from ledgerloom.llm.shared_files import share_files
+from ledgerloom.session import write_and_read
 
 LEXICON_WORDS = 200_000
 CACHE_WORDS = 500_000
@@ -199,14 +200,23 @@ class Lexicon:
 
 
 def frequent_words(df: DataFrame, text: str = "text", most: int = LEXICON_WORDS) -> list[str]:
-    """The corpus's `most` frequent words, all documents counted. They only speed encoding up.
+    """The corpus's frequent words, at most `most`, all documents counted. They only speed encoding up.
 
     Runs between white space are counted first, so the pattern that splits them into words sees each run once.
     """
     runs = df.select(F.explode(words(F.col(text))).alias("run")).filter(F.length("run") < 64).groupBy("run").count()
     found = F.explode(F.regexp_extract_all(F.lower("run"), F.lit(WORD_PATTERN), F.lit(0))).alias("word")
     counts = runs.select(found, "count").groupBy("word").agg(F.sum("count").alias("n"))
-    return [r.word for r in counts.filter("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
+    counts = write_and_read(counts.filter("n > 1"), "word_counts")
+    # The lowest count that leaves at most `most` words, from the number of words by count.
+    by_count = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count("*").alias("words")).orderBy(F.desc("n"))
+    total, lowest = 0, None
+    for r in by_count.collect():
+        total += r.words
+        if total > most:
+            break
+        lowest = r.n
+    return [r.word for r in counts.filter(F.col("n") >= F.lit(lowest)).select("word").collect()]
 
 
 def _split(text: str) -> list[str]:

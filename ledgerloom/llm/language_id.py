@@ -150,6 +150,8 @@ def identify_languages(
         parts["suffix"] = _learned(evidence, "suffix", n)
     for name, learned in parts.items():
         learned = learned.select(F.col("value").alias(f"{name}_value"), F.col("log_share").alias(f"{name}_share"))
+        # Spark knows the size of a written table, and leaves the texts where they are if it can broadcast it.
+        learned = write_and_read(learned, "language_shares")
         given = given.join(learned, F.col(name).eqNullSafe(F.col(f"{name}_value")), "left")
     share = lambda name, k: F.coalesce(F.get(f"{name}_share", F.lit(k)), F.lit(0.0))
     logs = F.array(*(reduce(lambda a, b: a + b, (share(p, k) for p in parts), F.get("l", F.lit(k)).cast("double")) for k in range(n)))

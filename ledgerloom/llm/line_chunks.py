@@ -75,7 +75,7 @@ def remove_repeated_chunks(
     alike = (
         cut.select(F.array_join("chunk", "\n").alias("body"))
         .withColumn("hash", F.xxhash64("body"))
-        .join(repeated.select("hash"), "hash", "left_semi")
+        .join(repeated.select("hash").hint("merge"), "hash", "left_semi")  # grows with the table, as `gone` does
         .groupBy("hash", "body").agg(F.count("*").alias("n"))
         .groupBy("hash").agg(F.count("*").alias("texts")).filter("texts = 1")
     )
@@ -89,7 +89,7 @@ def remove_repeated_chunks(
     names = [c for c in df.columns if c != text]
     return (
         df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.col(key).alias("_doc"), mark.alias("_mark"))
-        .join(gone, F.col("_mark").eqNullSafe(F.col("mark")) & F.col("_doc").eqNullSafe(F.col("doc")), "left")
+        .join(gone.hint("merge"), F.col("_mark").eqNullSafe(F.col("mark")) & F.col("_doc").eqNullSafe(F.col("doc")), "left")
         .select("row.*", "gone")
         .select(
             *(F.col(c) for c in names),

@@ -153,7 +153,7 @@ def link_texts(texts: DataFrame, similarity: float = SIMILARITY, recall: float =
     leaders = met.join(known, "node").groupBy("key").agg(F.max(F.struct("known", "node"))["node"].alias("leader"))
     met = write_and_read(met.join(leaders, "key"), "near_copy_leaders")
 
-    sets = texts.join(met.select("node").distinct(), "node", "left_semi").select("node", "text")
+    sets = texts.join(met.select("node").distinct().hint("merge"), "node", "left_semi").select("node", "text")
     sets = _ngrams(sets, size).dropDuplicates(["node"]).withColumnRenamed("found", "ngrams")
     sets = write_and_read(sets, "near_copy_sets")
     pairs = met.filter("node != leader").select("node", "leader").distinct()
@@ -191,7 +191,7 @@ def group_near_copies(df: DataFrame, text: str = "text", key: str = "doc_id", si
     """
     body = F.col(text)
     filled = F.coalesce(body.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    texts = df.select(F.xxhash64(body).alias("node"), body.alias("text")).filter(F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    texts = df.filter(filled).select(F.xxhash64(body).alias("node"), body.alias("text"))
     links = link_texts(texts, similarity, recall)
     ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
     degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import work_dir
+from ledgerloom.session import write_and_read
 
 
 def keep_where(df: DataFrame, flag: str) -> DataFrame:
@@ -34,20 +34,11 @@ def explode_items(df: DataFrame, items: str, keep: list[str]) -> DataFrame:
     )
 
 
-# Rows up to which a checked side is broadcast; beyond it the join shuffles both sides.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def semi_join_checked(big: DataFrame, small: DataFrame, on, how: str = "left_semi") -> DataFrame:
-    """Join `big` to `small`, broadcasting `small` only after counting it.
+    """Join `big` to `small` after writing `small` to the shared work folder.
 
-    `small` (an already reduced frame, such as the missing keys of a
-    foreign-key check) is checkpointed to the session's work folder and
-    counted, so it is computed once and holds no executor memory. Up to
-    BROADCAST_ROW_LIMIT rows it is broadcast, so `big` is joined where it
-    lies instead of being shuffled; above it the join is left to the planner.
+    `small` is an already reduced frame, such as the missing keys of a
+    foreign-key check. Spark knows the size in bytes of what was written, and
+    broadcasts it or shuffles both sides by its own limit.
     """
-    work_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    side = F.broadcast(small) if small.count() <= BROADCAST_ROW_LIMIT else small
-    return big.join(side, on, how)
+    return big.join(write_and_read(small, "small_sides"), on, how)

@@ -12,11 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(BIGINT|INT|INTEGER|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of `text`; null when it is null or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of `text`; null when it is null or not one valid JSON value.
+
+    The JSON parser ignores what follows a complete value. Inside an array and
+    inside an object, anything that follows the text's value is an error in
+    at least one of the two, or a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & keyed.isNotNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field(v: Column, name: str) -> Column:
@@ -50,7 +59,17 @@ def is_number(v: Column) -> Column:
 
 def is_numeric_text(v: Column) -> Column:
     """A JSON string holding a number."""
-    return is_string(v) & F.try_variant_get(v, "$", "double").isNotNull()
+    return is_string(v) & F.coalesce(F.try_variant_get(v, "$", "string").rlike(_NUMBER_TEXT), F.lit(False))
+
+
+def exact_decimal(v: Column, path: str) -> Column:
+    """The number at `path` as decimal(38,9), further digits cut off.
+
+    Unlike rounding, cutting leaves the result of a later rounding to cents or thousandths as it is.
+    """
+    fine = F.try_variant_get(v, path, "decimal(38,20)")
+    cut = F.when(fine >= 0, F.floor(fine, F.lit(9))).otherwise(F.ceil(fine, F.lit(9))).cast("decimal(38,9)")
+    return F.coalesce(cut, F.try_variant_get(v, path, "decimal(38,9)"))
 
 
 def is_whole_number(v: Column) -> Column:

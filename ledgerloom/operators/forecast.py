@@ -39,9 +39,10 @@ def forecast_demand(
     level_days: int = 28,
     season_weeks: int = 12,
     shrink: float = 1.0,
+    tz: str = "UTC",
 ) -> DataFrame:
     """Per product and future date: forecast quantity, with stock on hand and days of cover."""
-    today = F.to_date(as_of)
+    today = local_date(as_of, tz)
     age = F.datediff(today, F.col("sale_date"))
     hist = daily.filter((age >= 0) & (age < season_weeks * 7))
     per_product = hist.groupBy("product_id").agg(

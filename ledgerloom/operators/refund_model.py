@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.timecols import local_hour
+from ledgerloom.functions.timecols import local_date, local_hour
 from ledgerloom.sources.tables import once
 
 CATEGORICAL = ("payment_method", "role", "hour", "dow")
@@ -39,7 +39,7 @@ def sale_features(sales: DataFrame, lines: DataFrame, users: DataFrame, tz: str
             F.coalesce(F.col("payment_method"), F.lit("none")).alias("payment_method"),
             F.coalesce(F.col("role"), F.lit("unknown")).alias("role"),
             F.coalesce(local_hour(F.col("created_at"), tz), F.lit(-1)).cast("string").alias("hour"),
-            F.coalesce(F.dayofweek("created_at"), F.lit(0)).cast("string").alias("dow"),
+            F.coalesce(F.dayofweek(local_date(F.col("created_at"), tz)), F.lit(0)).cast("string").alias("dow"),
             F.coalesce(F.col("line_count"), F.lit(0)).cast("double").alias("line_count"),
             F.log1p(F.greatest(sub, F.lit(0.0))).alias("log_subtotal"),
             (disc > 0).cast("double").alias("has_discount"),

@@ -9,7 +9,7 @@ from ledgerloom.operators import carts as K
 from ledgerloom.operators.catalog import active_catalog
 from ledgerloom.operators.ids import assign_ids
 from ledgerloom.operators.pricing import store_rate
-from ledgerloom.session import run_dir
+from ledgerloom.session import path_exists, run_dir, write_and_read
 from ledgerloom.sources.tables import Tables
 
 
@@ -50,14 +50,19 @@ def hold_carts(spark: SparkSession, location: str, out: str | None = None) -> Da
     t, events, catalog = _inputs(spark, location)
     out = (out or run_dir(spark, "hold_carts")).rstrip("/")
     held = K.hold_carts(K.closed_baskets(events, catalog))
+    existing = t.held_transactions.select("id")
+    if path_exists(spark, f"{out}/parked"):  # a rerun parks only what no earlier run did
+        earlier = spark.read.parquet(f"{out}/parked")
+        held = held.join(earlier.select("cart_id", "close_seq"), ["cart_id", "close_seq"], "left_anti").select(held.columns)
+        existing = existing.unionByName(earlier.select(F.col("hold_id").alias("id")))
     order = [F.col("created_at").asc(), F.col("cart_id").asc(), F.col("close_seq").asc()]
-    numbered = assign_ids(held, t.held_transactions, order, "hold_id")
-    numbered.write.mode("overwrite").parquet(f"{out}/parked")
-    parked = spark.read.parquet(f"{out}/parked")
-    parked.select(
+    numbered = assign_ids(held, existing, order, "hold_id")
+    new = write_and_read(numbered, "parked_carts")
+    new.write.mode("append").parquet(f"{out}/parked")
+    new.select(
         F.col("hold_id").alias("id"), "cashier_id", "cart_data", "label", "created_at"
     ).write.mode("append").parquet(f"{out}/held_transactions")
-    return parked.drop("cart_data", "hold_id")
+    return spark.read.parquet(f"{out}/parked").drop("cart_data", "hold_id")
 
 
 def open_cart_values(spark: SparkSession, location: str) -> DataFrame:

@@ -37,10 +37,34 @@ def _write(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _appended(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Rows that earlier runs appended at `path`, in the columns of `like`; none before the first run."""
+    return spark.read.parquet(path).select(like.columns) if path_exists(spark, path) else like.limit(0)
+
+
+def _not_yet(rows: DataFrame, path: str, key: str = "request_id") -> DataFrame:
+    """`rows` without those whose key an earlier run stored at `path`."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    return rows.join(spark.read.parquet(path).select(key).distinct(), key, "left_anti")
+
+
+def _write_stock(spark: SparkSession, t: Tables, out: str) -> None:
+    """Stock after everything posted and refunded in `out`, always counted from the stored products."""
+    sold = _appended(spark, f"{out}/transaction_lines", t.transaction_lines)
+    stock = L.deduct_stock(t.products, sold)
+    if path_exists(spark, f"{out}/refund_outcomes"):
+        accepted = spark.read.parquet(f"{out}/refund_outcomes").filter("outcome = 'accepted'")
+        stock = L.restore_stock(stock, t.transaction_lines.unionByName(sold), accepted)
+    stock.write.mode("overwrite").parquet(f"{out}/products")
+
+
 def post_checkout_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Price and post checkout requests; append sales and lines, lower stock, quarantine rejects.
 
-    Re-running with the same `out` skips request_ids it already posted.
+    Re-running with the same `out` skips request_ids it already posted: stock, ids and the
+    quarantine stay as they are, and new requests get ids above all earlier ones.
     """
     t = Tables(spark, location)
     out = _out(spark, out, "post_checkout_requests")
@@ -48,20 +72,23 @@ def post_checkout_requests(spark: SparkSession, location: str, out: str | None =
     already = spark.read.parquet(posted_path) if path_exists(spark, posted_path) else None
     parsed = P.parse_checkouts(route_requests(t.api_requests, CHECKOUT_ROUTE))
     posting = L.post_checkouts(
-        parsed, t.users, t.products, t.tax_rates, t.pos_transactions, t.transaction_lines, already
+        parsed,
+        t.users,
+        t.products,
+        t.tax_rates,
+        t.pos_transactions.select("id").unionByName(_appended(spark, f"{out}/pos_transactions", t.pos_transactions).select("id")),
+        t.transaction_lines.select("id").unionByName(_appended(spark, f"{out}/transaction_lines", t.transaction_lines).select("id")),
+        already,
     )
     outcomes = _write(posting.outcomes, f"{out}/checkout_outcomes/run={uuid.uuid4().hex}")
     posting.sales.write.mode("append").parquet(f"{out}/pos_transactions")
-    # New lines come from checkpointed, numbered rows, so writing them and summing them for the
-    # stock update read the same materialised data.
     posting.lines.write.mode("append").parquet(f"{out}/transaction_lines")
-    L.deduct_stock(t.products, posting.lines).write.mode("overwrite").parquet(f"{out}/products")
+    _write_stock(spark, t, out)
     outcomes.filter("outcome = 'posted'").select("request_id", "transaction_id").write.mode("append").parquet(
         posted_path
     )
-    outcomes.filter("outcome = 'rejected'").select("request_id", "reason").write.mode("append").parquet(
-        f"{out}/quarantine"
-    )
+    rejected = outcomes.filter("outcome = 'rejected'").select("request_id", "reason")
+    _not_yet(rejected, f"{out}/quarantine").write.mode("append").parquet(f"{out}/quarantine")
     return outcomes.select(
         "request_id", "outcome", "transaction_id", "subtotal", "discount_amount", "tax_amount", "total_amount"
     )
@@ -115,21 +142,25 @@ def post_refund_requests(spark: SparkSession, location: str, out: str | None = N
 
     Only the changed sale rows are written (`<out>/sale_updates`, whole rows with the new
     status), not the whole sales table; `current_sales` reads the table with them applied.
+    With the `out` of a posting run, sales posted there can be refunded too.
     """
     t = Tables(spark, location)
     out = _out(spark, out, "post_refund_requests")
-    outcomes = _write(refund_outcomes(spark, location), f"{out}/refund_outcomes")
+    sales = t.pos_transactions.unionByName(_appended(spark, f"{out}/pos_transactions", t.pos_transactions))
+    refunds = L.post_refunds(route_requests(t.api_requests, REFUND_ROUTE), t.users, sales)
+    outcomes = _write(refunds, f"{out}/refund_outcomes")
     accepted = outcomes.filter(F.col("outcome") == "accepted")
     ids = accepted.select(F.col("transaction_id").alias("id")).distinct()
-    changed = t.pos_transactions.join(ids, "id", "left_semi").distinct()
+    changed = sales.join(ids, "id", "left_semi").distinct()
     L.refund_sales(changed, accepted).write.mode("overwrite").parquet(f"{out}/sale_updates")
-    L.restore_stock(t.products, t.transaction_lines, accepted).write.mode("overwrite").parquet(f"{out}/products")
+    _write_stock(spark, t, out)
     return outcomes
 
 
 def current_sales(spark: SparkSession, location: str, out: str) -> DataFrame:
     """Stored sales with the rows a refund run changed replaced by their updated versions."""
     base = Tables(spark, location).pos_transactions
+    base = base.unionByName(_appended(spark, f"{out}/pos_transactions", base))
     updates = spark.read.parquet(f"{out}/sale_updates").select(*base.columns)
     return base.join(updates.select("id"), "id", "left_anti").unionByName(updates)
 
@@ -142,11 +173,19 @@ def restore_stock(spark: SparkSession, location: str) -> DataFrame:
 
 
 def store_hold_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Store parked carts from hold requests; append the held rows."""
+    """Store parked carts from hold requests; append the held rows.
+
+    Re-running with the same `out` stores only requests that no earlier run stored.
+    """
     t = Tables(spark, location)
     out = _out(spark, out, "store_hold_requests")
-    posting = H.store_holds(route_requests(t.api_requests, HOLD_ROUTE), t.users, t.held_transactions)
-    outcomes = _write(posting.outcomes, f"{out}/hold_outcomes")
+    requests = _not_yet(route_requests(t.api_requests, HOLD_ROUTE), f"{out}/stored_requests")
+    holds = t.held_transactions.select("id").unionByName(
+        _appended(spark, f"{out}/held_transactions", t.held_transactions).select("id")
+    )
+    posting = H.store_holds(requests, t.users, holds)
+    outcomes = _write(posting.outcomes, f"{out}/hold_outcomes/run={uuid.uuid4().hex}")
+    outcomes.filter("hold_id is not null").select("request_id").write.mode("append").parquet(f"{out}/stored_requests")
     posting.holds.write.mode("append").parquet(f"{out}/held_transactions")
     return outcomes
 

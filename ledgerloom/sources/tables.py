@@ -35,8 +35,8 @@ def read_jdbc_table(
     props = dict(properties or {})
     reader = spark.read.options(**props)
     if num_partitions:
-        bounds = (
-            reader.format("jdbc")
+        bounds = (  # a reader of its own, since a reader keeps its options
+            spark.read.options(**props).format("jdbc")
             .option("url", url)
             .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {name}")
             .load()

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import path_exists
 from ledgerloom.functions.timecols import local_date, local_hour
 from ledgerloom.sources.schemas import POS_TRANSACTIONS
 
@@ -68,11 +69,9 @@ def current_totals(spark: SparkSession, out: str, hourly: bool = False) -> DataF
     """The latest emitted total of every bucket."""
     keys = ["sale_date", "hour"] if hourly else ["sale_date"]
     schema = "sale_date date, " + ("hour int, " if hourly else "") + "transaction_count bigint, revenue decimal(20,2)"
-    try:
-        updates = spark.read.parquet(f"{out}/updates")
-    except Exception:
-        # No micro-batch has run yet: there are no totals.
+    if not path_exists(spark, f"{out}/updates"):  # no micro-batch has run yet
         return spark.createDataFrame([], schema)
+    updates = spark.read.parquet(f"{out}/updates")
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct("transaction_count", "revenue"), "batch_id").alias("v")
     )

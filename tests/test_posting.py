@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import ledger
+from ledgerloom.plans import carts, ledger
 from ledgerloom.sources.tables import Tables, route_requests
 
 
@@ -51,6 +52,53 @@ def test_post_checkout_requests(spark, sf001, out_dir):
     again = ledger.post_checkout_requests(spark, sf001, out_dir).collect()
     assert {r.request_id for r in again} == set(rejected)
     assert spark.read.parquet(f"{out_dir}/pos_transactions").count() == len(posted)
+    assert spark.read.parquet(f"{out_dir}/quarantine").count() == len(quarantine)
+    assert {r.id: r.stock_quantity for r in spark.read.parquet(f"{out_dir}/products").collect()} == after
+
+
+def _log_upto(spark, source, target, share):
+    """The tables of `source` with links for all but the request log, of which the first part is kept."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        if name != "api_requests.parquet":
+            os.symlink(f"{source}/{name}", f"{target}/{name}")
+    requests = spark.read.parquet(f"{source}/api_requests.parquet")
+    requests.filter(F.pmod(F.xxhash64("request_id"), F.lit(100)) < share).write.parquet(f"{target}/api_requests.parquet")
+    return target
+
+
+def test_a_second_run_posts_the_rest_under_new_ids(spark, sf001, out_dir):
+    half = _log_upto(spark, sf001, f"{out_dir}/half", 50)
+    out = f"{out_dir}/ledger"
+    first = ledger.post_checkout_requests(spark, half, out).filter("outcome = 'posted'").collect()
+    second = ledger.post_checkout_requests(spark, sf001, out).filter("outcome = 'posted'").collect()
+    ids = [r.transaction_id for r in first + second]
+    assert first and second and len(set(ids)) == len(ids)
+    lines = spark.read.parquet(f"{out}/transaction_lines")
+    assert lines.select("id").distinct().count() == lines.count()
+
+
+def test_a_posted_sale_can_be_refunded(spark, sf001, out_dir):
+    posted = ledger.post_checkout_requests(spark, sf001, f"{out_dir}/out").filter("outcome = 'posted'").first()
+    tables = _log_upto(spark, sf001, f"{out_dir}/later", 0)
+    requests = spark.read.parquet(f"{sf001}/api_requests.parquet").filter("route = 'POST /api/refund' and user_id is not null")
+    manager = Tables(spark, sf001).users.filter("role = 'manager' and is_active").first().id
+    requests = requests.limit(1).withColumn("transaction_id", F.lit(posted.transaction_id)).withColumn("user_id", F.lit(manager))
+    requests.write.mode("append").parquet(f"{tables}/api_requests.parquet")
+    outcomes = ledger.post_refund_requests(spark, tables, f"{out_dir}/out").collect()
+    assert [(r.transaction_id, r.outcome) for r in outcomes] == [(posted.transaction_id, "accepted")]
+    sale = ledger.current_sales(spark, sf001, f"{out_dir}/out").filter(F.col("id") == posted.transaction_id).collect()
+    assert [r.refund_status for r in sale] == ["refunded"]
+
+
+def test_holds_are_stored_once(spark, sf001, out_dir):
+    ledger.store_hold_requests(spark, sf001, out_dir).count()
+    before = sorted(r.id for r in spark.read.parquet(f"{out_dir}/held_transactions").collect())
+    ledger.store_hold_requests(spark, sf001, out_dir).count()
+    assert sorted(r.id for r in spark.read.parquet(f"{out_dir}/held_transactions").collect()) == before
+    parked = carts.hold_carts(spark, sf001, f"{out_dir}/carts").count()
+    assert carts.hold_carts(spark, sf001, f"{out_dir}/carts").count() == parked
+    assert spark.read.parquet(f"{out_dir}/carts/held_transactions").select("id").distinct().count() == parked
 
 
 def test_post_refund_requests_updates_only_refunded_sales(spark, sf001, out_dir):

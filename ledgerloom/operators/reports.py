@@ -7,11 +7,16 @@ reports count only sales whose refund_status is exactly 'completed'.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.timecols import local_date, local_hour, lookback_start, timestamp_text
-from ledgerloom.sources.tables import latest_instant, once
+from ledgerloom.operators.ids import with_positions
+from ledgerloom.operators.pricing import lookup_rate, rate_map
+from ledgerloom.session import write_and_read
+from ledgerloom.sources.tables import latest_instant, once, once_by
 
 COMPLETED = "completed"
 REFUNDED = "refunded"
@@ -422,11 +427,11 @@ def request_log_health_daily(requests: DataFrame, tz: str = "UTC", lag_minutes:
 def reconcile_stored_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """Per sale: its line count and line sum against its stored subtotal and parts."""
     per_sale = (
-        once(lines, "id", "transaction_id", "line_total")
+        once_by(lines, "transaction_id", "id", "line_total")
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("lines_total"))
     )
-    s = once(sales, "id", "subtotal", "discount_amount", "tax_amount", "total_amount")
+    s = once_by(sales, "id", "subtotal", "discount_amount", "tax_amount", "total_amount")
     j = s.join(per_sale, F.col("id") == F.col("transaction_id"), "left")
     lt = F.coalesce(F.col("lines_total"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
     parts = F.col("subtotal") - F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(10,2)")) + F.col(
@@ -443,12 +448,12 @@ def reconcile_stored_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 def stock_movements_daily(lines: DataFrame, sales: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per product and local sale day: quantity sold, quantity refunded and net."""
-    s = once(sales, "id", "created_at", "refund_status").select(
+    s = once_by(sales, "id", "created_at", "refund_status").select(
         F.col("id").alias("sale_id"),
         local_date(F.col("created_at"), tz).alias("movement_date"),
         (F.col("refund_status") == F.lit(REFUNDED)).alias("is_refunded"),
     )
-    ln = once(lines.filter(F.col("product_id").isNotNull()), "id", "transaction_id", "product_id", "quantity")
+    ln = once_by(lines.filter(F.col("product_id").isNotNull()), "transaction_id", "id", "product_id", "quantity")
     j = ln.join(s, F.col("transaction_id") == F.col("sale_id"), "inner")
     zero = F.lit(0).cast("decimal(10,3)")
     agg = j.groupBy("product_id", "movement_date").agg(
@@ -499,3 +504,80 @@ def stock_cover(lines: DataFrame, sales: DataFrame, products: DataFrame, as_of=N
         .when(F.col("q") > 0, F.round(F.col("stock_quantity") / rate, 2).cast("decimal(20,2)"))
         .alias("days_of_cover"),
     )
+
+
+def page_product_ranking(lines: DataFrame, sales: DataFrame, products: DataFrame, per_page: int = 10) -> DataFrame:
+    """Every product name ranked by line revenue of completed sales, ties by name, with its page.
+
+    Ranks come from a range sort over many partitions, not from one window over all names.
+    """
+    ranked = with_positions(product_revenue(lines, sales, products), [F.col("r").desc(), F.col("name").asc()], "rank")
+    return ranked.select(
+        F.ceil(F.col("rank") / F.lit(per_page)).cast("bigint").alias("page"),
+        "rank",
+        "name",
+        F.col("q").cast("decimal(20,3)").alias("total_sold"),
+        F.col("r").cast("decimal(20,2)").alias("total_revenue"),
+    )
+
+
+def tax_by_class_monthly(
+    lines: DataFrame, sales: DataFrame, products: DataFrame, tax_rates: DataFrame, tz: str = "UTC"
+) -> DataFrame:
+    """Taxable sales and tax per local month and tax class, for the store's tax return.
+
+    A sale's discount is spread over its lines in proportion to their value, as checkout does.
+    Sales without lines or with a value of zero or less bear no tax. Nothing is rounded.
+    """
+    s = once_by(completed(sales).filter("created_at is not null"), "id", "created_at", "discount_amount")
+    classes = products.select(F.col("id").alias("product_id"), "tax_type").distinct()
+    tax_type = F.coalesce(F.nullif(F.col("tax_type"), F.lit("")), F.lit("standard")).alias("tax_type")
+    per_class = (
+        completed_lines(lines, sales, "product_id", "quantity", "unit_price")
+        .groupBy("transaction_id", "product_id")
+        .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("value"))
+        .join(classes, "product_id", "left")
+        .groupBy("transaction_id", tax_type)
+        .agg(F.sum("value").alias("value"))
+    )
+    whole = F.sum("value").over(Window.partitionBy("transaction_id"))  # one row per class of a sale
+    due = per_class.withColumn("whole", whole).filter("whole > 0").join(s, F.col("transaction_id") == F.col("id"))
+    left = F.col("whole") - F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(10,2)"))
+    taxable = F.col("value").cast("double") * left.cast("double") / F.col("whole").cast("double")
+    monthly = due.groupBy(F.trunc(local_date(F.col("created_at"), tz), "month").alias("sale_month"), "tax_type").agg(
+        F.count(F.lit(1)).alias("sale_count"), F.coalesce(F.sum(taxable), F.lit(0.0)).alias("taxable")
+    )
+    rated = monthly.withColumn("_rates", rate_map(tax_rates)).withColumn("rate", lookup_rate(F.col("_rates"), F.col("tax_type")))
+    return rated.select("sale_month", "tax_type", "rate", "sale_count", "taxable", (F.col("taxable") * F.col("rate")).alias("tax"))
+
+
+def products_bought_together(lines: DataFrame, sales: DataFrame, products: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products found together in at least `min_share` of all baskets, with their lift over chance.
+
+    A pair is never more frequent than its products, so rarer products are left out before
+    pairs are formed; what remains of a basket is short, and pairs are counted before the shuffle.
+    """
+    known = products.select(F.col("id").alias("product_id")).distinct()
+    sold = completed_lines(lines, sales, "product_id").select("transaction_id", "product_id").distinct()
+    baskets = write_and_read(sold.join(known, "product_id", "left_semi"), "baskets")
+    total = baskets.agg(F.count_distinct("transaction_id")).scalar()
+    least = F.lit(Decimal(str(min_share))) * F.col("baskets")
+    counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).withColumn("baskets", total)
+    frequent = counts.filter(F.col("n") >= least)
+    items = (
+        baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+        .groupBy("transaction_id").agg(F.collect_list("product_id").alias("items"))
+    )
+    first = items.select(F.explode("items").alias("product_a"), "items")
+    pairs = first.select("product_a", F.explode(F.filter("items", lambda x: x > F.col("product_a"))).alias("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+    a = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"), "baskets")
+    b = frequent.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
+    n = F.col("together").cast("double")
+    return together.join(a, "product_a").filter(F.col("together") >= least).join(b, "product_b").select(
+        "product_a",
+        "product_b",
+        "together",
+        (n / F.col("baskets")).alias("share"),
+        (n * F.col("baskets") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )

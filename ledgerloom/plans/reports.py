@@ -139,3 +139,21 @@ def stock_cover(spark: SparkSession, location: str, as_of=None, days: int = 28)
     """Active products with daily units sold over the trailing `days`, stock and days of cover."""
     t = Tables(spark, location)
     return R.stock_cover(t.transaction_lines, t.pos_transactions, t.products, as_of, days)
+
+
+def page_product_ranking(spark: SparkSession, location: str, per_page: int = 10) -> DataFrame:
+    """Every product name by revenue, with its rank and its page of `per_page` rows."""
+    t = Tables(spark, location)
+    return R.page_product_ranking(t.transaction_lines, t.pos_transactions, t.products, per_page)
+
+
+def tax_by_class_monthly(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Taxable sales and tax per local month and tax class."""
+    t = Tables(spark, location)
+    return R.tax_by_class_monthly(t.transaction_lines, t.pos_transactions, t.products, t.tax_rates, tz)
+
+
+def products_bought_together(spark: SparkSession, location: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products that share more baskets than chance would give, for shelf placement and bundles."""
+    t = Tables(spark, location)
+    return R.products_bought_together(t.transaction_lines, t.pos_transactions, t.products, min_share)

@@ -79,6 +79,14 @@ def once(df: DataFrame, *cols: str) -> DataFrame:
     return (df.select(*cols) if cols else df).distinct()
 
 
+def once_by(df: DataFrame, key: str, *cols: str) -> DataFrame:
+    """Like `once` over `key` and `cols`, shuffled by `key` alone.
+
+    A join or grouping on `key` that follows finds the rows in place, so they are shuffled once.
+    """
+    return df.select(key, *cols).repartition(key).distinct()
+
+
 def first_copies(requests: DataFrame) -> DataFrame:
     """One row per request_id: its earliest received_at copy.
 

@@ -70,3 +70,15 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert "EqualTo(refund_status,completed)" in plan
     assert "ReadSchema: struct<id:bigint,transaction_id:bigint,product_id:bigint,quantity:decimal(10,3)," in plan
     assert "unit_price" not in plan
+
+
+@pytest.mark.parametrize("job", [reports.reconcile_stored_totals, reports.stock_movements_daily])
+def test_lines_and_sales_are_shuffled_once_before_they_meet(spark, sf001, job):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    final_grouping = job is reports.stock_movements_daily
+    assert plan.count("Exchange hashpartitioning") == 2 + final_grouping

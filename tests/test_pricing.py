@@ -117,3 +117,9 @@ def test_discount_is_capped_and_typed(spark):
     ]
     got = {r.request_id: r.discount for r in P.resolve_discounts(P.parse_checkouts(_requests(spark, bodies)), _rates(spark)).collect()}
     assert got == {1: Decimal("50"), 2: Decimal("25"), 3: Decimal("0"), 4: Decimal("0")}
+
+
+def test_sent_discount_is_rounded_once(spark):
+    parsed = P.parse_checkouts(_requests(spark, [_body([_item(1, 1, 50)], 0.00499999999999), _body([_item(1, 1, 50)], 0.005)]))
+    got = {r.request_id: r.discount_amount for r in P.checkout_totals(parsed, _rates(spark)).collect()}
+    assert got == {1: Decimal("0.00"), 2: Decimal("0.01")}

@@ -112,6 +112,14 @@ API_REQUESTS = _struct(
     ("body", StringType()),
 )
 
+# The change feed of pos_transactions: each change carries the sale's values after it.
+SALE_CHANGES = StructType(
+    [
+        *_struct(("change_id", LongType()), ("changed_at", TimestampType()), ("op", StringType()), ("transaction_id", LongType())).fields,
+        *(f for f in POS_TRANSACTIONS.fields if f.name != "id"),
+    ]
+)
+
 TABLES: dict[str, StructType] = {
     "categories": CATEGORIES,
     "tax_rates": TAX_RATES,

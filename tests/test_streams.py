@@ -12,7 +12,12 @@ from ledgerloom.operators import reports as R
 from ledgerloom.operators.carts import BASKET_COLUMNS, closed_baskets
 from ledgerloom.operators.catalog import active_catalog
 from ledgerloom.sources.tables import Tables
+from ledgerloom.operators import ledger as L
+from ledgerloom.plans import ledger as PL
+from ledgerloom.sources.schemas import POS_TRANSACTIONS
+from ledgerloom.streaming import ledger_commands as LC
 from ledgerloom.streaming import open_carts as OC
+from ledgerloom.streaming import sales_replica as SR
 from ledgerloom.streaming import sales_totals as ST
 from ledgerloom.functions.timecols import local_date
 from ledgerloom.sources.tables import once
@@ -66,45 +71,71 @@ def test_open_carts_stream_equals_batch(spark, data_dir, folder, out_dir):
     assert got == want
 
 
-def test_ledger_commands_stream_is_split_independent(spark, sf001, out_dir):
-    from ledgerloom.plans import ledger as PL
-    from ledgerloom.streaming import ledger_commands as LC
+def _split_latest_first(spark, src, dst, n):
+    """Write requests as `n` files so that the earliest received rows arrive last."""
+    requests = spark.read.parquet(src)
+    rows = sorted(requests.collect(), key=lambda r: r.received_at, reverse=True)
+    for i in range(n):
+        part = rows[i * len(rows) // n : (i + 1) * len(rows) // n]
+        spark.createDataFrame(part, requests.schema).coalesce(1).write.parquet(f"{dst}/part_{i}")
 
-    loc = f"{out_dir}/loc"
-    _split(spark, f"{sf001}/api_requests.parquet", f"{loc}/api_requests.parquet", 3)
-    for name in ("products", "categories", "users", "tax_rates", "pos_transactions", "transaction_lines", "held_transactions"):
-        shutil.copy(f"{sf001}/{name}.parquet", f"{loc}/{name}.parquet")
-    LC.run_ledger_commands(spark, loc, f"{out_dir}/split", max_files=1)
-    LC.run_ledger_commands(spark, loc, f"{out_dir}/split", max_files=1)
-    LC.run_ledger_commands(spark, sf001, f"{out_dir}/whole")
-    split = {r.request_id: r.outcome for r in LC.current_outcomes(spark, f"{out_dir}/split").collect()}
-    whole = {r.request_id: r.outcome for r in LC.current_outcomes(spark, f"{out_dir}/whole").collect()}
-    assert split == whole
-    posted = {r.request_id: r.outcome for r in PL.post_checkout_requests(spark, sf001, f"{out_dir}/batch").collect()}
-    assert {k: v for k, v in whole.items() if k in posted} == posted
-    held = {r.request_id: r.outcome for r in PL.store_hold_requests(spark, sf001, f"{out_dir}/holds").collect()}
-    assert {k: v for k, v in whole.items() if k in held} == held
-    refunds = {r.request_id: r.outcome for r in PL.post_refund_requests(spark, sf001, f"{out_dir}/refunds").collect()}
-    assert {k: v for k, v in whole.items() if k in refunds} == refunds
-    released = {
-        r.request_id: ("deleted" if r.deleted else "not_deleted")
-        for r in PL.release_hold_requests(spark, sf001, f"{out_dir}/releases").collect()
-    }
-    assert {k: v for k, v in whole.items() if k in released} == released
-    from ledgerloom.operators import ledger as L
 
-    t = Tables(spark, sf001)
-    accepted = PL.refund_outcomes(spark, sf001).filter(F.col("outcome") == "accepted")
-    expected = L.restore_stock(L.deduct_stock(t.products, PL.posted_checkout_lines(spark, sf001)), t.transaction_lines, accepted)
-    want = {r.id: r.stock_quantity for r in expected.collect()}
-    got = {r.id: r.stock_quantity for r in LC.current_stock(spark, sf001, f"{out_dir}/whole").collect()}
+LEDGER = ("products", "categories", "users", "tax_rates", "pos_transactions", "transaction_lines", "held_transactions")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ledger_commands_stream_equals_batch_jobs(spark, data_dir, folder, out_dir):
+    source, loc, out = f"{data_dir}/{folder}", f"{out_dir}/loc", f"{out_dir}/stream"
+    _split_latest_first(spark, f"{source}/api_requests.parquet", f"{loc}/api_requests.parquet", 3)
+    for name in LEDGER:
+        shutil.copy(f"{source}/{name}.parquet", f"{loc}/{name}.parquet")
+    LC.run_ledger_commands(spark, loc, out, max_files=1)
+    LC.run_ledger_commands(spark, loc, out, max_files=1)
+    got = {(r.request_id, r.route): r.outcome for r in LC.current_outcomes(spark, out).collect()}
+    want = {}
+    for route, job in (
+        (LC.CHECKOUT, PL.post_checkout_requests), (LC.REFUND, PL.post_refund_requests),
+        (LC.HOLD, PL.store_hold_requests), (LC.RELEASE, PL.release_hold_requests),
+    ):
+        for r in job(spark, source, f"{out_dir}/{job.__name__}").collect():
+            outcome = r.outcome if "outcome" in r else ("deleted" if r.deleted else "not_deleted")
+            want[r.request_id, route] = outcome
     assert got == want
-    tables = LC.current_tables(spark, sf001, f"{out_dir}/whole")
-    refunded_ids = {r.transaction_id for r in accepted.collect()}
-    current = tables["pos_transactions"]
-    assert current.filter(F.col("id").isin(list(refunded_ids))).filter(F.col("refund_status") != "refunded").count() == 0
-    n_posted = sum(1 for v in whole.values() if v == "posted")
-    assert current.count() == t.pos_transactions.count() + n_posted
-    n_held = sum(1 for v in whole.values() if v == "held")
-    n_deleted = sum(1 for v in whole.values() if v == "deleted")
-    assert tables["held_transactions"].count() == t.held_transactions.count() + n_held - n_deleted
+
+    t = Tables(spark, source)
+    accepted = spark.read.parquet(f"{out_dir}/post_refund_requests/refund_outcomes").filter("outcome = 'accepted'")
+    expected = L.restore_stock(L.deduct_stock(t.products, PL.posted_checkout_lines(spark, source)), t.transaction_lines, accepted)
+    assert {r.id: r.stock_quantity for r in LC.current_stock(spark, source, out).collect()} == {
+        r.id: r.stock_quantity for r in expected.collect()
+    }
+
+    rows = LC.ledger_rows(spark, source, out).collect()
+    keys = {(r.table_name, r.origin, r.ref_id, r.position) for r in rows}
+    assert len(keys) == len(rows) == len({(r.table_name, r.row_id) for r in rows})
+    new = {name: {r.ref_id for r in rows if r.table_name == name and r.origin == "new"} for name in LEDGER}
+    assert new["pos_transactions"] == {k for (k, _), v in want.items() if v == "posted"}
+    assert new["held_transactions"] == {k for (k, _), v in want.items() if v == "held"}
+    posted = {(r.request_id, r.position): (r.quantity, r.line_total) for r in PL.posted_checkout_lines(spark, source).collect()}
+    assert posted == {
+        (r.ref_id, r.position): (r.quantity, r.amount) for r in rows if r.table_name == "transaction_lines" and r.origin == "new"
+    }
+    refunded = {r.transaction_id for r in accepted.collect()}
+    assert refunded <= {r.row_id for r in rows if r.table_name == "pos_transactions" and r.detail == "refunded"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_replica_follows_the_newest_change(spark, data_dir, folder, out_dir):
+    source, loc = f"{data_dir}/{folder}", f"{out_dir}/loc"
+    _split(spark, f"{source}/sale_changes.parquet", f"{loc}/sale_changes.parquet", 3)
+    shutil.copy(f"{source}/pos_transactions.parquet", f"{loc}/pos_transactions.parquet")
+    SR.run_replica(spark, loc, f"{out_dir}/copy", max_files=1)
+    SR.run_replica(spark, loc, f"{out_dir}/copy", max_files=1)
+    got = SR.current_sales(spark, loc, f"{out_dir}/copy").collect()
+    want = {r.id: tuple(r) for r in spark.read.parquet(f"{source}/pos_transactions.parquet").collect()}
+    changes = spark.read.parquet(f"{source}/sale_changes.parquet").collect()
+    for c in sorted(changes, key=lambda c: c.change_id):
+        if c.op == "delete":
+            want.pop(c.transaction_id, None)
+        elif c.op in ("insert", "update"):
+            want[c.transaction_id] = (c.transaction_id, *(c[name] for name in POS_TRANSACTIONS.names[1:]))
+    assert len(got) == len(want) and {r.id: tuple(r) for r in got} == want

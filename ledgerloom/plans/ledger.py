@@ -191,11 +191,15 @@ def store_hold_requests(spark: SparkSession, location: str, out: str | None = No
 
 
 def release_hold_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Delete holds whose owner asked; write the remaining hold table."""
+    """Delete holds whose owner asked; write the holds that remain to `<out>/remaining_holds`.
+
+    With the `out` of a run that stored holds, these remain too: requests name older holds.
+    """
     t = Tables(spark, location)
     out = _out(spark, out, "release_hold_requests")
     outcomes, remaining = H.release_holds(route_requests(t.api_requests, RELEASE_ROUTE), t.held_transactions)
-    remaining.write.mode("overwrite").parquet(f"{out}/held_transactions")
+    stored = _appended(spark, f"{out}/held_transactions", t.held_transactions)
+    remaining.unionByName(stored).write.mode("overwrite").parquet(f"{out}/remaining_holds")
     return _write(outcomes, f"{out}/release_outcomes")
 
 

@@ -96,6 +96,8 @@ def test_holds_are_stored_once(spark, sf001, out_dir):
     before = sorted(r.id for r in spark.read.parquet(f"{out_dir}/held_transactions").collect())
     ledger.store_hold_requests(spark, sf001, out_dir).count()
     assert sorted(r.id for r in spark.read.parquet(f"{out_dir}/held_transactions").collect()) == before
+    ledger.release_hold_requests(spark, sf001, out_dir).count()
+    assert set(before) <= {r.id for r in spark.read.parquet(f"{out_dir}/remaining_holds").collect()}
     parked = carts.hold_carts(spark, sf001, f"{out_dir}/carts").count()
     assert carts.hold_carts(spark, sf001, f"{out_dir}/carts").count() == parked
     assert spark.read.parquet(f"{out_dir}/carts/held_transactions").select("id").distinct().count() == parked

@@ -1,10 +1,10 @@
-"""Remove multi-line passages that repeat across documents.
+"""Remove passages that repeat across documents.
 
-A text's lines are hashed, and a rolling hash over neighbouring line hashes
-chooses where chunks end. Since a boundary depends only on the lines around
-it, a passage is cut alike wherever it stands, however many lines come before
-it. Chunks found more than once are compared byte by byte; all but the first
-copy go.
+A passage is a run of lines with at least two that hold text, or one very long
+line. Every longer passage consists of shortest ones: its long lines, and its
+neighbouring lines with text, with the blank lines between them. So a digest
+of each shortest passage finds every repeat, whatever text stands around it,
+and together the repeats of a longer passage cover all of its lines.
 """
 
 from __future__ import annotations
@@ -12,80 +12,68 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.expressions import let
+from ledgerloom.llm.expressions import let, words
 from ledgerloom.session import write_and_read
 
-MEAN_LINES = 3
 LONG_LINE_WORDS = 50
 
 
-def chunks(text: Column, mean_lines: int = MEAN_LINES) -> Column:
-    """The text's lines in chunks: array of arrays of lines, every line in exactly one chunk."""
+def _digest(text: Column) -> Column:
+    """128 bits of SHA-256: unlike texts with equal digests are not to be expected in any corpus, and cannot be made on purpose."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
-    def ends(hashes: Column) -> Column:
-        rolling = lambda i: F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i - 2))
-        last = F.size(hashes)
-        return F.filter(
-            F.sequence(F.lit(1), last), lambda i: (F.pmod(rolling(i), F.lit(mean_lines)) == 0) | (i == last)
-        )
 
-    def cut(lines: Column, at: Column) -> Column:
-        return F.transform(
-            at, lambda end, k: F.slice(lines, F.coalesce(F.get(at, k - 1), F.lit(0)) + 1, end - F.coalesce(F.get(at, k - 1), F.lit(0)))
-        )
+def passages(text: Column, long_line_words: int = LONG_LINE_WORDS) -> Column:
+    """The text's shortest passages: array of (start, end, digest), with the numbers of the first and the last line."""
 
-    return let(
-        F.split(text, "\n", -1),
-        lambda lines: let(let(F.transform(lines, lambda x: F.xxhash64(x)), ends), lambda at: cut(lines, at)),
-    )
+    def spans(sizes: Column) -> Column:
+        filled = F.filter(F.sequence(F.lit(0), F.size(sizes) - 1), lambda i: F.get(sizes, i) > 0)
+        span = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        pairs = let(filled, lambda at: F.transform(F.slice(at, 2, F.size(at)), lambda end, k: span(F.get(at, k), end)))
+        long = F.filter(F.sequence(F.lit(0), F.size(sizes) - 1), lambda i: F.get(sizes, i) >= long_line_words)
+        return F.concat(pairs, F.transform(long, lambda i: span(i, i)))
 
+    def digests(lines: Column) -> Column:
+        body = lambda s: F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"] + 1), "\n")
+        found = let(F.transform(lines, lambda x: F.size(words(x))), spans)
+        return F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _digest(body(s)).alias("digest")))
 
-def _removable(chunk: Column, long_line_words: int) -> Column:
-    """Several lines that hold text, or one very long line."""
-    filled = F.size(F.filter(chunk, lambda x: F.trim(x) != ""))
-    return (filled >= 2) | (F.size(F.split(F.get(chunk, F.lit(0)), " ")) >= long_line_words)
+    return let(F.split(text, "\n", -1), digests)
 
 
 def remove_repeated_chunks(
-    df: DataFrame,
-    text: str = "text",
-    key: str = "doc_id",
-    mean_lines: int = MEAN_LINES,
-    long_line_words: int = LONG_LINE_WORDS,
+    df: DataFrame, text: str = "text", key: str = "doc_id", long_line_words: int = LONG_LINE_WORDS
 ) -> DataFrame:
-    """`df` with repeated chunks cut out of its text, and `removed_chunks`, their number.
+    """`df` with repeated passages cut out of its text, and `removed_chunks`, the number of places where lines went.
 
-    Of equal chunks, the one in the document with the smallest key stays (null
-    keys come first), and in it the first. Chunks of one line stay unless that
-    line has `long_line_words` words. Every row stays, a fully repeated text as
-    an empty one; null texts stay null. Rows that agree in key and text count as one document.
+    Of equal passages, the one in the document with the smallest key stays (null
+    keys come first), and in it the first. A single line stays unless it has
+    `long_line_words` words or repeats together with a neighbour. Every row
+    stays, a fully repeated text as an empty one; null texts stay null. Rows
+    that agree in key and text count as one document.
     """
     mark = F.xxhash64(F.col(key), F.col(text))
-    cut = df.select(
-        F.col(key).alias("doc"), mark.alias("mark"), F.posexplode(chunks(F.col(text), mean_lines)).alias("no", "chunk")
-    ).filter(_removable(F.col("chunk"), long_line_words))
-    found = write_and_read(
-        cut.select("doc", "mark", "no", F.xxhash64(F.array_join("chunk", "\n")).alias("hash")).distinct(), "line_chunks"
-    )
-    first = F.min(F.struct("doc", "mark", "no")).alias("first")
-    repeated = write_and_read(
-        found.groupBy("hash").agg(F.count("*").alias("copies"), first).filter("copies > 1").drop("copies"), "line_chunks_repeated"
-    )
-    # Byte comparison: a hash whose chunks are not all the same text is left alone.
-    alike = (
-        cut.select(F.array_join("chunk", "\n").alias("body"))
-        .withColumn("hash", F.xxhash64("body"))
-        .join(repeated.select("hash").hint("merge"), "hash", "left_semi")  # grows with the table, as `gone` does
-        .groupBy("hash", "body").agg(F.count("*").alias("n"))
-        .groupBy("hash").agg(F.count("*").alias("texts")).filter("texts = 1")
-    )
+    found = df.select(F.col(key).alias("doc"), mark.alias("mark"), F.explode(passages(F.col(text), long_line_words)).alias("p"))
+    found = write_and_read(found.select("doc", "mark", "p.*"), "line_chunks")
+    place = F.struct("doc", "mark", "start", "end")
+    repeated = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = write_and_read(repeated.filter("first != last").drop("last"), "line_chunks_repeated")
+    # In a run of one and the same line, a passage can overlap its first copy, whose lines stay.
+    same = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("mark") == F.col("first.mark"))
+    start = F.when(same, F.greatest("start", F.col("first.end") + 1)).otherwise(F.col("start"))
     gone = (
-        found.join(repeated.join(alike, "hash", "left_semi"), "hash")
-        .filter(~F.struct("doc", "mark", "no").eqNullSafe(F.col("first")))
-        .groupBy("doc", "mark").agg(F.collect_list("no").alias("gone"))
+        found.join(repeated, "digest")
+        .filter(~place.eqNullSafe(F.col("first")))
+        .groupBy("doc", "mark").agg(F.collect_set(F.struct(start.alias("start"), "end")).alias("gone"))
+        .select("doc", "mark", F.array_distinct(F.flatten(F.transform("gone", lambda s: F.sequence(s["start"], s["end"])))).alias("gone"))
     )
-    kept = F.filter(chunks(F.col(text), mean_lines), lambda c, i: ~F.array_contains("gone", i))
-    rest = F.array_join(F.flatten(kept), "\n")
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        filled = lambda x: F.exists(x, lambda line: F.size(words(line)) > 0)
+        return let(F.transform(kept, lambda i: F.get(lines, i)), lambda x: F.when(filled(x), F.array_join(x, "\n")).otherwise(""))
+
+    places = F.size(F.array_except("gone", F.transform("gone", lambda i: i + 1)))
     names = [c for c in df.columns if c != text]
     return (
         df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.col(key).alias("_doc"), mark.alias("_mark"))
@@ -93,7 +81,7 @@ def remove_repeated_chunks(
         .select("row.*", "gone")
         .select(
             *(F.col(c) for c in names),
-            F.when(F.col("gone").isNull(), F.col(text)).otherwise(rest).alias(text),
-            F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"),
+            F.when(F.col("gone").isNull(), F.col(text)).otherwise(let(F.split(text, "\n", -1), rest)).alias(text),
+            F.when(F.col("gone").isNull(), 0).otherwise(places).alias("removed_chunks"),
         )
     )

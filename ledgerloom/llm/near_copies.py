@@ -7,6 +7,10 @@ leader, the member met in most buckets. Two members linked to it are connected
 already. Only pairs with an unlinked member are compared further, and of those
 only pairs that the distances to the leader allow: Jaccard distance obeys the
 triangle inequality, so such pairs lose no link.
+
+That connects the classes. How many texts each one is alike with is counted
+within its class, over all pairs: blocks of texts meet block by block, and
+only a number for each text leaves a task, never the pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ SIMILARITY = 0.8
 RECALL = 0.995
 MOST_HASHES = 96
 BLOCK = 4096
+#: Texts of a class, and n-grams of them, in one block.
+COMPARED_TEXTS = 512
+COMPARED_NGRAMS = 1 << 19
 
 _random = np.random.default_rng(20240229)
 LETTERS = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -142,8 +149,82 @@ def connected(links: DataFrame) -> DataFrame:
         labels = new
 
 
-def link_texts(texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, size: int = NGRAM_WORDS) -> DataFrame:
-    """Links (a, b, similarity) that connect all texts alike, from rows (node, text); equal nodes have equal texts."""
+def alike_counts(sets: list[np.ndarray], second: np.ndarray, similarity: float) -> np.ndarray:
+    """For each set, the number of sets alike in the other block; `second` tells the blocks apart. Sets of one block meet each other."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, met = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shared = met > 1  # what only one set has is in no intersection
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    one = second.all() or not second.any()
+    x, y = (np.arange(len(sets)),) * 2 if one else (np.flatnonzero(~second), np.flatnonzero(second))
+    common = np.zeros((len(x), len(y)))
+    width = min(BLOCK, int(shared.sum()))
+    for at in range(0, int(shared.sum()), BLOCK):
+        part = slice(*np.searchsorted(column, [at, at + BLOCK]))
+        table = np.zeros((len(sets), width), np.float32)
+        table[owner[part], column[part] - at] = 1
+        common += table[x] @ table[y].T
+    alike = common / (sizes[x][:, None] + sizes[y] - common) >= similarity
+    out = np.zeros(len(sets), np.int64)
+    out[x] = alike.sum(axis=1) - one  # not with itself
+    if not one:
+        out[y] = alike.sum(axis=0)
+    return out
+
+
+def count_links(sets: DataFrame, groups: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Rows (node, n_links): with how many texts of its group each text is alike, from (node, ngrams, n) and (node, group)."""
+    placed = groups.join(sets.select("node", "n"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / COMPARED_TEXTS, F.sum("n") / COMPARED_NGRAMS))
+    placed = write_and_read(placed.join(placed.groupBy("group").agg(blocks.alias("blocks")), "group").drop("n"), "near_copy_blocks")
+    own = F.pmod("node", "blocks")
+    met = (
+        sets.join(placed, "node")
+        .select("node", "group", "ngrams", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+        .select("node", "group", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), (F.col("own") > F.col("other")).alias("second"), "ngrams")
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, nodes, second, sets = None, [], [], []
+
+        def counted() -> pa.RecordBatch:
+            # A block whose partner is empty has no pairs here.
+            apart = now[1] != now[2] and len(set(second)) == 1
+            n = np.zeros(len(sets), np.int64) if apart else alike_counts(sets, np.array(second), similarity)
+            return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(n)], names=["node", "n_links"])
+
+        for batch in batches:
+            ngrams = batch.column("ngrams")
+            values, ends = ngrams.values.to_numpy(), ngrams.offsets.to_numpy()
+            keys = zip(*(batch.column(c).to_pylist() for c in ("group", "x", "y")), strict=True)
+            done = []
+            for k, (key, node, side) in enumerate(zip(keys, batch.column("node").to_pylist(), batch.column("second").to_pylist(), strict=True)):
+                if key != now:
+                    if now:
+                        done.append(counted())
+                    now, nodes, second, sets = key, [], [], []
+                nodes.append(node)
+                second.append(side)
+                sets.append(values[ends[k] : ends[k + 1]])
+            if done:
+                yield from pa.Table.from_batches(done).combine_chunks().to_batches()
+        if now:
+            yield counted()
+
+    dealt = met.repartition("group", "x", "y").sortWithinPartitions("group", "x", "y")
+    return dealt.mapInArrow(count, "node bigint, n_links bigint").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def link_texts(
+    texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, size: int = NGRAM_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b, similarity) that connect all texts alike, and the n-gram sets (node, ngrams, n) of all texts in them.
+
+    `texts` has rows (node, text); equal nodes have equal texts.
+    """
     bands, rows = choose_bands(similarity, recall)
     met = _ngrams(texts, size, bands, rows).select("node", F.explode("found").alias("key")).distinct()
     met = write_and_read(met, "near_copy_bands")
@@ -155,7 +236,7 @@ def link_texts(texts: DataFrame, similarity: float = SIMILARITY, recall: float =
 
     sets = texts.join(met.select("node").distinct().hint("merge"), "node", "left_semi").select("node", "text")
     sets = _ngrams(sets, size).dropDuplicates(["node"]).withColumnRenamed("found", "ngrams")
-    sets = write_and_read(sets, "near_copy_sets")
+    sets = write_and_read(sets.withColumn("n", F.size("ngrams")), "near_copy_sets")
     pairs = met.filter("node != leader").select("node", "leader").distinct()
     to_leader = (
         pairs.join(sets, "node")
@@ -178,7 +259,7 @@ def link_texts(texts: DataFrame, similarity: float = SIMILARITY, recall: float =
         (x["key"] == y["key"]) & F.col("open_x") & (~F.col("open_y") | (F.col("node_x") < F.col("node_y")))
         & F.when(possible, _jaccard(F.col("ngrams_x"), F.col("ngrams_y")) >= similarity).otherwise(False),
     ).select(F.col("node_x").alias("a"), F.col("node_y").alias("b"), _jaccard(F.col("ngrams_x"), F.col("ngrams_y")).alias("alike"))
-    return write_and_read(links.unionByName(further).distinct(), "near_copy_links")
+    return write_and_read(links.unionByName(further).distinct(), "near_copy_links"), sets
 
 
 def group_near_copies(df: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -186,19 +267,19 @@ def group_near_copies(df: DataFrame, text: str = "text", key: str = "doc_id", si
 
     Documents are in one class when links of at least `similarity` connect
     them; the smallest id names the class. `node` names the text, `copies`
-    counts its rows and `n_links` the other texts it was linked with. Null,
+    counts its rows and `n_links` the other texts of its class that are alike. Null,
     empty and blank texts are alone, each row in a class of its own id.
     """
     body = F.col(text)
     filled = F.coalesce(body.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     texts = df.filter(filled).select(F.xxhash64(body).alias("node"), body.alias("text"))
-    links = link_texts(texts, similarity, recall)
-    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n_links"))
+    links, sets = link_texts(texts, similarity, recall)
+    groups = connected(links)
+    degrees = count_links(sets, groups, similarity)
     rows = write_and_read(df.select(F.col(key).alias("doc_id"), F.when(filled, F.xxhash64(body)).alias("node")), "near_copy_rows")
     per_text = rows.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     per_text = (
-        per_text.join(connected(links), "node", "left").join(degrees, "node", "left")
+        per_text.join(groups, "node", "left").join(degrees, "node", "left")
         .withColumn("group", F.coalesce("group", "node"))
     )
     per_text = write_and_read(per_text, "near_copy_texts")

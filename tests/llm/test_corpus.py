@@ -264,6 +264,21 @@ def test_near_copies_share_a_class(spark):
     assert linked > 1000 and lost <= 0.01 * linked
 
 
+@pytest.mark.parametrize("together", [16, 512])
+def test_every_link_counts(spark, monkeypatch, together):
+    monkeypatch.setattr(near_copies, "COMPARED_TEXTS", together)
+    texts = [prose(60)]
+    for size, edits in ((90, 1), (60, 3), (3, 2)):  # groups of different texts, each with a few words of its own
+        base = prose(200).split()
+        for k in range(size):
+            own = {R.randrange(200): f"own{k}" for _ in range(edits)}
+            texts.append(" ".join(own.get(i, w) for i, w in enumerate(base)))
+    grams = [{tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    want = {i: sum(len(a & b) / len(a | b) >= 0.8 for b in grams) - 1 for i, a in enumerate(grams)}
+    got = near_copies.group_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.n_links for r in got} == want and max(want.values()) == 89
+
+
 def test_chosen_bands_reach_the_recall():
     bands, rows = near_copies.choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995 and bands * rows <= near_copies.MOST_HASHES

@@ -5,10 +5,15 @@ in a language declare a given language, carry a given suffix, or come from a
 given host is counted over all rows by the text's own best language. Host
 shares are smoothed towards the whole corpus, so that hosts with few
 pages say little. Bayes' rule joins all of it.
+
+Text in none of these languages is told by a background model, which knows
+single letters but not their order: it explains foreign scripts and noise
+better than any trained language does.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -24,6 +29,8 @@ CODES = 1 << 15
 EVIDENCE_LETTERS = 200
 HOST_WEIGHT = 20.0
 KEEP_FROM = 0.5
+OTHER_SHARE = 0.01
+FOREIGN_PART = 0.3
 
 
 def _letter_numbers() -> np.ndarray:
@@ -38,18 +45,31 @@ def _letter_numbers() -> np.ndarray:
 
 
 LETTERS = _letter_numbers()
+#: Keys and numbers with units are in no language: letters from where they follow a digit.
+KEYS = re.compile(rb"[0-9][A-Za-z][0-9A-Za-z]*")
 
 
 def trigram_codes(text: str | None) -> np.ndarray:
-    """A number below 2^15 for each run of three bytes that has a letter."""
-    n = LETTERS[np.frombuffer(f" {text or ''} ".encode(), np.uint8)]
+    """A number below 2^15 for each run of three bytes that has a letter, without keys."""
+    n = LETTERS[np.frombuffer(KEYS.sub(b" ", f" {text or ''} ".encode()), np.uint8)]
     codes = (n[:-2] << 10) | (n[1:-1] << 5) | n[2:]
     return codes[codes > 0]
 
 
+def background(counts: np.ndarray) -> np.ndarray:
+    """The likelihood of each trigram in other text: half from letters as frequent as in `counts`, half from any letters."""
+    cube = counts.reshape(32, 32, 32)
+    letters = cube.sum(axis=(1, 2)) + cube.sum(axis=(0, 2)) + cube.sum(axis=(0, 1))
+    letters = letters / letters.sum()
+    free = (letters[:, None, None] * letters[:, None] * letters).ravel()
+    free[0] = 0  # no trigram is without letters
+    return 0.5 * free / free.sum() + 0.5 / CODES
+
+
 def train(df: DataFrame, text: str, label: str, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-likelihoods by trigram, from about `rows` labelled rows chosen by a hash of the text.
 
+    The table's last column is the background's.
     Labels may be wrong at times. Tasks count; the driver gets one table of counts for each language.
     """
     labelled = df.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
@@ -72,7 +92,10 @@ def train(df: DataFrame, text: str, label: str, rows: int = TRAINING_ROWS) -> tu
         return [], np.zeros((CODES, 0), np.float32)
     total = {x: np.bincount(own["code"], weights=own["n"], minlength=CODES) for x, own in found.groupby("label")}
     table = np.stack([total[x] for x in languages], axis=1) + 0.5
-    return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
+    table = table / table.sum(axis=0)
+    other = background(table.sum(axis=1))
+    table = (1 - FOREIGN_PART) * table + FOREIGN_PART * other[:, None]  # names and quotes are in texts of any language
+    return languages, np.log(np.column_stack([table, other])).astype(np.float32)
 
 
 def _learned(rows: DataFrame, evidence: str, languages: int) -> DataFrame:
@@ -112,7 +135,7 @@ def identify_languages(
     `declared`, `host` and `suffix` name columns with the declared language,
     the host and the address suffix; null is a value like others. A row is
     rejected when its text has no letters or no language is at least
-    `keep_from` likely. Without any declared language there is nothing to learn from,
+    `keep_from` likely, as for text in a language that no row declares. Without any declared language there is nothing to learn from,
     and all rows are rejected with a null language.
     """
     languages, table = train(df, text, declared, training_rows)
@@ -137,8 +160,9 @@ def identify_languages(
         F.col(declared).alias("declared"), host_col.alias("host"), F.regexp_extract(host_col, r"([^.]+\.[^.]+)$", 1).alias("domain"),
         (F.col(suffix) if suffix else nothing).alias("suffix"), likelihoods(text).alias("l"),
     ).withColumn("best", F.array_position("l", F.array_max("l")) - 1)
-    evidence = write_and_read(evidence.drop("l"), "language_evidence")
     n = len(languages)
+    evidence = evidence.withColumn("best", F.when(F.col("best") < n, F.col("best")))  # other text says nothing about these languages
+    evidence = write_and_read(evidence.drop("l"), "language_evidence")
     given = df.select(
         F.struct(*(df[c] for c in df.columns)).alias("row"), F.col(declared).alias("declared"), host_col.alias("host"),
         (F.col(suffix) if suffix else nothing).alias("suffix"), likelihoods(text).alias("l"),
@@ -157,6 +181,8 @@ def identify_languages(
     logs = F.array(*(reduce(lambda a, b: a + b, (share(p, k) for p in parts), F.get("l", F.lit(k)).cast("double")) for k in range(n)))
     given = given.withColumn("logs", logs).withColumn("top", F.array_max("logs"))
     confidence = 1 / F.aggregate("logs", F.lit(0.0), lambda acc, x: acc + F.exp(x - F.col("top")))
+    lead = F.get("l", F.lit(n)).cast("double") - F.array_max(F.slice("l", 1, n))
+    confidence = confidence / (1 + OTHER_SHARE / (1 - OTHER_SHARE) * F.exp(lead))
     best = F.get(F.array(*map(F.lit, languages)), (F.array_position("logs", F.col("top")) - 1).cast("int"))
     return given.select("row", best.alias("language"), F.coalesce(confidence, F.lit(0.0)).alias("confidence")).select(
         *(F.col("row")[c].alias(c) for c in df.columns if c not in ("language", "confidence", "accepted")),

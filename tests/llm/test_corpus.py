@@ -200,6 +200,20 @@ def test_languages_from_text_and_declaration(spark):
     assert not got[900].accepted and got[901].language == "y"
 
 
+def test_text_in_no_declared_language_goes(spark):
+    # Made-up rows: words of two declared languages, other scripts without a declaration, and random letters under a wrong one.
+    words = {
+        "en": "the and with this that from have they which their would there about other people because through between".split(),
+        "de": "der und nicht für eine auch werden sich über zwischen können müssen durch andere menschen weil haben wurde".split(),
+    }
+    rows = [(i, " ".join(R.choice(words[lang]) for _ in range(R.randrange(1, 60))), lang) for i in range(600) for lang in [("en", "de")[i % 2]]]
+    noise = lambda: " ".join("".join(R.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7)) for _ in range(20))
+    foreign = ["Все люди рождаются свободными и равными в своём достоинстве и правах", "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である", noise(), noise()]
+    rows += [(1000 + i, text, (None, None, "en", "en")[i]) for i, text in enumerate(foreign)]
+    got = language_id.identify_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string")).collect()
+    assert {r.doc_id for r in got if not r.accepted} == {1000, 1001, 1002, 1003}
+
+
 def test_repeated_passages_go_once(spark):
     passage = "\n".join(prose(8) for _ in range(30))
     own = ["\n".join(prose(8) for _ in range(R.randrange(1, 9))) for _ in range(20)]

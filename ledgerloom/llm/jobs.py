@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import (
     bpe_lexicon,
+    collocations,
     exact_copies,
     fingerprints,
     language_id,
+    lexical_search,
     line_chunks,
     near_copies,
     personal_data,
     quality_ranking,
     source_mix,
+    token_files,
     url_rules,
 )
 
@@ -122,3 +125,26 @@ def score_document_quality(spark: SparkSession, location: str) -> DataFrame:
     labels = spark.read.parquet(f"{location}/labels.parquet").filter(~held_out("doc_id"))
     scored = quality_ranking.rank_documents(documents(spark, location), labels.select("doc_id", F.col("quality").alias("label")))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def store_token_files(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to compressed files, then read them back: each document's place, length and checksum.
+
+    `vocabulary` is a tokenizers JSON file; by default byte_bpe_50k.json in the
+    folder that TOKENIZER_DIR names. Id 0 ends each document.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_token_files(documents(spark, location), path, end_id=0)
+    stored = token_files.read_documents(token_files.list_documents(files))
+    return stored.select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def rank_documents_for_benchmark(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, weighed by how rare the shared words are."""
+    items = spark.read.parquet(f"{location}/benchmark.parquet")
+    return lexical_search.rank_documents(documents(spark, location), items)
+
+
+def mine_phrases(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most beyond chance."""
+    return collocations.mine_collocations(documents(spark, location))

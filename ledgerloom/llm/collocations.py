@@ -1,12 +1,15 @@
 """Mine phrases whose words stand together more often than chance, by Toivonen's method.
 
-A sample of the documents proposes the phrases that may be frequent. A pass over
-all documents then counts these exactly, together with their negative border:
-phrases that were not proposed although both the phrase without its last word
-and the phrase without its first word were. A frequent phrase can only be
-missed if one of the border turns out to be frequent. Then it joins the
-proposals, and a further pass counts what it brings into reach, until the
-border holds no frequent phrase.
+A sample of the text proposes the phrases that may be frequent. A pass over all
+documents then counts these together with their negative border: phrases that
+were not proposed although both the phrase without its last word and the phrase
+without its first word were. A frequent phrase can only be missed if one of the
+border turns out to be frequent. Then it joins the proposals, and a further pass
+counts what it brings into reach, until the border holds no frequent phrase.
+
+The first pass over all documents counts hashes, which are short to shuffle;
+phrases with different words may share one. The next pass spells out what was
+frequent there and counts it exactly.
 
 Proposals are held as a bitmap of their hashes, of bounded size, in which tasks
 look up every phrase they read. A phrase that meets a foreign bit is counted
@@ -17,14 +20,15 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,15 +36,13 @@ from ledgerloom.llm.shared_files import share_files
 from ledgerloom.session import write_and_read
 
 SAMPLED_SHARE = 0.125
-BITS_FOR_EACH = 32
-MOST_BITS = 1 << 30
+MOST_BITS = 1 << 29
 GROUP_BYTES = 8 << 20
 RANKED_PARTS = 64
 
 # A-Z in lower case, a tab as a space, and the bytes that end a piece of text as a full stop.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 46 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 STEP = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "lang string, phrase binary, words int, hash bigint, inside boolean, n bigint"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -49,17 +51,22 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-class Proposals:
+class HashSet:
     """A set of phrase hashes as a bitmap; a few others may seem to be in it."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
 
+    @classmethod
+    def for_words(cls, words: int) -> HashSet:
+        """An empty one with a bit for each word of the corpus, within bounds."""
+        return cls(np.zeros(min(MOST_BITS, max(1 << 20, 1 << words.bit_length())) // 8, np.uint8))
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
         at = hashes & np.uint64(8 * len(self.bits) - 1)
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    def with_hashes(self, found: DataFrame) -> Proposals:
+    def plus(self, found: DataFrame) -> HashSet:
         """Also those of the column `hash`. Spark sets the bits; only the bitmap comes to the driver."""
         place = F.col("hash").bitwiseAND(F.lit(8 * len(self.bits) - 1)) + 1
         parts = found.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
@@ -67,76 +74,78 @@ class Proposals:
         for row in parts.toLocalIterator():
             part = np.frombuffer(row.bits, np.uint8)
             at = (row.part - 1) * len(part)
-            bits[at : at + len(part)] |= part[: len(bits) - at]
-        return Proposals(bits)
-
-
-def count_phrases(
-    texts: list[bytes], lang: str, longest: int, proposed: Proposals | None = None, counted: Proposals | None = None
-) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of some texts of one language that `proposed` brings into reach.
-
-    Without `proposed`, only single words are counted, and a row without a
-    phrase holds the number of all words. With it, phrases of 2 to `longest`
-    words are, except those that `counted`, an earlier state of it, had in reach.
-    """
-    tokens = pa.array(b" . ".join(texts).translate(PIECE_BYTES).replace(b".", b" . ").split(), pa.binary()).dictionary_encode()
-    letters, place = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
-    stop = pc.index(letters, pa.scalar(b".", pa.binary())).as_py()
-    seed = xxhash.xxh64_intdigest(lang)
-    word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in letters.to_pylist()), np.uint64, len(letters))
-
-    def rows(phrases: pa.Array, words: int, hashes: np.ndarray, inside: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        size = len(phrases)
-        columns = [pa.repeat(pa.scalar(lang, pa.string()), size), phrases]
-        columns += [pa.repeat(pa.scalar(words, pa.int32()), size), pa.array(hashes.view(np.int64)), pa.array(inside), pa.array(n, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "hash", "inside", "n"])
-
-    if proposed is None:
-        n = np.bincount(place, minlength=len(letters))
-        real = np.arange(len(letters)) != (-1 if stop is None else stop)
-        yield rows(letters.filter(pa.array(real)), 1, word_hash[real], np.zeros(real.sum(), bool), n[real])
-        yield rows(pa.array([None], pa.binary()), 0, np.zeros(1, np.uint64), np.zeros(1, bool), np.array([n[real].sum()]))
-        return
-
-    # For each position, the phrase of the last length that begins there, or -1; for each such phrase, what is known of it.
-    at = np.where(place == (-1 if stop is None else stop), -1, place)
-    phrases, hashes, inside = letters, word_hash, proposed.has(word_hash)
-    old = counted.has(word_hash) if counted else np.zeros(len(letters), bool)
+            bits[at : at + len(part)] |= part
+        return HashSet(bits)
+
+
+class Text:
+    """Texts of one language as numbered words. Texts and their pieces are parted by a full stop."""
+
+    def __init__(self, texts: list[bytes], lang: str):
+        tokens = pa.array(b".".join(texts).translate(PIECE_BYTES).replace(b".", b" . ").split(), pa.binary()).dictionary_encode()
+        self.letters, self.place = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
+        stop = pc.index(self.letters, pa.scalar(b".", pa.binary())).as_py()
+        self.is_word = np.arange(len(self.letters)) != stop
+        seed = xxhash.xxh64_intdigest(lang)
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.letters.to_pylist()), np.uint64, len(self.letters))
+
+    def spell(self, first: np.ndarray, words: int) -> pa.Array:
+        """The phrases that begin at some positions."""
+        parts = [self.letters.take(pa.array(self.place[first + i])) for i in range(words)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary()))
+
+
+class Counts(NamedTuple):
+    """Distinct phrases of one length."""
+
+    words: int
+    first: np.ndarray  # where each stands first
+    hashes: np.ndarray
+    proposed: np.ndarray
+    counted: np.ndarray  # whether an earlier pass had it in reach
+    n: np.ndarray
+
+
+def count_phrases(text: Text, longest: int, proposed: HashSet, counted: HashSet | None = None) -> Iterator[Counts]:
+    """Count the phrases of 2 to `longest` words that `proposed` brings into reach; `counted` is its state in the last pass."""
+    place, size = text.place, len(text.letters)
+    inside = proposed.has(text.hashes)
+    old = counted.has(text.hashes) if counted else np.zeros(size, bool)
+    # Where phrases of the last length begin that bring longer ones into reach, and which phrase it is.
+    hashes, start = text.hashes, np.flatnonzero((inside & text.is_word)[place])
+    codes = place[start]
     for words in range(2, longest + 1):
-        begin, follow = at[:-1], at[1:]
-        reached = np.flatnonzero((begin >= 0) & (follow >= 0))
-        reached = reached[inside[begin[reached]] & inside[follow[reached]]]
-        if not len(reached):
+        pairs = np.flatnonzero(np.diff(start) == 1)
+        if not len(pairs):
             return
-        last = place[reached + words - 1]
-        codes, unique = pd.factorize(begin[reached] * len(letters) + last)
-        first = np.empty(len(unique), np.int64)
-        first[codes[::-1]] = reached[::-1]  # where each phrase stands first
-        before, end = begin[first], place[first + words - 1]
-        done = old[before] & old[follow[first]]
-        phrases = pc.binary_join_element_wise(phrases.take(pa.array(before)), letters.take(pa.array(end)), b" ")
-        hashes = _mixed(hashes[before] * STEP + word_hash[end])
+        start, before, after = start[pairs], codes[pairs], codes[pairs + 1]
+        codes, unique = pd.factorize(before * size + place[start + words - 1])
+        one = np.empty(len(unique), np.int64)
+        one[codes] = np.arange(len(codes))
+        first, done = start[one], old[before[one]] & old[after[one]]
+        hashes = _mixed(hashes[before[one]] * STEP + text.hashes[place[first + words - 1]])
         inside = proposed.has(hashes)
-        n = np.bincount(codes, minlength=len(unique))
-        new = pa.array(~done)
-        yield rows(phrases.filter(new), words, hashes[~done], inside[~done], n[~done])
+        yield Counts(words, first, hashes, inside, done, np.bincount(codes, minlength=len(unique)))
         old = done & counted.has(hashes) if counted else done
-        at = np.full(len(at) - 1, -1)
-        at[reached] = codes
+        kept = np.flatnonzero(inside[codes])
+        start, codes = start[kept], codes[kept]
 
 
-@functools.lru_cache(maxsize=2)
-def _opened(name: str) -> Proposals:
-    return Proposals(np.load(SparkFiles.get(name), mmap_mode="r"))
+def _batch(**columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(columns)
 
 
-def _count(docs: DataFrame, longest: int, proposed: Proposals | None = None, counted: Proposals | None = None) -> DataFrame:
-    """Counts over all documents, as COUNTS names them."""
-    names = [share_files(docs.sparkSession, lambda p, b=b: np.save(f"{p}.npy", b.bits)) + ".npy" if b else None for b in (proposed, counted)]
+@functools.lru_cache(maxsize=4)
+def _opened(name: str) -> HashSet:
+    return HashSet(np.load(SparkFiles.get(name), mmap_mode="r"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = [_opened(n) if n else None for n in names]
+
+def _for_each_language(docs: DataFrame, schema: str, sets: list[HashSet | None], count: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What `count(text, lang, *sets)` finds in texts of one language at a time, several megabytes together."""
+    names = [share_files(docs.sparkSession, lambda p, b=b: np.save(f"{p}.npy", b.bits)) + ".npy" if b else None for b in sets]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = [_opened(n) if n else None for n in names]
         waiting, size = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
@@ -144,45 +153,96 @@ def _count(docs: DataFrame, longest: int, proposed: Proposals | None = None, cou
                 size += len(waiting[lang][-1])
                 if size > GROUP_BYTES:
                     for known, texts in waiting.items():
-                        yield from count_phrases(texts, known, longest, *sets)
+                        yield from count(Text(texts, known), known, *opened)
                     waiting, size = defaultdict(list), 0
         for known, texts in waiting.items():
-            yield from count_phrases(texts, known, longest, *sets)
+            yield from count(Text(texts, known), known, *opened)
 
-    found = docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words", "hash", "inside")
-    return found.agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, schema)
 
 
-def _complete(docs: DataFrame, longest: int, least: int, proposed: Proposals, proposed_words: int) -> tuple[list[DataFrame], Proposals]:
-    """Count what `proposed` brings into reach, and go on while phrases outside of it turn out to be frequent.
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each word occurs in a language, (lang, phrase, hash, n); a null phrase stands for all words."""
 
-    Returns the frequent phrases of two and more words in several tables, and
-    the proposals with all of them that have up to `proposed_words` words.
-    """
-    counted, found = None, []
-    while True:
-        new = write_and_read(_count(docs, longest, proposed, counted).filter(F.col("n") >= least), "frequent_phrases")
-        found.append(new)
-        missed = new.filter(~F.col("inside") & (F.col("words") <= proposed_words))
-        proposed, counted = proposed.with_hashes(missed), proposed
-        if missed.filter(F.col("words") < longest).isEmpty():  # the longest phrases bring nothing more into reach
-            return found, proposed
+    def count(text: Text, lang: str) -> Iterator[pa.RecordBatch]:
+        n, real = np.bincount(text.place, minlength=len(text.letters)), text.is_word
+        yield _batch(
+            lang=pa.repeat(lang, real.sum() + 1),
+            phrase=pa.concat_arrays([text.letters.filter(pa.array(real)), pa.array([None], pa.binary())]),
+            hash=np.append(text.hashes[real], np.uint64(0)).view(np.int64),
+            n=np.append(n[real], n[real].sum()),
+        )
+
+    found = _for_each_language(docs, "lang string, phrase binary, hash bigint, n bigint", [], count)
+    return found.groupBy("lang", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"))
+
+
+def count_hashes(docs: DataFrame, longest: int, proposed: HashSet, counted: HashSet | None = None) -> DataFrame:
+    """How often phrases newly in reach occur, by hash: (hash, words, n). `words` is negative for those not proposed."""
+
+    def count(text: Text, lang: str, *sets: HashSet | None) -> Iterator[pa.RecordBatch]:
+        for c in count_phrases(text, longest, *sets):
+            new = ~c.counted
+            words = np.where(c.proposed[new], c.words, -c.words).astype(np.int8)
+            yield _batch(hash=c.hashes[new].view(np.int64), words=words, n=c.n[new])
+
+    found = _for_each_language(docs, "hash bigint, words tinyint, n bigint", [proposed, counted], count)
+    return found.groupBy("hash").agg(F.min("words").alias("words"), F.sum("n").alias("n"))
+
+
+def count_spelled(docs: DataFrame, longest: int, proposed: HashSet, counted: HashSet, again: HashSet | None) -> DataFrame:
+    """Exact counts of phrases newly in reach, and of those whose hash is in `again`: (lang, phrase, words, hash, proposed, n)."""
+
+    def count(text: Text, lang: str, proposed: HashSet, counted: HashSet, again: HashSet | None) -> Iterator[pa.RecordBatch]:
+        for c in count_phrases(text, longest, proposed, counted):
+            new = ~c.counted | again.has(c.hashes) if again else ~c.counted
+            yield _batch(
+                lang=pa.repeat(lang, new.sum()), phrase=text.spell(c.first[new], c.words), words=pa.repeat(pa.scalar(c.words, pa.int32()), new.sum()),
+                hash=c.hashes[new].view(np.int64), proposed=c.proposed[new], n=c.n[new],
+            )
+
+    schema = "lang string, phrase binary, words int, hash bigint, proposed boolean, n bigint"
+    found = _for_each_language(docs, schema, [proposed, counted, again], count)
+    return found.groupBy("lang", "phrase", "words", "hash", "proposed").agg(F.sum("n").alias("n"))
+
+
+def sample_pieces(docs: DataFrame, share: float) -> DataFrame:
+    """The documents with about `share` of their pieces. Whole documents would miss what only a few of them repeat."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chance = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            split = [text.as_py().translate(PIECE_BYTES).split(b".") for text in batch.column("text")]
+            kept = [b".".join([pieces[i] for i in np.flatnonzero(chance.random(len(pieces)) < share)]) for pieces in split]
+            yield _batch(lang=batch.column("lang"), text=pa.array(kept, pa.binary()))
+
+    return docs.mapInArrow(pick, "lang string, text binary").filter("octet_length(text) > 0")
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int, share: float = SAMPLED_SHARE) -> tuple[DataFrame, DataFrame]:
     """All phrases that occur at least `least` times in a language, (lang, phrase, words, n), and each language's number of words."""
-    words = write_and_read(_count(docs, 1).filter((F.col("n") >= least) | (F.col("words") == 0)), "frequent_words")
-    totals, words = words.filter("words = 0").select("lang", F.col("n").alias("total")), words.filter("words = 1")
-    found = [words]
+    words = write_and_read(count_words(docs).filter((F.col("n") >= least) | F.col("phrase").isNull()), "frequent_words")
+    totals, words = words.filter("phrase is null").select("lang", F.col("n").alias("total")), words.filter("phrase is not null")
+    found = [words.select("lang", "phrase", F.lit(1).alias("words"), "n")]
     if longest > 1:
-        bits = min(MOST_BITS, max(1 << 20, 1 << (BITS_FOR_EACH * words.count()).bit_length()))
-        proposed = Proposals(np.zeros(bits // 8, np.uint8)).with_hashes(words)
-        # A third of the count to expect, so that few phrases that are just frequent enough are missed by chance.
-        sample_least = max(2, round(least * share / 3))
-        _, proposed = _complete(docs.sample(share, 7), longest - 1, sample_least, proposed, longest - 1)
-        found += _complete(docs, longest, least, proposed, longest - 1)[0]
-    found = functools.reduce(DataFrame.unionByName, found)
-    return found.select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "n"), totals
+        nothing = HashSet.for_words(totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0])
+        proposed, counted = nothing.plus(words), None
+        # A fifth of the count to expect, so that phrases that are just frequent enough are rarely missed by chance.
+        sample, sample_least = write_and_read(sample_pieces(docs, share), "phrase_sample"), max(2, int(least * share / 5))
+        for length in range(2, longest):
+            sampled = count_hashes(sample, length, proposed, counted).filter(F.col("n") >= sample_least)
+            proposed, counted = proposed.plus(sampled), proposed
+        reached = write_and_read(count_hashes(docs, longest, proposed).filter(F.col("n") >= least), "frequent_hashes")
+        again, missed = nothing.plus(reached), reached.filter((F.col("words") < 0) & (F.col("words") > -longest))
+        while True:
+            proposed, counted = proposed.plus(missed), proposed
+            new = write_and_read(count_spelled(docs, longest, proposed, counted, again).filter(F.col("n") >= least), "frequent_phrases")
+            found.append(new.select("lang", "phrase", "words", "n"))
+            again, missed = None, new.filter(~F.col("proposed") & (F.col("words") < longest))
+            if missed.isEmpty():
+                break
+    every = functools.reduce(DataFrame.unionByName, found)
+    return every.withColumn("phrase", F.col("phrase").cast("string")), totals
 
 
 def score_cuts(phrases: DataFrame, totals: DataFrame) -> DataFrame:

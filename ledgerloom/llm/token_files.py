@@ -37,6 +37,8 @@ from ledgerloom.session import run_dir, write_and_read
 
 FRAME_BYTES = 1 << 26
 CACHE_BYTES = 96 << 20
+FIRST_WORDS = 50_000
+ENCODED_TEXTS = 256
 OUTPUT_BYTES = 8 << 20
 
 SKIPPED_MAGIC, SEEK_TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -55,36 +57,41 @@ class CachedEncoder:
     """Encodes texts with a byte-level `tokenizers` vocabulary, each distinct word once.
 
     Such a vocabulary never joins letters across a single space, which belongs
-    to the word after it. So a text is cut there, and known words come from a
+    to the word after it. So texts are cut there, and known words come from a
     cache of bounded size.
     """
 
     def __init__(self, tokenizer: Tokenizer, most_bytes: int = CACHE_BYTES):
         self.tokenizer, self.most_bytes = tokenizer, most_bytes
-        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+        self.known: dict[str, bytes] = {}  # words that follow a space
         self.used = 0
-
-    def _find(self, words: list[str], before: str) -> bytes:
-        """The ids of words that each follow `before`."""
-        known = self.known[before]
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = list(set(words).difference(known))
-        coded = self.tokenizer.encode_batch([before + w for w in new], add_special_tokens=False)
-        for word, found in zip(new, coded, strict=True):
-            ids = found.ids
-            known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            self.used += 200 + len(word) + 4 * len(ids)
-        out = b"".join([known[w] for w in words])
+        self.first_ids = functools.lru_cache(FIRST_WORDS)(self._ids)
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words as one text, which is several times as fast as one by one."""
+        odd = [w for w in words if not w or w[0].isspace() or w[-1].isspace()]
+        plain = list(words.difference(odd))
+        self.known.update((w, self._ids(" " + w)) for w in odd)
+        found = self.tokenizer.encode("".join([" " + w for w in plain]), add_special_tokens=False)
+        lengths = np.fromiter(map(len, plain), np.int64, len(plain)) + 1
+        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.ids))
+        ends = (4 * np.searchsorted(starts, np.cumsum(lengths))).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(plain, [0, *ends], ends))
+        self.used += 160 * len(words) + int(lengths.sum()) + len(ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [SINGLE_SPACE.split(t) if SPACE_BESIDE_SPACE.search(t) else t.split(" ") for t in texts]
+        firsts = [self.first_ids(words.pop(0)) for words in split]
         if self.used > self.most_bytes:
-            self.known, self.used = {"": {}, " ": {}}, 0
-        return out
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        first, *rest = SINGLE_SPACE.split(text) if SPACE_BESIDE_SPACE.search(text) else text.split(" ")
-        return self._find([first], "") + self._find(rest, " ")
+            self.known, self.used = {}, 0
+        self._learn(set().union(*split).difference(self.known))
+        known = self.known
+        return [first + b"".join([known[w] for w in words]) for first, words in zip(firsts, split, strict=True)]
 
 
 class TokenFileWriter:
@@ -192,8 +199,10 @@ def write_token_files(
         with system.open_output_stream(f"{path}/{name}", compression=None) as out:
             writer = TokenFileWriter(out)
             for batch in (b for some in ([first], batches) for b in some):
-                for value in batch.column("text"):
-                    writer.add(encoder.encode(value.as_py() or "") + end)
+                for at in range(0, batch.num_rows, ENCODED_TEXTS):
+                    texts = batch.column("text").slice(at, ENCODED_TEXTS).to_pylist()
+                    for ids in encoder.encode([t or "" for t in texts]):
+                        writer.add(ids + end)
                 writer.name(batch.column("key"))
             writer.finish()
         yield pa.RecordBatch.from_pydict(

@@ -34,8 +34,10 @@ def packed(ids):
 
 def test_cached_words_give_the_ids_of_whole_texts(tokenizer):
     encoder = token_files.CachedEncoder(tokenizer, most_bytes=20_000)
-    for text in TEXTS + TEXTS:
-        assert encoder.encode(text) == packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+    for at in range(0, 2 * len(TEXTS), 20):
+        some = (TEXTS + TEXTS)[at : at + 20]
+        for text, ids in zip(some, encoder.encode(some), strict=True):
+            assert ids == packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
 
 
 def test_files_return_every_document_in_order(spark, tokenizer, vocabulary):

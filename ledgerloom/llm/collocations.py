@@ -5,11 +5,12 @@ documents then counts these together with their negative border: phrases that
 were not proposed although both the phrase without its last word and the phrase
 without its first word were. A frequent phrase can only be missed if one of the
 border turns out to be frequent. Then it joins the proposals, and a further pass
-counts what it brings into reach, until the border holds no frequent phrase.
+counts what it brings into reach. Phrases that come into reach there bring longer
+ones with them at once, so that one such pass leaves no frequent phrase out.
 
 The first pass over all documents counts hashes, which are short to shuffle;
-phrases with different words may share one. The next pass spells out what was
-frequent there and counts it exactly.
+phrases with different words may share one. The further pass also spells out
+what was frequent there and counts it exactly.
 
 Proposals are held as a bitmap of their hashes, of bounded size, in which tasks
 look up every phrase they read. A phrase that meets a foreign bit is counted
@@ -29,7 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shared_files import share_files
@@ -56,11 +57,17 @@ class HashSet:
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
+        self.file: str | None = None
 
     @classmethod
     def for_words(cls, words: int) -> HashSet:
-        """An empty one with a bit for each word of the corpus, within bounds."""
-        return cls(np.zeros(min(MOST_BITS, max(1 << 20, 1 << words.bit_length())) // 8, np.uint8))
+        """An empty one with a bit for every eight words of the corpus, within bounds."""
+        return cls(np.zeros(min(MOST_BITS, max(1 << 20, 1 << (words // 8).bit_length())) // 8, np.uint8))
+
+    def share(self, spark: SparkSession) -> str:
+        """The name under which tasks find it. It is sent once."""
+        self.file = self.file or share_files(spark, lambda prefix: np.save(f"{prefix}.npy", self.bits)) + ".npy"
+        return self.file
 
     def has(self, hashes: np.ndarray) -> np.ndarray:
         at = hashes & np.uint64(8 * len(self.bits) - 1)
@@ -107,7 +114,11 @@ class Counts(NamedTuple):
 
 
 def count_phrases(text: Text, longest: int, proposed: HashSet, counted: HashSet | None = None) -> Iterator[Counts]:
-    """Count the phrases of 2 to `longest` words that `proposed` brings into reach; `counted` is its state in the last pass."""
+    """Count the phrases of 2 to `longest` words that `proposed` brings into reach.
+
+    `counted` is its state in the last pass. Phrases that were not in reach
+    then count as proposed.
+    """
     place, size = text.place, len(text.letters)
     inside = proposed.has(text.hashes)
     old = counted.has(text.hashes) if counted else np.zeros(size, bool)
@@ -124,7 +135,7 @@ def count_phrases(text: Text, longest: int, proposed: HashSet, counted: HashSet
         one[codes] = np.arange(len(codes))
         first, done = start[one], old[before[one]] & old[after[one]]
         hashes = _mixed(hashes[before[one]] * STEP + text.hashes[place[first + words - 1]])
-        inside = proposed.has(hashes)
+        inside = proposed.has(hashes) | ~done if counted else proposed.has(hashes)
         yield Counts(words, first, hashes, inside, done, np.bincount(codes, minlength=len(unique)))
         old = done & counted.has(hashes) if counted else done
         kept = np.flatnonzero(inside[codes])
@@ -142,7 +153,7 @@ def _opened(name: str) -> HashSet:
 
 def _for_each_language(docs: DataFrame, schema: str, sets: list[HashSet | None], count: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
     """What `count(text, lang, *sets)` finds in texts of one language at a time, several megabytes together."""
-    names = [share_files(docs.sparkSession, lambda p, b=b: np.save(f"{p}.npy", b.bits)) + ".npy" if b else None for b in sets]
+    names = [b.share(docs.sparkSession) if b else None for b in sets]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = [_opened(n) if n else None for n in names]
@@ -187,23 +198,20 @@ def count_hashes(docs: DataFrame, longest: int, proposed: HashSet, counted: Hash
             yield _batch(hash=c.hashes[new].view(np.int64), words=words, n=c.n[new])
 
     found = _for_each_language(docs, "hash bigint, words tinyint, n bigint", [proposed, counted], count)
-    return found.groupBy("hash").agg(F.min("words").alias("words"), F.sum("n").alias("n"))
+    return found.groupBy("hash", "words").agg(F.sum("n").alias("n"))
 
 
-def count_spelled(docs: DataFrame, longest: int, proposed: HashSet, counted: HashSet, again: HashSet | None) -> DataFrame:
-    """Exact counts of phrases newly in reach, and of those whose hash is in `again`: (lang, phrase, words, hash, proposed, n)."""
+def count_spelled(docs: DataFrame, longest: int, proposed: HashSet, counted: HashSet, again: HashSet) -> DataFrame:
+    """Exact counts of phrases newly in reach, and of those whose hash is in `again`: (lang, phrase, words, n)."""
 
-    def count(text: Text, lang: str, proposed: HashSet, counted: HashSet, again: HashSet | None) -> Iterator[pa.RecordBatch]:
+    def count(text: Text, lang: str, proposed: HashSet, counted: HashSet, again: HashSet) -> Iterator[pa.RecordBatch]:
         for c in count_phrases(text, longest, proposed, counted):
-            new = ~c.counted | again.has(c.hashes) if again else ~c.counted
-            yield _batch(
-                lang=pa.repeat(lang, new.sum()), phrase=text.spell(c.first[new], c.words), words=pa.repeat(pa.scalar(c.words, pa.int32()), new.sum()),
-                hash=c.hashes[new].view(np.int64), proposed=c.proposed[new], n=c.n[new],
-            )
+            new = ~c.counted | again.has(c.hashes)
+            words = pa.repeat(pa.scalar(c.words, pa.int32()), new.sum())
+            yield _batch(lang=pa.repeat(lang, new.sum()), phrase=text.spell(c.first[new], c.words), words=words, n=c.n[new])
 
-    schema = "lang string, phrase binary, words int, hash bigint, proposed boolean, n bigint"
-    found = _for_each_language(docs, schema, [proposed, counted, again], count)
-    return found.groupBy("lang", "phrase", "words", "hash", "proposed").agg(F.sum("n").alias("n"))
+    found = _for_each_language(docs, "lang string, phrase binary, words int, n bigint", [proposed, counted, again], count)
+    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
 def sample_pieces(docs: DataFrame, share: float) -> DataFrame:
@@ -233,14 +241,9 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, share: float = S
             sampled = count_hashes(sample, length, proposed, counted).filter(F.col("n") >= sample_least)
             proposed, counted = proposed.plus(sampled), proposed
         reached = write_and_read(count_hashes(docs, longest, proposed).filter(F.col("n") >= least), "frequent_hashes")
-        again, missed = nothing.plus(reached), reached.filter((F.col("words") < 0) & (F.col("words") > -longest))
-        while True:
-            proposed, counted = proposed.plus(missed), proposed
-            new = write_and_read(count_spelled(docs, longest, proposed, counted, again).filter(F.col("n") >= least), "frequent_phrases")
-            found.append(new.select("lang", "phrase", "words", "n"))
-            again, missed = None, new.filter(~F.col("proposed") & (F.col("words") < longest))
-            if missed.isEmpty():
-                break
+        missed = reached.filter((F.col("words") < 0) & (F.col("words") > -longest))
+        spelled = count_spelled(docs, longest, proposed.plus(missed), proposed, nothing.plus(reached))
+        found.append(write_and_read(spelled.filter(F.col("n") >= least), "frequent_phrases"))
     every = functools.reduce(DataFrame.unionByName, found)
     return every.withColumn("phrase", F.col("phrase").cast("string")), totals
 

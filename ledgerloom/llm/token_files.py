@@ -36,7 +36,7 @@ from ledgerloom.llm.shared_files import share_files
 from ledgerloom.session import run_dir, write_and_read
 
 FRAME_BYTES = 1 << 26
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 FIRST_WORDS = 50_000
 ENCODED_TEXTS = 256
 OUTPUT_BYTES = 8 << 20

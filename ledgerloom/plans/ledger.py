@@ -5,6 +5,11 @@ Each job reads the tables under `location` and writes what it changes below
 the appended rows, the rewritten dimension or hold table, the outcomes
 and a quarantine of rejected requests. It returns the outcomes, read back
 from what was written, so callers see exactly what was stored.
+
+Runs that share an `out` build on each other. Each appends its rows in folders
+of its own, `run=<id>`, and writes the requests it decided last. Only runs that
+got that far count, so a job killed at any point can simply be repeated: what it
+left unfinished is never read, and tables derived from all runs are written anew.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from ledgerloom.operators import holds as H
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import pricing as P
 from ledgerloom.operators.ids import assign_ids
-from ledgerloom.session import path_exists, run_dir
+from ledgerloom.session import finished_runs, run_dir, write_and_read
 from ledgerloom.sources.tables import Tables, route_requests
 
 CHECKOUT_ROUTE = "POST /api/checkout"
@@ -32,31 +37,39 @@ def _out(spark: SparkSession, out: str | None, job: str) -> str:
     return (out or run_dir(spark, job)).rstrip("/")
 
 
-def _write(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    df.write.mode(mode).parquet(path)
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _appended(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Rows that earlier runs appended at `path`, in the columns of `like`; none before the first run."""
-    return spark.read.parquet(path).select(like.columns) if path_exists(spark, path) else like.limit(0)
+def _appended(spark: SparkSession, out: str, table: str, like: DataFrame, log: str = "posted_requests") -> DataFrame:
+    """Rows of `table` from all runs that `log` lists as finished, in the columns of `like`."""
+    paths = [f"{out}/{table}/{run}" for run in finished_runs(spark, f"{out}/{log}")]
+    return spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
+
+
+def _decided(spark: SparkSession, out: str, log: str) -> DataFrame | None:
+    """What finished runs wrote to `log`; None before the first."""
+    paths = [f"{out}/{log}/{run}" for run in finished_runs(spark, f"{out}/{log}")]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _not_yet(rows: DataFrame, decided: DataFrame | None, key: str = "request_id") -> DataFrame:
+    """`rows` without those whose key is in `decided`."""
+    return rows if decided is None else rows.join(decided.select(key).distinct(), key, "left_anti").select(rows.columns)
 
 
-def _not_yet(rows: DataFrame, path: str, key: str = "request_id") -> DataFrame:
-    """`rows` without those whose key an earlier run stored at `path`."""
-    spark = rows.sparkSession
-    if not path_exists(spark, path):
-        return rows
-    return rows.join(spark.read.parquet(path).select(key).distinct(), key, "left_anti")
+def _answers(requests: DataFrame, out: str, log: str) -> DataFrame:
+    """The outcome of each of these requests, whichever run decided it."""
+    return _decided(requests.sparkSession, out, log).join(requests.select("request_id"), "request_id", "left_semi")
 
 
 def _write_stock(spark: SparkSession, t: Tables, out: str) -> None:
     """Stock after everything posted and refunded in `out`, always counted from the stored products."""
-    sold = _appended(spark, f"{out}/transaction_lines", t.transaction_lines)
-    stock = L.deduct_stock(t.products, sold)
-    if path_exists(spark, f"{out}/refund_outcomes"):
-        accepted = spark.read.parquet(f"{out}/refund_outcomes").filter("outcome = 'accepted'")
-        stock = L.restore_stock(stock, t.transaction_lines.unionByName(sold), accepted)
+    sold = _appended(spark, out, "transaction_lines", t.transaction_lines)
+    stock, refunds = L.deduct_stock(t.products, sold), _decided(spark, out, "refund_outcomes")
+    if refunds is not None:
+        stock = L.restore_stock(stock, t.transaction_lines.unionByName(sold), refunds.filter("outcome = 'accepted'"))
     stock.write.mode("overwrite").parquet(f"{out}/products")
 
 
@@ -67,28 +80,24 @@ def post_checkout_requests(spark: SparkSession, location: str, out: str | None =
     quarantine stay as they are, and new requests get ids above all earlier ones.
     """
     t = Tables(spark, location)
-    out = _out(spark, out, "post_checkout_requests")
-    posted_path = f"{out}/posted_requests"
-    already = spark.read.parquet(posted_path) if path_exists(spark, posted_path) else None
+    out, run = _out(spark, out, "post_checkout_requests"), f"run={uuid.uuid4().hex}"
     parsed = P.parse_checkouts(route_requests(t.api_requests, CHECKOUT_ROUTE))
     posting = L.post_checkouts(
         parsed,
         t.users,
         t.products,
         t.tax_rates,
-        t.pos_transactions.select("id").unionByName(_appended(spark, f"{out}/pos_transactions", t.pos_transactions).select("id")),
-        t.transaction_lines.select("id").unionByName(_appended(spark, f"{out}/transaction_lines", t.transaction_lines).select("id")),
-        already,
+        t.pos_transactions.select("id").unionByName(_appended(spark, out, "pos_transactions", t.pos_transactions).select("id")),
+        t.transaction_lines.select("id").unionByName(_appended(spark, out, "transaction_lines", t.transaction_lines).select("id")),
+        _decided(spark, out, "posted_requests"),
     )
-    outcomes = _write(posting.outcomes, f"{out}/checkout_outcomes/run={uuid.uuid4().hex}")
-    posting.sales.write.mode("append").parquet(f"{out}/pos_transactions")
-    posting.lines.write.mode("append").parquet(f"{out}/transaction_lines")
+    outcomes = _write(posting.outcomes, f"{out}/checkout_outcomes/{run}")
+    _write(posting.sales, f"{out}/pos_transactions/{run}")
+    _write(posting.lines, f"{out}/transaction_lines/{run}")
+    _write(outcomes.filter("outcome = 'posted'").select("request_id", "transaction_id"), f"{out}/posted_requests/{run}")
     _write_stock(spark, t, out)
-    outcomes.filter("outcome = 'posted'").select("request_id", "transaction_id").write.mode("append").parquet(
-        posted_path
-    )
     rejected = outcomes.filter("outcome = 'rejected'").select("request_id", "reason")
-    _not_yet(rejected, f"{out}/quarantine").write.mode("append").parquet(f"{out}/quarantine")
+    _write(_not_yet(rejected, _decided(spark, out, "quarantine")), f"{out}/quarantine/{run}")
     return outcomes.select(
         "request_id", "outcome", "transaction_id", "subtotal", "discount_amount", "tax_amount", "total_amount"
     )
@@ -142,26 +151,29 @@ def post_refund_requests(spark: SparkSession, location: str, out: str | None = N
 
     Only the changed sale rows are written (`<out>/sale_updates`, whole rows with the new
     status), not the whole sales table; `current_sales` reads the table with them applied.
-    With the `out` of a posting run, sales posted there can be refunded too.
+    With the `out` of a posting run, sales posted there can be refunded too. What an earlier
+    run refunded stays refunded, and a request that it decided keeps its outcome.
     """
     t = Tables(spark, location)
-    out = _out(spark, out, "post_refund_requests")
-    sales = t.pos_transactions.unionByName(_appended(spark, f"{out}/pos_transactions", t.pos_transactions))
-    refunds = L.post_refunds(route_requests(t.api_requests, REFUND_ROUTE), t.users, sales)
-    outcomes = _write(refunds, f"{out}/refund_outcomes")
+    out, run = _out(spark, out, "post_refund_requests"), f"run={uuid.uuid4().hex}"
+    requests = route_requests(t.api_requests, REFUND_ROUTE)
+    sales = current_sales(spark, location, out)
+    new = _not_yet(requests, _decided(spark, out, "refund_outcomes"))
+    outcomes = write_and_read(L.post_refunds(new, t.users, sales), "refund_outcomes")
     accepted = outcomes.filter(F.col("outcome") == "accepted")
     ids = accepted.select(F.col("transaction_id").alias("id")).distinct()
     changed = sales.join(ids, "id", "left_semi").distinct()
-    L.refund_sales(changed, accepted).write.mode("overwrite").parquet(f"{out}/sale_updates")
+    _write(L.refund_sales(changed, accepted), f"{out}/sale_updates/{run}")
+    _write(outcomes, f"{out}/refund_outcomes/{run}")
     _write_stock(spark, t, out)
-    return outcomes
+    return _answers(requests, out, "refund_outcomes")
 
 
 def current_sales(spark: SparkSession, location: str, out: str) -> DataFrame:
-    """Stored sales with the rows a refund run changed replaced by their updated versions."""
+    """Stored and posted sales, those that refund runs changed in their new state."""
     base = Tables(spark, location).pos_transactions
-    base = base.unionByName(_appended(spark, f"{out}/pos_transactions", base))
-    updates = spark.read.parquet(f"{out}/sale_updates").select(*base.columns)
+    base = base.unionByName(_appended(spark, out, "pos_transactions", base))
+    updates = _appended(spark, out, "sale_updates", base, log="refund_outcomes")
     return base.join(updates.select("id"), "id", "left_anti").unionByName(updates)
 
 
@@ -178,29 +190,40 @@ def store_hold_requests(spark: SparkSession, location: str, out: str | None = No
     Re-running with the same `out` stores only requests that no earlier run stored.
     """
     t = Tables(spark, location)
-    out = _out(spark, out, "store_hold_requests")
-    requests = _not_yet(route_requests(t.api_requests, HOLD_ROUTE), f"{out}/stored_requests")
-    holds = t.held_transactions.select("id").unionByName(
-        _appended(spark, f"{out}/held_transactions", t.held_transactions).select("id")
-    )
+    out, run = _out(spark, out, "store_hold_requests"), f"run={uuid.uuid4().hex}"
+    requests = _not_yet(route_requests(t.api_requests, HOLD_ROUTE), _decided(spark, out, "stored_requests"))
+    holds = t.held_transactions.select("id").unionByName(_stored_holds(spark, t, out).select("id"))
     posting = H.store_holds(requests, t.users, holds)
-    outcomes = _write(posting.outcomes, f"{out}/hold_outcomes/run={uuid.uuid4().hex}")
-    outcomes.filter("hold_id is not null").select("request_id").write.mode("append").parquet(f"{out}/stored_requests")
-    posting.holds.write.mode("append").parquet(f"{out}/held_transactions")
+    outcomes = _write(posting.outcomes, f"{out}/hold_outcomes/{run}")
+    _write(posting.holds, f"{out}/held_transactions/{run}")
+    _write(outcomes.filter("hold_id is not null").select("request_id"), f"{out}/stored_requests/{run}")
     return outcomes
 
 
+def _stored_holds(spark: SparkSession, t: Tables, out: str) -> DataFrame:
+    return _appended(spark, out, "held_transactions", t.held_transactions, log="stored_requests")
+
+
 def release_hold_requests(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Delete holds whose owner asked; write the holds that remain to `<out>/remaining_holds`.
 
-    With the `out` of a run that stored holds, these remain too: requests name older holds.
+    A hold that an earlier run deleted stays deleted, and a request that it decided keeps its
+    outcome. Holds that runs with the same `out` stored remain too: requests name older holds.
     """
     t = Tables(spark, location)
-    out = _out(spark, out, "release_hold_requests")
-    outcomes, remaining = H.release_holds(route_requests(t.api_requests, RELEASE_ROUTE), t.held_transactions)
-    stored = _appended(spark, f"{out}/held_transactions", t.held_transactions)
-    remaining.unionByName(stored).write.mode("overwrite").parquet(f"{out}/remaining_holds")
-    return _write(outcomes, f"{out}/release_outcomes")
+    out, run = _out(spark, out, "release_hold_requests"), f"run={uuid.uuid4().hex}"
+    requests, decided = route_requests(t.api_requests, RELEASE_ROUTE), _decided(spark, out, "release_outcomes")
+    held = _without_released(t.held_transactions, decided)
+    _write(H.release_holds(_not_yet(requests, decided), held)[0], f"{out}/release_outcomes/{run}")
+    remaining = _without_released(t.held_transactions, _decided(spark, out, "release_outcomes"))
+    remaining.unionByName(_stored_holds(spark, t, out)).write.mode("overwrite").parquet(f"{out}/remaining_holds")
+    return _answers(requests, out, "release_outcomes")
+
+
+def _without_released(holds: DataFrame, decided: DataFrame | None) -> DataFrame:
+    if decided is None:
+        return holds
+    return _not_yet(holds, decided.filter("deleted").select(F.col("hold_id").alias("id")), "id")
 
 
 def list_holds(spark: SparkSession, location: str) -> DataFrame:

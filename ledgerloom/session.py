@@ -62,6 +62,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_runs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders `run=...` below `path` whose write ended; a job killed in between leaves its folder unfinished."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()]
+    return sorted(n for n in names if n.startswith("run=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
+
+
 def write_and_read(df: DataFrame, job: str) -> DataFrame:
     """`df` written as Parquet to a fresh folder below the work folder, and read back.
 

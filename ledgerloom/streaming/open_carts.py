@@ -1,69 +1,71 @@
 """Till cart edits folded as they arrive; baskets emitted when a till checks out or holds.
 
-Edits can arrive late, after higher seqs of the same till, so a basket
-already emitted may change. Redelivered copies are dropped by the state
-store (one key per event_id). Each micro-batch then:
-
-1. stores its new edits, and its resets separately (a small table);
-2. finds, per till it touched, the region that can have changed: every
-   edit after the last stored reset that precedes the batch's earliest
-   edit for that till (baskets closed before it cannot change);
-3. replays only those regions with the distributed replay of
-   `ledgerloom.operators.carts` and writes the resulting baskets, and the
-   region starts, under its batch id.
-
-A basket written by a batch stays current until a later batch recomputes a
-region that starts before its close. Batch outputs are overwritten on retry
-and source offsets and dedupe state are checkpointed, so a restart neither
-loses nor repeats a basket.
+A till numbers its edits, and edits can arrive late, so a basket that was
+emitted may still change. The edits of a till are kept in the state store in
+ranges of seqs ("chunks"), each under a key of its own. A micro-batch gets back
+the chunks that it adds to, whole, and nothing else: its work does not grow with
+the history, and a busy till is spread over many keys. Copies of an edit are
+equal, so the state, which is a set, holds them once.
+
+Of each changed chunk a batch writes
+
+- the baskets that lie between two resets of the chunk, which are complete;
+- its edges, the edits up to the first reset and after the last one. They belong
+  to baskets that began in an earlier chunk or end in a later one.
+
+What the last batch wrote of a chunk counts. `current_baskets` adds the baskets
+that cross from chunk to chunk, which it replays from the edges. Outputs are
+written under the batch id and overwritten on retry, and offsets and state are
+checkpointed, so a restart neither loses nor repeats a basket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.carts import BASKET_COLUMNS, RESET_ACTIONS, closed_baskets
+from ledgerloom.operators.carts import BASKET_COLUMNS, CHUNK, RESET_ACTIONS, closed_baskets
 from ledgerloom.operators.catalog import active_catalog
+from ledgerloom.session import path_exists
 from ledgerloom.sources.schemas import CART_EVENTS
 from ledgerloom.sources.tables import Tables, table_path
 
-EVENT_COLUMNS = ("event_id", "cart_id", "seq", "ts", "received_at", "user_id", "action", "product_id")
+EDIT_COLUMNS = ("event_id", "seq", "ts", "user_id", "action", "product_id")
 
 
-def apply_batch(spark: SparkSession, out: str, catalog: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    batch.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{out}/events/batch_id={batch_id}")
-    fresh = spark.read.parquet(f"{out}/events/batch_id={batch_id}")
-    fresh.filter(F.col("action").isin(*RESET_ACTIONS)).select("cart_id", "seq").write.mode("overwrite").parquet(
-        f"{out}/resets/batch_id={batch_id}"
-    )
-    first_new = fresh.groupBy("cart_id").agg(F.min("seq").alias("first_new"))
-    resets = spark.read.parquet(f"{out}/resets").filter(F.col("batch_id") <= batch_id)
-    starts = (
-        first_new.join(resets.select("cart_id", "seq"), "cart_id", "left")
-        .groupBy("cart_id")
-        .agg(F.max(F.when(F.col("seq") < F.col("first_new"), F.col("seq"))).alias("start"))
-        .select("cart_id", F.coalesce("start", F.lit(-1)).cast("bigint").alias("start"))
-    )
-    starts.write.mode("overwrite").parquet(f"{out}/regions/batch_id={batch_id}")
-    starts = spark.read.parquet(f"{out}/regions/batch_id={batch_id}")
-    stored = spark.read.parquet(f"{out}/events").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    region = stored.join(starts, "cart_id").filter(F.col("seq") > F.col("start")).drop("start")
-    closed_baskets(region, catalog).select(*BASKET_COLUMNS).write.mode("overwrite").parquet(
-        f"{out}/baskets/batch_id={batch_id}"
-    )
+def chunk_edits(events: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """All edits of each chunk so far, (cart_id, chunk, edits); of a stream, those of the chunks that changed."""
+    keyed = events.select("cart_id", F.expr(f"seq div {chunk}").alias("chunk"), F.struct(*EDIT_COLUMNS).alias("edit"))
+    return keyed.groupBy("cart_id", "chunk").agg(F.collect_set("edit").alias("edits"))
 
 
-def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int | None = None) -> None:
+def apply_batch(out: str, catalog: DataFrame, changed: DataFrame, batch_id: int, chunk: int = CHUNK) -> None:
+    """Write the baskets and edges of the chunks that a batch changed."""
+    spark, batch = changed.sparkSession, f"batch_id={batch_id}"
+    resets = F.transform(F.filter("edits", lambda e: e["action"].isin(*RESET_ACTIONS)), lambda e: e["seq"])
+    ends = changed.select("cart_id", "chunk", F.array_min(resets).alias("first"), F.array_max(resets).alias("last"), "edits")
+    ends.write.mode("overwrite").parquet(f"{out}/chunks/{batch}")
+    stored = spark.read.parquet(f"{out}/chunks/{batch}")
+    edits = stored.select("cart_id", "chunk", "first", "last", F.explode("edits").alias("edit")).select("cart_id", "chunk", "first", "last", "edit.*")
+    within = F.coalesce((F.col("seq") > F.col("first")) & (F.col("seq") <= F.col("last")), F.lit(False))
+    complete = closed_baskets(edits.filter(within), catalog, chunk).select(F.expr(f"close_seq div {chunk}").alias("chunk"), *BASKET_COLUMNS)
+    complete.write.mode("overwrite").parquet(f"{out}/baskets/{batch}")
+    edits.filter(~within).select("cart_id", "chunk", *EDIT_COLUMNS).write.mode("overwrite").parquet(f"{out}/edges/{batch}")
+
+
+def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int | None = None, chunk: int = CHUNK) -> None:
+    """Fold all edits available under `location`, then stop; resumes from `out`/checkpoint. `chunk` must stay the same."""
     t = Tables(spark, location)
     catalog = active_catalog(t.products, t.categories)
     reader = spark.readStream.schema(CART_EVENTS).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     # A glob lets the table be one file or a folder of files.
-    events = reader.parquet(table_path(location, "cart_events") + "*").dropDuplicates(["event_id"])
+    events = reader.parquet(table_path(location, "cart_events") + "*")
     (
-        events.writeStream.foreachBatch(lambda df, bid: apply_batch(spark, out, catalog, df, bid))
+        chunk_edits(events, chunk)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: apply_batch(out, catalog, changed, batch_id, chunk))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -71,16 +73,13 @@ def run_open_carts(spark: SparkSession, location: str, out: str, max_files: int
     )
 
 
-def current_baskets(spark: SparkSession, out: str) -> DataFrame:
-    """Every basket as of the last batch whose recomputed region covered its close."""
-    regions = spark.read.parquet(f"{out}/regions")
-    later = Window.partitionBy("cart_id").orderBy(F.col("batch_id").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    cutoffs = regions.select("cart_id", "batch_id", F.min("start").over(later).alias("cutoff"))
-    baskets = spark.read.parquet(f"{out}/baskets")
-    return (
-        baskets.join(cutoffs, ["cart_id", "batch_id"])
-        .filter(F.col("cutoff").isNull() | (F.col("close_seq") <= F.col("cutoff")))
-        .select(*BASKET_COLUMNS)
-    )
+def current_baskets(spark: SparkSession, location: str, out: str, chunk: int = CHUNK) -> DataFrame:
+    """Every basket closed so far, by the newest state of each chunk."""
+    t = Tables(spark, location)
+    catalog = active_catalog(t.products, t.categories)
+    if not path_exists(spark, f"{out}/chunks"):  # no micro-batch has run yet
+        return closed_baskets(t.cart_events.limit(0), catalog).select(*BASKET_COLUMNS)
+    newest = spark.read.parquet(f"{out}/chunks").groupBy("cart_id", "chunk").agg(F.max("batch_id").alias("batch_id"))
+    current = lambda name: spark.read.parquet(f"{out}/{name}").join(newest, ["cart_id", "chunk", "batch_id"], "left_semi")
+    crossing = closed_baskets(current("edges").drop("chunk", "batch_id"), catalog, chunk)
+    return current("baskets").select(*BASKET_COLUMNS).unionByName(crossing.select(*BASKET_COLUMNS))

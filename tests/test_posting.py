@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import carts, ledger
@@ -118,6 +119,80 @@ def test_post_refund_requests_updates_only_refunded_sales(spark, sf001, out_dir)
     assert current.filter(F.col("id").isin(list(accepted)) & (F.col("refund_status") != "refunded")).count() == 0
 
 
+def _ledger_state(spark, location, out):
+    """Refunded sales, stock and remaining holds after all runs in `out`."""
+    refunded = {r.id for r in ledger.current_sales(spark, location, out).filter("refund_status = 'refunded'").collect()}
+    stock = {r.id: r.stock_quantity for r in spark.read.parquet(f"{out}/products").collect()}
+    return refunded, stock, {r.id for r in spark.read.parquet(f"{out}/remaining_holds").collect()}
+
+
+def _log_between(spark, source, target, first, last):
+    """The tables of `source` with the part of the request log received in a range of months."""
+    _log_upto(spark, source, target, 0)
+    month = F.date_format("received_at", "yyyyMM")
+    part = spark.read.parquet(f"{source}/api_requests.parquet").filter((month >= first) & (month < last))
+    part.write.mode("append").parquet(f"{target}/api_requests.parquet")
+    return target
+
+
+def test_runs_with_separate_logs_equal_one_run_with_both(spark, sf001, out_dir):
+    early = _log_between(spark, sf001, f"{out_dir}/early", "000000", "202510")
+    late = _log_between(spark, sf001, f"{out_dir}/late", "202510", "999999")
+    outcomes = {"once": {}, "twice": {}}
+    for out, logs in (("once", [sf001]), ("twice", [early, late, late, early])):  # repeated logs change nothing
+        for log in logs:
+            for job in (ledger.post_refund_requests, ledger.release_hold_requests):
+                outcomes[out].update(((job.__name__, r.request_id), r[-1]) for r in job(spark, log, f"{out_dir}/{out}").collect())
+    assert outcomes["once"] == outcomes["twice"]
+    assert _ledger_state(spark, sf001, f"{out_dir}/once") == _ledger_state(spark, sf001, f"{out_dir}/twice")
+
+
+def test_a_sale_refunded_in_an_earlier_run_is_refunded_already(spark, sf001, out_dir):
+    first = ledger.post_refund_requests(spark, sf001, f"{out_dir}/out").filter("outcome = 'accepted'").first()
+    tables = _log_upto(spark, sf001, f"{out_dir}/later", 0)
+    again = spark.read.parquet(f"{sf001}/api_requests.parquet").filter(F.col("request_id") == first.request_id).limit(1)
+    again.withColumn("request_id", F.lit(-1).cast("bigint")).write.mode("append").parquet(f"{tables}/api_requests.parquet")
+    assert [tuple(r) for r in ledger.post_refund_requests(spark, tables, f"{out_dir}/out").collect()] == [
+        (-1, first.transaction_id, "already_refunded")
+    ]
+
+
+class Killed(Exception):
+    pass
+
+
+@pytest.mark.parametrize("job, writes", [("post_checkout_requests", 5), ("post_refund_requests", 2), ("store_hold_requests", 3), ("release_hold_requests", 1)])
+def test_a_job_killed_after_any_write_can_be_repeated(spark, data_dir, out_dir, monkeypatch, job, writes):
+    location, write = f"{data_dir}/sf0.001", ledger._write
+
+    def run(out, last=None):
+        done = []
+
+        def counted(df, path):
+            if len(done) == last:
+                raise Killed
+            done.append(path)
+            return write(df, path)
+
+        monkeypatch.setattr(ledger, "_write", counted)
+        getattr(ledger, job)(spark, location, out)
+        return len(done)
+
+    def state(out):
+        like = Tables(spark, location)
+        new = [ledger._appended(spark, out, name, like[name], log) for name, log in (
+            ("pos_transactions", "posted_requests"), ("transaction_lines", "posted_requests"), ("held_transactions", "stored_requests"))]
+        products = spark.read.parquet(f"{out}/products").collect() if job.startswith("post") else []
+        return [sorted(map(str, df.collect())) for df in (*new, ledger.current_sales(spark, location, out))], sorted(map(str, products))
+
+    assert run(f"{out_dir}/sound") == writes
+    for last in range(writes):  # killed again and again, each time one write later
+        with pytest.raises(Killed):
+            run(f"{out_dir}/killed", last)
+    run(f"{out_dir}/killed")
+    assert state(f"{out_dir}/killed") == state(f"{out_dir}/sound")
+
+
 def test_assign_new_ids_laws_on_the_request_log(spark, sf001):
     first = {r.request_id: r.new_id for r in ledger.assign_new_ids(spark, sf001).collect()}
     second = {r.request_id: r.new_id for r in ledger.assign_new_ids(spark, sf001).collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -56,21 +57,39 @@ def test_sales_totals_stream_equals_batch(spark, data_dir, folder, out_dir):
     assert got == want
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_open_carts_stream_equals_batch(spark, data_dir, folder, out_dir):
+@pytest.mark.parametrize("folder, chunk", [("sf0.01", 64), ("odd", 4096)])
+def test_open_carts_stream_equals_batch(spark, data_dir, folder, chunk, out_dir):
     sf001 = f"{data_dir}/{folder}"
-    loc = f"{out_dir}/loc"
-    _split(spark, f"{sf001}/cart_events.parquet", f"{loc}/cart_events.parquet", 3)
+    loc, staged = f"{out_dir}/loc", f"{out_dir}/staged"
+    _split(spark, f"{sf001}/cart_events.parquet", staged, 3)
+    os.makedirs(loc)
     for name in ("products", "categories"):
         shutil.copy(f"{sf001}/{name}.parquet", f"{loc}/{name}.parquet")
-    OC.run_open_carts(spark, loc, f"{out_dir}/carts", max_files=1)
-    OC.run_open_carts(spark, loc, f"{out_dir}/carts", max_files=1)
-    got = sorted(OC.current_baskets(spark, f"{out_dir}/carts").collect())
+    # The restart sees a new file, and the first one again.
+    for i, run in ((0, 0), (1, 0), (2, 1), (0, 1)):
+        shutil.copytree(f"{staged}/part_{i}", f"{loc}/cart_events.parquet/run_{run}_{i}")
+        if i:
+            OC.run_open_carts(spark, loc, f"{out_dir}/carts", max_files=1, chunk=chunk)
+    OC.run_open_carts(spark, loc, f"{out_dir}/carts", max_files=1, chunk=chunk)
+    got = sorted(OC.current_baskets(spark, loc, f"{out_dir}/carts", chunk).collect())
     t = Tables(spark, sf001)
     want = sorted(closed_baskets(t.cart_events, active_catalog(t.products, t.categories)).select(*BASKET_COLUMNS).collect())
     assert got == want
 
 
+def test_a_batch_of_cart_edits_gets_only_the_chunks_it_changes(spark, out_dir):
+    # Invented edits: each file adds one basket to the same till, far from the others.
+    schema = "event_id bigint, cart_id bigint, seq bigint, ts timestamp, received_at timestamp, user_id bigint, action string, product_id bigint"
+    for name, rows in (("products", "id bigint, sku string, name string, price decimal(10,2), category_id bigint, unit_type string, stock_quantity decimal(10,3), is_active boolean, tax_type string"), ("categories", "id bigint, name string, description string")):
+        spark.createDataFrame([], rows).write.parquet(f"{out_dir}/loc/{name}.parquet")
+    for i in range(6):
+        rows = [(100 * i + k, 1, 100 * i + k, None, None, 1, "checkout" if k == 9 else "add", 5) for k in range(10)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{out_dir}/loc/cart_events.parquet/part_{i}")
+        OC.run_open_carts(spark, f"{out_dir}/loc", f"{out_dir}/carts", chunk=50)
+    sizes = spark.read.parquet(f"{out_dir}/carts/chunks").groupBy("batch_id").agg(F.sum(F.size("edits")).alias("n")).collect()
+    assert [r.n for r in sorted(sizes)] == [10] * 6
+
+
 def _split_latest_first(spark, src, dst, n):
     """Write requests as `n` files so that the earliest received rows arrive last."""
     requests = spark.read.parquet(src)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from decimal import Decimal
 
 import pytest
 
@@ -17,6 +18,7 @@ from ledgerloom.operators import ledger as L
 from ledgerloom.plans import ledger as PL
 from ledgerloom.sources.schemas import POS_TRANSACTIONS
 from ledgerloom.streaming import ledger_commands as LC
+from ledgerloom.streaming import live_dashboard as LD
 from ledgerloom.streaming import open_carts as OC
 from ledgerloom.streaming import sales_replica as SR
 from ledgerloom.streaming import sales_totals as ST
@@ -158,3 +160,26 @@ def test_sales_replica_follows_the_newest_change(spark, data_dir, folder, out_di
         elif c.op in ("insert", "update"):
             want[c.transaction_id] = (c.transaction_id, *(c[name] for name in POS_TRANSACTIONS.names[1:]))
     assert len(got) == len(want) and {r.id: tuple(r) for r in got} == want
+
+
+@pytest.mark.parametrize("folder, tz", [("sf0.01", "Asia/Kolkata"), ("odd", "UTC")])
+def test_live_dashboard_equals_reports_over_the_changed_sales(spark, data_dir, folder, tz, out_dir):
+    source, loc, staged, out = f"{data_dir}/{folder}", f"{out_dir}/loc", f"{out_dir}/staged", f"{out_dir}/figures"
+    _split(spark, f"{source}/sale_changes.parquet", staged, 3)
+    _split(spark, f"{source}/pos_transactions.parquet", f"{loc}/pos_transactions.parquet", 2)
+    shutil.copytree(f"{staged}/part_2", f"{loc}/sale_changes.parquet/part_2")
+    LD.run_dashboard(spark, loc, out, max_files=1)
+    for part in ("part_0", "part_1"):
+        shutil.copytree(f"{staged}/{part}", f"{loc}/sale_changes.parquet/{part}")
+    LD.run_dashboard(spark, loc, out)
+    got = {(r.report, r.label): tuple(r)[2:] for r in LD.current_figures(spark, out, tz).collect()}
+
+    SR.run_replica(spark, loc, f"{out_dir}/copy")
+    sales = SR.current_sales(spark, source, f"{out_dir}/copy").cache()
+    cents = lambda x: round(Decimal(x), 2)
+    s = R.sales_summary(sales).first()
+    want = {("summary", None): (s.transaction_count, cents(s.revenue), cents(s.total_tax))}
+    want |= {("daily", str(r[0])): (r[1], cents(r[2]), None) for r in R.daily_sales(sales, tz=tz).collect()}
+    want |= {("hourly", str(r[0])): (r[1], cents(r[2]), None) for r in R.hourly_trend(sales, tz=tz).collect()}
+    want |= {("payments", r[0]): (r[1], cents(r[2]), None) for r in R.payment_method_mix(sales).collect()}
+    assert got == want

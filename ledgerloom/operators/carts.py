@@ -63,24 +63,32 @@ def sellable(catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_next(ev: DataFrame, keys: list[str], marked: Column, name: str) -> DataFrame:
+    """Adds `name`: the seq of the first event at or after each one for which `marked` holds, within the same non-null `keys`.
+
+    `ev` comes from `clean_events`, and `keys` begin with cart_id.
+    """
+    seq = F.when(marked, F.col("seq"))
+    in_chunk = Window.partitionBy(*keys, "chunk").orderBy("seq").rowsBetween(0, Window.unboundedFollowing)
+    ev = ev.withColumn("_next_in_chunk", F.min(seq).over(in_chunk))
+    firsts = ev.groupBy(*keys, "chunk").agg(F.min(seq).alias("_first"))
+    # One row per chunk and key: the first marked event of any later chunk. Its
+    # window spans a till's chunks, not its events.
+    later = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    table = firsts.select(*keys, "chunk", F.min("_first").over(later).alias("_later"))
+    return (
+        ev.join(table, [*keys, "chunk"], "left")
+        .withColumn(name, F.coalesce(F.col("_next_in_chunk"), F.col("_later")))
+        .drop("_next_in_chunk", "_later")
+    )
+
+
 def with_baskets(ev: DataFrame) -> DataFrame:
     """Adds close_seq: the seq of the first reset at or after each event (null if the basket is open).
 
     `ev` comes from `clean_events`.
     """
-    reset_seq = F.when(F.col("action").isin(*RESET_ACTIONS), F.col("seq"))
-    in_chunk = Window.partitionBy("cart_id", "chunk").orderBy("seq").rowsBetween(0, Window.unboundedFollowing)
-    ev = ev.withColumn("_next_in_chunk", F.min(reset_seq).over(in_chunk))
-    firsts = ev.groupBy("cart_id", "chunk").agg(F.min(reset_seq).alias("_first_reset"))
-    # One row per (till, chunk): the first reset of any later chunk. Its window
-    # spans a till's chunks, not its events.
-    later = Window.partitionBy("cart_id").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
-    table = firsts.select("cart_id", "chunk", F.min("_first_reset").over(later).alias("_later_reset"))
-    return (
-        ev.join(table, ["cart_id", "chunk"], "left")
-        .withColumn("close_seq", F.coalesce(F.col("_next_in_chunk"), F.col("_later_reset")))
-        .drop("_next_in_chunk", "_later_reset")
-    )
+    return with_next(ev, ["cart_id"], F.col("action").isin(*RESET_ACTIONS), "close_seq")
 
 
 def _fn(t, c, cs, a) -> Column:
@@ -203,6 +211,28 @@ def closed_baskets(events: DataFrame, catalog: DataFrame, chunk: int = CHUNK) ->
     )
 
 
+def voided_lines(events: DataFrame, catalog: DataFrame, chunk: int = CHUNK) -> DataFrame:
+    """Cart lines that a 'remove' or 'clear' dropped, as they stood just before: (user_id, cart_id, seq, product_id, quantity, unit_price).
+
+    seq and user_id are those of the event that dropped the line. A removed line
+    is absent, as after a reset. So the edits between two removals of a product
+    in one basket, folded from nothing, give the quantity that the later removal drops.
+    """
+    ev = with_baskets(clean_events(events, chunk))
+    edits = _line_edits(ev)
+    cleared = fold_lines(edits.filter(F.col("close_seq").isNotNull()), ["cart_id", "close_seq"]).withColumnRenamed("close_seq", "seq")
+    baskets = edits.withColumn("basket", F.coalesce("close_seq", F.lit(-1)))
+    removals = with_next(baskets, ["cart_id", "basket", "product_id"], F.col("action") == "remove", "void_seq")
+    kept = removals.filter(F.col("void_seq").isNotNull() & (F.col("action") != "remove"))
+    removed = fold_lines(kept, ["cart_id", "void_seq"]).withColumnRenamed("void_seq", "seq")
+    # A reset that is no clear drops lines too, but they are sold or held.
+    voids = ev.filter(F.col("action").isin("remove", "clear")).select("cart_id", "seq", "user_id")
+    return (
+        cleared.unionByName(removed).join(voids, ["cart_id", "seq"]).join(sellable(catalog), "product_id")
+        .select("user_id", "cart_id", "seq", "product_id", F.col("units").cast(DecimalType(10, 3)).alias("quantity"), "unit_price")
+    )
+
+
 BASKET_COLUMNS = ("cart_id", "close_seq", "close_action", "product_id", "quantity", "unit_price", "tax_type")
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import reports as R
+from ledgerloom.operators.catalog import active_catalog
+from ledgerloom.operators.exceptions import cashier_exceptions
 from ledgerloom.sources.tables import Tables
 
 
@@ -157,3 +159,10 @@ def products_bought_together(spark: SparkSession, location: str, min_share: floa
     """Pairs of products that share more baskets than chance would give, for shelf placement and bundles."""
     t = Tables(spark, location)
     return R.products_bought_together(t.transaction_lines, t.pos_transactions, t.products, min_share)
+
+
+def cashier_exception_report(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: prices below the catalogue, discounts above the subtotal and goods voided from carts."""
+    t = Tables(spark, location)
+    catalog = active_catalog(t.products, t.categories)
+    return cashier_exceptions(t.users, t.pos_transactions, t.transaction_lines, t.products, t.cart_events, catalog)

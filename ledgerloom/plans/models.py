@@ -16,7 +16,7 @@ def forecast_product_demand(
     """Daily quantity forecast per product for the `horizon_days` after as_of (default: latest sale)."""
     t = Tables(spark, location)
     daily = FC.daily_quantity(t.transaction_lines, t.pos_transactions, tz)
-    return FC.forecast_demand(daily, t.products, resolve_as_of(t.pos_transactions, as_of), horizon_days)
+    return FC.forecast_demand(daily, t.products, resolve_as_of(t.pos_transactions, as_of), horizon_days, tz=tz)
 
 
 def predict_refund_likelihood(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import pricing as P
+from ledgerloom.session import run_dir
 from ledgerloom.sources.tables import Tables, route_requests
 
 CHECKOUT_ROUTE = "POST /api/checkout"
@@ -15,9 +16,19 @@ def parsed_checkouts(spark: SparkSession, location: str) -> DataFrame:
     return P.parse_checkouts(route_requests(Tables(spark, location).api_requests, CHECKOUT_ROUTE))
 
 
-def parse_checkout_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Validity, reason, item count, payment method and discount of each checkout body."""
-    return parsed_checkouts(spark, location).select(
+def parse_checkout_documents(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Validity, reason, item count, payment method and discount of each checkout body.
+
+    Writes the parsed requests, items typed for pricing, to `<out>/checkouts`, and
+    the bodies of invalid ones with their reason to `<out>/invalid_checkouts`.
+    """
+    out = (out or run_dir(spark, "parse_checkout_documents")).rstrip("/")
+    requests = route_requests(Tables(spark, location).api_requests, CHECKOUT_ROUTE)
+    P.parse_checkouts(requests).write.mode("overwrite").parquet(f"{out}/checkouts")
+    parsed = spark.read.parquet(f"{out}/checkouts")
+    invalid = requests.select("request_id", "user_id", "received_at", "body").join(parsed.filter("not valid").select("request_id", "reason"), "request_id")
+    invalid.write.mode("overwrite").parquet(f"{out}/invalid_checkouts")
+    return parsed.select(
         "request_id", "valid", "reason", "item_count", "payment_method", "discount_amount"
     )
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.operators import pricing as P
+from ledgerloom.plans import pricing as pricing_jobs
 from ledgerloom.sources.schemas import API_REQUESTS, TAX_RATES
 
 T0 = dt.datetime(2025, 1, 1, 8, 0, 0)
@@ -123,3 +124,16 @@ def test_sent_discount_is_rounded_once(spark):
     parsed = P.parse_checkouts(_requests(spark, [_body([_item(1, 1, 50)], 0.00499999999999), _body([_item(1, 1, 50)], 0.005)]))
     got = {r.request_id: r.discount_amount for r in P.checkout_totals(parsed, _rates(spark)).collect()}
     assert got == {1: Decimal("0.00"), 2: Decimal("0.01")}
+
+
+def test_invalid_bodies_are_kept_with_their_reason(spark, out_dir):
+    # Invented request bodies, three of them broken.
+    item = '{"product_id": 1, "quantity": 2, "unit_price": 3.5}'
+    bodies = {1: f'{{"items": [{item}], "payment_method": "cash"}}', 2: "{", 3: '{"items": 5, "payment_method": "cash"}', 4: f'{{"items": [{item}]}}'}
+    _requests(spark, bodies.values()).write.parquet(f"{out_dir}/in/api_requests.parquet")
+    got = {r.request_id: r.reason for r in pricing_jobs.parse_checkout_documents(spark, f"{out_dir}/in", f"{out_dir}/out").collect()}
+    assert got == {1: None, 2: "malformed", 3: "items", 4: "payment_method"}
+    kept = spark.read.parquet(f"{out_dir}/out/invalid_checkouts").collect()
+    assert {r.request_id: (r.reason, r.body) for r in kept} == {k: (got[k], bodies[k]) for k in (2, 3, 4)}
+    (priced,) = spark.read.parquet(f"{out_dir}/out/checkouts").filter("valid").first()["items"]
+    assert (priced.product_id, priced.quantity, priced.unit_price) == (1, 2, Decimal("3.5"))

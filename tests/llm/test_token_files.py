@@ -8,7 +8,6 @@ import zlib
 import pyarrow as pa
 import pytest
 import zstandard
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import jobs, token_files

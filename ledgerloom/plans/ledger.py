@@ -23,6 +23,8 @@ from ledgerloom.functions.frames import explode_items, keep_where
 from ledgerloom.operators import holds as H
 from ledgerloom.operators import ledger as L
 from ledgerloom.operators import pricing as P
+from ledgerloom.operators.hold_outcomes import DEFAULT_WITHIN_SECONDS
+from ledgerloom.operators.hold_outcomes import hold_outcomes as judge_holds
 from ledgerloom.operators.ids import assign_ids
 from ledgerloom.session import finished_runs, run_dir, write_and_read
 from ledgerloom.sources.tables import Tables, route_requests
@@ -239,3 +241,11 @@ def parse_held_carts(spark: SparkSession, location: str) -> DataFrame:
 def resume_holds(spark: SparkSession, location: str) -> DataFrame:
     """Cart lines of every resumable hold at its stored prices."""
     return H.resume_holds(Tables(spark, location).held_transactions)
+
+
+def hold_outcomes(spark: SparkSession, location: str, within_seconds: int = DEFAULT_WITHIN_SECONDS) -> DataFrame:
+    """What became of each parked cart: sold soon after, released without a sale, or forgotten."""
+    t = Tables(spark, location)
+    deletions, _ = H.release_holds(route_requests(t.api_requests, RELEASE_ROUTE), t.held_transactions)
+    carts = write_and_read(H.resume_holds(t.held_transactions), "held_cart_lines")
+    return judge_holds(t.held_transactions, carts, deletions.filter("deleted"), t.pos_transactions, t.transaction_lines, within_seconds)

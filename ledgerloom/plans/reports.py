@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import reports as R
 from ledgerloom.operators.catalog import active_catalog
 from ledgerloom.operators.exceptions import cashier_exceptions
+from ledgerloom.operators.ledger_history import ledger_as_of as ledger_states
+from ledgerloom.operators.similar_names import near_duplicate_products as near_duplicates
+from ledgerloom.operators.till_sessions import DEFAULT_GAP_SECONDS
+from ledgerloom.operators.till_sessions import till_sessions as find_till_sessions
 from ledgerloom.sources.tables import Tables
 
 
@@ -166,3 +170,20 @@ def cashier_exception_report(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     catalog = active_catalog(t.products, t.categories)
     return cashier_exceptions(t.users, t.pos_transactions, t.transaction_lines, t.products, t.cart_events, catalog)
+
+
+def till_sessions(spark: SparkSession, location: str, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Working sessions of each till, with baskets, users and the idle time before."""
+    return find_till_sessions(Tables(spark, location).cart_events, gap_seconds)
+
+
+def ledger_as_of(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Sales and refunds per month as the ledger showed them after each day with changes."""
+    t = Tables(spark, location)
+    return ledger_states(t.pos_transactions, t.sale_changes, tz)
+
+
+def near_duplicate_products(spark: SparkSession, location: str) -> DataFrame:
+    """Product names that look like one name typed in two ways, with the revenue of each."""
+    t = Tables(spark, location)
+    return near_duplicates(t.products, R.product_revenue(t.transaction_lines, t.pos_transactions, t.products))

@@ -121,6 +121,7 @@ SALE_CHANGES = StructType(
 )
 
 TABLES: dict[str, StructType] = {
+    "sale_changes": SALE_CHANGES,
     "categories": CATEGORIES,
     "tax_rates": TAX_RATES,
     "store_settings": STORE_SETTINGS,

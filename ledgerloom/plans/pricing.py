@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import pricing as P
-from ledgerloom.session import run_dir
+from ledgerloom.operators.ledger import checkout_outcomes
+from ledgerloom.session import run_dir, write_and_read
 from ledgerloom.sources.tables import Tables, route_requests
 
 CHECKOUT_ROUTE = "POST /api/checkout"
@@ -63,3 +64,11 @@ def resolve_line_tax_rates(spark: SparkSession, location: str) -> DataFrame:
     """The tax class and rate of every stored sale line."""
     t = Tables(spark, location)
     return P.resolve_line_tax_rates(t.transaction_lines, t.products, t.tax_rates)
+
+
+def cash_up_daily(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
+    """Per day, cashier and payment method: what the till asked for against what the server booked."""
+    t = Tables(spark, location)
+    parsed = write_and_read(parsed_checkouts(spark, location), "cash_up_checkouts")
+    posted = checkout_outcomes(parsed, t.users, t.products, t.tax_rates).filter("outcome = 'posted'")
+    return P.cash_up(posted, P.quote_till_totals(parsed, t.tax_rates, t.store_settings), tz)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from ledgerloom.functions.timecols import local_date
 from ledgerloom.operators import forecast as FC
 from ledgerloom.operators import refund_model as RM
 from ledgerloom.operators.reports import completed, completed_lines
-from ledgerloom.plans import exports, reports
+from ledgerloom.plans import exports, models, reports
 from ledgerloom.sources.tables import Tables, once
 
 
@@ -105,3 +106,30 @@ def test_refund_model_scores_every_sale_and_ranks_held_out_sales(spark, sf001):
     all_scores = RM.score(model, feats)
     assert all_scores.count() == feats.count()
     assert all_scores.filter((F.col("refund_probability") < 0) | (F.col("refund_probability") > 1)).count() == 0
+
+
+def test_forecast_levels_ignore_bulk_sales_and_the_window_itself(spark):
+    day = lambda age: dt.date(2025, 12, 31) - dt.timedelta(days=age)
+    steady = [(1, day(age), 2.0) for age in range(0, 400)]
+    bulk = [(2, day(age), 1.0) for age in range(0, 400)] + [(2, day(40), 5000.0)]
+    rows = [*steady, *bulk, (3, day(3), 7.0), (4, day(60), 4.0), (5, day(50), 1.0)]
+    products = spark.createDataFrame([(1,), (2,), (3,), (4,)], "id bigint")
+    test = lambda rows: {r.product_id: r for r in FC.backtest(spark.createDataFrame(rows, "product_id bigint, sale_date date, quantity double"), products).collect()}
+    got = test(rows)
+    assert sorted(got) == [1, 2, 4]  # 3 is new in the window, 5 is unknown
+    assert (got[1].actual, got[1].naive) == (56.0, 56.0) and got[1].forecast == pytest.approx(56)
+    assert (got[2].actual, got[2].naive) == (28.0, 5028.0) and got[2].forecast == pytest.approx(28)
+    assert (got[4].actual, got[4].naive) == (0.0, 0.0)
+    changed = test([(p, d, q * 9 if d > day(28) else q) for p, d, q in rows])
+    assert changed[1].actual == 504 and all((changed[p].naive, changed[p].forecast) == (got[p].naive, got[p].forecast) for p in got)
+
+
+def test_backtest_beats_the_trailing_mean(spark, sf001):
+    rows = models.forecast_product_demand_backtest(spark, sf001).collect()
+    assert rows and sum(abs(r.forecast - r.actual) for r in rows) <= sum(abs(r.naive - r.actual) for r in rows)
+
+
+def test_ranking_quality_counts_pairs(spark):
+    rows = [("a", True, 0.9), ("a", True, 0.4), ("a", False, 0.4), ("a", False, 0.1), ("b", False, 0.2)]
+    got = {r.source: r.rightly_ordered for r in RM.ranking_quality(spark.createDataFrame(rows, "source string, refunded boolean, score double")).collect()}
+    assert got == {"a": 3.5 / 4, "b": None}

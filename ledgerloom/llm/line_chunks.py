@@ -16,6 +16,8 @@ from ledgerloom.llm.expressions import let, words
 from ledgerloom.session import write_and_read
 
 LONG_LINE_WORDS = 50
+# Shorter repeats are closing brackets, greetings and the like, which belong to their text.
+LEAST_WORDS = 20
 
 
 def _digest(text: Column) -> Column:
@@ -42,15 +44,17 @@ def passages(text: Column, long_line_words: int = LONG_LINE_WORDS) -> Column:
 
 
 def remove_repeated_chunks(
-    df: DataFrame, text: str = "text", key: str = "doc_id", long_line_words: int = LONG_LINE_WORDS
+    df: DataFrame, text: str = "text", key: str = "doc_id", long_line_words: int = LONG_LINE_WORDS, least_words: int = LEAST_WORDS
 ) -> DataFrame:
     """`df` with repeated passages cut out of its text, and `removed_chunks`, the number of places where lines went.
 
     Of equal passages, the one in the document with the smallest key stays (null
     keys come first), and in it the first. A single line stays unless it has
-    `long_line_words` words or repeats together with a neighbour. Every row
+    `long_line_words` words or repeats together with a neighbour, and so does
+    any repeat of fewer than `least_words` words in all. Every row
     stays, a fully repeated text as an empty one; null texts stay null. Rows
-    that agree in key and text count as one document.
+    that agree in key and text count as one document. Other columns may have any
+    names; one called `removed_chunks` is replaced.
     """
     mark = F.xxhash64(F.col(key), F.col(text))
     found = df.select(F.col(key).alias("doc"), mark.alias("mark"), F.explode(passages(F.col(text), long_line_words)).alias("p"))
@@ -68,20 +72,27 @@ def remove_repeated_chunks(
         .select("doc", "mark", F.array_distinct(F.flatten(F.transform("gone", lambda s: F.sequence(s["start"], s["end"])))).alias("gone"))
     )
 
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+    def cut(lines: Column) -> Column:
+        body = lambda run: F.array_join(F.slice(lines, run["start"] + 1, run["end"] - run["start"] + 1), "\n")
+        starts, ends = (F.sort_array(F.array_except("gone", F.transform("gone", lambda i: i + step))) for step in (1, -1))
+        runs = F.filter(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda run: F.size(words(body(run))) >= least_words)
+        return let(runs, lambda found: F.struct(without(lines, found).alias("text"), F.size(found).alias("places")))
+
+    def without(lines: Column, runs: Column) -> Column:
+        numbers = F.flatten(F.transform(runs, lambda run: F.sequence(run["start"], run["end"])))
+        left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda i: F.get(lines, i))
         filled = lambda x: F.exists(x, lambda line: F.size(words(line)) > 0)
-        return let(F.transform(kept, lambda i: F.get(lines, i)), lambda x: F.when(filled(x), F.array_join(x, "\n")).otherwise(""))
+        return let(left, lambda x: F.when((F.size(runs) == 0) | filled(x), F.array_join(x, "\n")).otherwise(""))
 
-    places = F.size(F.array_except("gone", F.transform("gone", lambda i: i + 1)))
-    names = [c for c in df.columns if c != text]
+    body = F.col("row").getField(text)
+    names = [c for c in df.columns if c not in (text, "removed_chunks")]
     return (
         df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.col(key).alias("_doc"), mark.alias("_mark"))
         .join(gone.hint("merge"), F.col("_mark").eqNullSafe(F.col("mark")) & F.col("_doc").eqNullSafe(F.col("doc")), "left")
-        .select("row.*", "gone")
+        .select("row", F.when(F.col("gone").isNotNull(), let(F.split(body, "\n", -1), cut)).alias("cut"))
         .select(
-            *(F.col(c) for c in names),
-            F.when(F.col("gone").isNull(), F.col(text)).otherwise(let(F.split(text, "\n", -1), rest)).alias(text),
-            F.when(F.col("gone").isNull(), 0).otherwise(places).alias("removed_chunks"),
+            *(F.col("row").getField(c).alias(c) for c in names),
+            F.when(F.col("cut").isNull(), body).otherwise(F.col("cut.text")).alias(text),
+            F.coalesce("cut.places", F.lit(0)).alias("removed_chunks"),
         )
     )

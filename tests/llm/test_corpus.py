@@ -230,7 +230,7 @@ def test_short_repeated_passages_go_whole(spark):
     sizes = [(1, 50), (2, 27), (3, 27), (4, 27), (5, 27), (6, 27), (2, 3)] * 10  # (lines, words in each)
     passages = ["\n".join(prose(words) for _ in range(count)) for count, words in sizes]
     rows = [(2 * i + k, f"{prose(9)}\n\n{p}\n{prose(9)}") for i, p in enumerate(passages) for k in (0, 1)]
-    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id int, text string"), least_words=1).collect()}
     for i, p in enumerate(passages):
         assert (got[2 * i].text, got[2 * i].removed_chunks) == (rows[2 * i][1], 0)
         assert (got[2 * i + 1].text, got[2 * i + 1].removed_chunks) == (rows[2 * i + 1][1].replace(f"{p}\n", ""), 1)
@@ -239,10 +239,21 @@ def test_short_repeated_passages_go_whole(spark):
 def test_repeats_within_and_of_whole_texts(spark):
     long = prose(60)
     texts = ["a\na\na\na", f"\n{long}", f"x\n\n{long}\ny", "b\n\nc\n", "b\n\nc\n", "c\nb"]
-    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()
+    got = line_chunks.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), least_words=1).orderBy("doc_id").collect()
     assert [r.text for r in got] == ["a\na", f"\n{long}", "x\n\ny", "b\n\nc\n", "", "c\nb"]
 
 
+def test_short_common_lines_stay(spark):
+    ends = ["    }\n}", "Yes.\nNo.", "\n".join(prose(5) for _ in range(3)), "\n".join(prose(5) for _ in range(4))]
+    texts = [f"{prose(30)}\n{end}\n{prose(30)}" for end in ends for _ in range(3)]
+    rows = [(i, t, "x", i) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, gone string, removed_chunks int")
+    got = line_chunks.remove_repeated_chunks(df).orderBy("doc_id").collect()
+    assert all(r.gone == "x" for r in got) and sorted(got[0].asDict()) == ["doc_id", "gone", "removed_chunks", "text"]
+    want = texts[:10] + [t.replace(f"{ends[3]}\n", "") for t in texts[10:]]
+    assert [r.text for r in got] == want and [r.removed_chunks for r in got] == [0] * 10 + [1] * 2
+
+
 @pytest.mark.parametrize("bucket_keys", [1, 4096])
 def test_exact_copies(docs, bucket_keys):
     lower = lambda t: re.sub("[A-Z]", lambda m: m[0].lower(), t or "")

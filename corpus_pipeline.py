@@ -15,6 +15,10 @@ from ledgerloom.llm import bpe_lexicon, language_id, line_chunks, near_copies, s
 from ledgerloom.session import write_and_read
 
 
+# Slots of the mix that stay together in one file.
+STRETCH_SLOTS = 4096
+
+
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents whose text has letters and one likely language."""
     found = language_id.identify_languages(docs, host="source")
@@ -43,17 +47,23 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, location: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Each document as often as the mix takes it: words taken by its size, rounded, 0 to 3 times."""
+    """Each document as often as the mix takes it: words taken by its size, rounded, 0 to 3 times.
+
+    Every file holds whole stretches of the mix in order, so any part of it has the sources near their target shares.
+    """
     places, mix = source_mix.mix_sources(docs)
     taken = source_mix.taken_words(places, mix).filter("size > 0")
-    times = taken.groupBy("doc_id", "source", "size").agg((F.sum("taken") / F.sum("size")).alias("share"))
-    times = times.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size")), F.round("share").cast("int").alias("_times"))
+    times = taken.groupBy("doc_id", "source", "size").agg(
+        (F.sum("taken") / F.sum("size")).alias("share"), F.array_sort(F.flatten(F.collect_list("slots"))).alias("_slots")
+    )
+    times = times.select(*(F.col(c).alias(f"_{c}") for c in ("doc_id", "source", "size")), F.round("share").cast("int").alias("_times"), "_slots")
     sized = docs.withColumn("_own_size", F.size(source_mix.words(F.coalesce("text", F.lit("")))).cast("bigint"))
     same = (
         F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("_own_size") == F.col("_size"))
     )
-    repeated = sized.join(times.filter("_times > 0").hint("merge"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(docs.columns)
+    repeated = sized.join(times.filter("_times > 0").hint("merge"), same).withColumn("_slot", F.explode(F.slice("_slots", F.lit(1), F.col("_times"))))
+    stretch = F.floor(F.col("_slot") / STRETCH_SLOTS)
+    return repeated.repartition(stretch).sortWithinPartitions("_slot").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

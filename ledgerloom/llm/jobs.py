@@ -45,9 +45,11 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
 
 
 def mix_document_sources(spark: SparkSession, location: str) -> DataFrame:
-    """Words that the mix takes of each document, with its source's size and target."""
+    """Words that the mix takes of each document and its first slot there, with its source's size and target."""
     places, mix = source_mix.mix_sources(documents(spark, location))
-    return source_mix.taken_words(places, mix).select("doc_id", "size", "source_size", "target", "taken")
+    return source_mix.taken_words(places, mix).select(
+        "doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot")
+    )
 
 
 def remove_repeated_lines(spark: SparkSession, location: str) -> DataFrame:

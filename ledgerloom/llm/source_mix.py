@@ -151,10 +151,13 @@ def mix_sources(
 
 
 def taken_words(places: DataFrame, mix: DataFrame) -> DataFrame:
-    """Add to each document's row `taken`, the words that the mix takes of it, repeats counted.
+    """Add to each document's row `taken`, the words that the mix takes of it, and `slots`, where it begins in the mix.
 
-    A document with words is the only one at its place, so (source_no, start) names it.
+    Repeats count in both. A document with words is the only one at its place,
+    so (source_no, start) names it. One that is never taken has no slots.
     """
-    sums = mix.groupBy("source_no", "start").agg(F.sum("words").alias("taken"))
+    begins = F.when(F.col("from_word") == 0, F.col("slot"))
+    sums = mix.groupBy("source_no", "start").agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(begins)).alias("slots"))
     some = places.filter("size > 0").join(sums, ["source_no", "start"], "left")
-    return some.unionByName(places.filter("size = 0").withColumn("taken", F.lit(0).cast("bigint"))).fillna(0, ["taken"])
+    every = some.unionByName(places.filter("size = 0"), allowMissingColumns=True)
+    return every.fillna(0, ["taken"]).withColumn("slots", F.coalesce("slots", F.array().cast("array<bigint>")))

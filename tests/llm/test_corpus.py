@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import (
     bpe_lexicon,
     exact_copies,
@@ -124,6 +125,29 @@ def test_mix_meets_targets(docs):
     assert abs(sum(r.size for r in got) - sum(r.taken for r in got)) <= len(by_source)
 
 
+def test_targets_equal_repeated_resharing(spark):
+    """Share by weight, fix every source that would exceed its limit, and share the rest again."""
+    for _ in range(4):
+        sizes = {f"s{i}": R.choice([1, 5, 40, 1000]) for i in range(7)}
+        weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}
+        want, free, left = {}, set(sizes), sum(sizes.values())
+        while over := {s for s in free if left * weight[s] / sum(weight[f] for f in free) > 3 * sizes[s]}:
+            want |= {s: 3 * sizes[s] for s in over}
+            free, left = free - over, left - sum(3 * sizes[s] for s in over)
+        want |= {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+        got = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size bigint")).collect()
+        assert {r.source: r.target for r in got} == pytest.approx(want)
+
+
+def test_mixed_documents_are_interleaved(spark):
+    rows = [(i, prose(100), "en", "ab"[i >= 300], 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    mixed = [r.source for r in corpus_pipeline.mix_to_target_weights(spark, docs, "").collect()]
+    share = mixed.count("a") / len(mixed)
+    assert abs(len(mixed) - 600) < 30 and abs(share - 5 / 7) < 0.05
+    assert all(abs(mixed[i : i + 60].count("a") - 60 * share) <= 12 for i in range(0, len(mixed) - 60, 20))
+
+
 def test_schedule_is_even(spark):
     targets = spark.createDataFrame([(0, "a", 3000, 6000.0), (1, "b", 9000, 3000.0)], "source_no int, source string, source_size bigint, target double")
     slots = source_mix.schedule(targets, 10).orderBy("slot").collect()

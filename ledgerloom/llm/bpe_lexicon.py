@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import os
 import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -32,7 +31,8 @@ from ledgerloom.llm.shared_files import share_files
 from ledgerloom.session import write_and_read
 
 LEXICON_WORDS = 200_000
-CACHE_WORDS = 500_000
+CACHE_BYTES = 192 << 20
+ENTRY_BYTES = 300  # a cache entry without its text and ids
 BATCH_TEXTS = 256
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+"
@@ -169,7 +169,7 @@ class Lexicon:
     @classmethod
     def open(cls, prefix: str) -> Lexicon:
         paths = (f"{prefix}.{part}.npy" for part in cls.PARTS)
-        return cls(*(np.load(p, mmap_mode="r" if os.path.getsize(p) > 4096 else None) for p in paths))  # empty files can't be mapped
+        return cls(*(np.load(p, mmap_mode="r") for p in paths))
 
     def find(self, keys: list[bytes]) -> np.ndarray:
         """The number of each word, or -1: all words take a step at a time together."""
@@ -226,10 +226,13 @@ def _split(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts with a lexicon, and keeps what it found for a bounded number of words."""
+    """Encodes texts with a lexicon, and keeps what it found up to a number of bytes.
 
-    def __init__(self, merger: Merger, lexicon: Lexicon, most: int = CACHE_WORDS):
-        self.merger, self.lexicon, self.most = merger, lexicon, most
+    The bound is in bytes since a run is a whole sentence where no spaces are written.
+    """
+
+    def __init__(self, merger: Merger, lexicon: Lexicon, most_bytes: int = CACHE_BYTES):
+        self.merger, self.lexicon, self.most_bytes, self.used = merger, lexicon, most_bytes, 0
         self.runs: dict[str, tuple[bytes, str]] = {}
         self.words: dict[str, tuple[bytes, str]] = {}
 
@@ -242,12 +245,14 @@ class Encoder:
         for run, ws in split.items():
             found = [self.words[w] for w in ws]
             self.runs[run] = found[0] if len(found) == 1 else (b"".join([a for a, _ in found]), " ".join([b for _, b in found]))
+        kept = [(run, self.runs[run]) for run in runs] + [(word, self.words[word]) for word in new]
+        # A character takes up to four bytes in memory.
+        self.used += sum([ENTRY_BYTES + 4 * len(key) + len(ids) + 4 * len(decoded) for key, (ids, decoded) in kept])
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
         """For each text, its ids as little-endian 32-bit integers, and the decoded text."""
-        for kept in (self.runs, self.words):
-            if len(kept) > self.most:
-                kept.clear()
+        if self.used > self.most_bytes:
+            self.runs, self.words, self.used = {}, {}, 0
         split = [_split(t or "") for t in texts]
         self._learn({run for runs in split for run in runs}.difference(self.runs))
         for runs in split:
@@ -259,7 +264,9 @@ def encode_documents(df: DataFrame, vocabulary_path: str, text: str = "text", le
     """Add `ids`, the token ids as little-endian unsigned 32-bit integers in a binary, and `decoded`, the text they stand for.
 
     `vocabulary_path` is a file that the driver can read. Null and empty texts
-    have no ids. Each Python worker holds the vocabulary and a bounded cache.
+    have no ids. Other columns may have any names; those called `ids` and
+    `decoded` are replaced, and the text column goes. Each Python worker holds
+    the vocabulary and a bounded cache.
     """
     spark = df.sparkSession
     with open(vocabulary_path, encoding="utf-8") as f:
@@ -287,7 +294,9 @@ def encode_documents(df: DataFrame, vocabulary_path: str, text: str = "text", le
                     names=["row", "ids", "decoded"],
                 )
 
-    given = df.select(F.struct(*(df[c] for c in df.columns if c != text), F.lit(0).alias("_")).alias("row"), F.col(text).alias("_text"))
+    names = [c for c in df.columns if c not in (text, "ids", "decoded")]
+    row = F.struct(*(df[c] for c in names), F.lit(0).alias("_present")).alias("row")
+    given = df.select(row, F.col(text).alias("_text"))
     row_type = given.schema["row"].dataType.simpleString()
     coded = given.mapInArrow(encode, f"row {row_type}, ids binary, decoded string")
-    return coded.select("row.*", "ids", "decoded").drop("_")
+    return coded.select(*(F.col("row").getField(c).alias(c) for c in names), "ids", "decoded")

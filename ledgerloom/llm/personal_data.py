@@ -2,8 +2,9 @@
 
 Four kinds have exact rules: e-mail addresses, IPv4 addresses, card numbers
 and phone numbers. A further kind, `secret`, has no exact rule: long runs of
-digits or hexadecimal letters may be keys, tokens and mistyped card numbers,
-or harmless ids. For these, labelers (patterns, word lists and context) vote,
+digits and letters, and values set behind words such as "password", may be
+keys, tokens, account numbers and mistyped card numbers, or harmless ids. For
+these, labelers (patterns, word lists and context) vote,
 expectation-maximisation estimates how reliable each labeler is from the
 votes alone, and a logistic model trained on the estimated labels decides.
 
@@ -31,15 +32,27 @@ EXACT = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{14,}+(?![0-9A-Za-z])"
 KINDS = [*EXACT, "secret"]
 
 IP_PARTS = r"^(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.|$)){4}$"
 # Words before a span that speak for or against it being personal or secret.
 TELLING_WORDS = ["token", "key", "secret", "password", "passwd", "auth", "card", "account", "iban", "pin"]
 HARMLESS_WORDS = ["order", "invoice", "isbn", "part", "commit", "version", "build", "checksum", "page", "item"]
+# Names of settings whose value is likely a secret, as in `api_key = "…"`.
+SECRET_SETTINGS = ["password", "passwd", "passphrase", "pwd", "secret", "token", "key", "auth", "bearer", "credential", "credentials", "pin"]
+# How issuers begin their keys and tokens.
+ISSUER_PREFIXES = ["AKIA", "ASIA", "AIza", "eyJ", "ghp_", "gho_", "github_pat_", "glpat", "pk_live_", "rk_live_", "sk_live_", "sk_test_", "ya29", "xoxb", "xoxp"]
 CONTEXT_CHARS = 24
 
+# A value with a digit behind a telling name and = or :, or 14 characters or more with a digit among them.
+# The short conditions in front spare most positions the longer ones.
+_VALUE = r"[^\s\"'<>,;]"
+SECRET = (
+    r"(?<=[\s:=\"'])(?<=[:=]\s{0,2}[\"']?)(?<=(?i:" + "|".join(SECRET_SETTINGS) + r")[\"']?\s{0,2}[:=]\s{0,2}[\"']?)"
+    rf"(?=[^\s\"'<>,;0-9]*+[0-9]){_VALUE}{{6,}}(?<![.!?)\]}}])"
+    r"|(?<![0-9A-Za-z_])(?=[A-Za-z_]*+[0-9])[0-9A-Za-z_]{14,}+"
+)
+
 SPAN = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
@@ -101,14 +114,18 @@ def _vote(yes: Column, no: Column) -> Column:
 def _votes(value: Column, before: Column) -> Column:
     """Votes of five labelers on one candidate secret: 1 for, -1 against, 0 abstains."""
     digits_only = value.rlike("^[0-9]+$")
-    card_like = digits_only & F.length(value).between(14, 19)
+    card_like = value.rlike("^(?:[0-9]{16}|3[47][0-9]{13})$")
+    hexadecimal = value.rlike("^[0-9A-Fa-f]+$")  # as often the digest of something public as a key
+    account = value.rlike("^[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}$")
+    name_and_number = value.rlike("^(?:[A-Za-z]+_)*[A-Za-z]+_?[0-9]{1,8}$")
+    issued = value.rlike("^(?:" + "|".join(ISSUER_PREFIXES) + ")") | (digits_only & value.rlike("^(?:4|5[1-5]|3[47]|6)"))
     near = F.lower(before)
-    any_of = lambda words: near.rlike(r"\b(?:" + "|".join(words) + r")\b")
+    any_of = lambda words: near.rlike(r"(?:\b|_)(?:" + "|".join(words) + r")\b")
     kinds_of_char = F.size(F.array_distinct(F.split(value, "")))
     return F.array(
-        _vote(card_like | (value.rlike("[0-9]") & value.rlike("[A-Fa-f]") & (F.length(value) >= 24)), ~value.rlike("[0-9]")),
-        _vote(digits_only & value.rlike("^(?:4|5[1-5]|3[47]|6)"), digits_only & (F.length(value) > 19)),
-        _vote(any_of(TELLING_WORDS), any_of(HARMLESS_WORDS)),
+        _vote(card_like | account | (value.rlike("[A-Za-z][0-9]+[A-Za-z]+[0-9]") & ~hexadecimal), name_and_number),
+        _vote(issued, digits_only & (F.length(value) > 19)),
+        _vote(any_of([*TELLING_WORDS, *SECRET_SETTINGS]), any_of(HARMLESS_WORDS)),
         _vote(before.rlike("[=:]\\s*[\"']?$"), before.rlike(r"[/#.]$")),
         _vote(kinds_of_char >= 7, kinds_of_char <= 3),
     )
@@ -119,7 +136,7 @@ def _traits(value: Column) -> Column:
     return F.array(
         F.when(F.length(value) >= 40, 2).when(F.length(value) >= 20, 1).otherwise(0),
         value.rlike("^[0-9]+$").cast("int"),
-        (value.rlike("[a-f]") & value.rlike("[A-F]")).cast("int"),
+        (value.rlike("[a-z]") & value.rlike("[A-Z]")).cast("int"),
     )
 
 
@@ -176,12 +193,12 @@ def _fit_logistic(rows: list[tuple[list[int], int, float]], steps: int = 300) ->
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add `personal`: array of structs (start, kind_no, end, kind), sorted by start and kind.
+    """The rows without their text, and `personal`: array of structs (start, kind_no, end, kind), sorted by start and kind.
 
     Exact kinds are always reported. Spans of kind `secret` are those that the
     trained model finds more likely than not, where no exact span begins. Null
     and empty texts have no spans. Other columns pass through, whatever their
-    names; repeated rows stay repeated.
+    names, but one called `personal` is replaced; repeated rows stay repeated.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     exact = F.concat(*(_exact_spans(body, kind) for kind in EXACT))
@@ -201,7 +218,8 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     # Most texts have neither a digit nor an @, and so no span of any kind.
     may_have = body.rlike("[0-9@]")
     exact, weighed = F.when(may_have, exact), F.when(may_have, weighed)
-    row = F.struct(*(df[c] for c in df.columns if c != text)).alias("row")
+    names = [c for c in df.columns if c not in (text, "personal")]
+    row = F.struct(F.lit(True).alias("_present"), *(df[c] for c in names)).alias("row")
     found = write_and_read(df.select(row, exact.alias("exact"), weighed.alias("weighed")), "personal_data")
     weights, intercept = train_span_model(
         found.select(F.explode("weighed").alias("c")).select("c.votes", "c.traits")
@@ -220,4 +238,4 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     )
     spans = F.when(F.col("exact").isNotNull(), F.array_sort(F.concat("exact", added)))
     nothing = F.array().cast("array<struct<start:bigint,kind_no:int,end:bigint,kind:string>>")
-    return found.select("row.*", F.coalesce(spans, nothing).alias("personal"))
+    return found.select(*(F.col("row").getField(c).alias(c) for c in names), F.coalesce(spans, nothing).alias("personal"))

@@ -8,7 +8,6 @@ arrays, and each hit is confirmed against the stored text.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,7 +20,11 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.shared_files import share_files
 
 # Words that mark a host as unwanted when no rule says otherwise, as in cheap-pills.example.com.
-UNWANTED_WORDS = ("ads", "bets", "casino", "pills", "porn", "spam", "viagra")
+UNWANTED_WORDS = (
+    "ads", "adserver", "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "clickbait", "escort", "escorts",
+    "gambling", "jackpot", "malware", "payday", "phishing", "pills", "poker", "popunder", "porn", "porno", "replica", "roulette",
+    "sex", "slots", "spam", "spyware", "viagra", "warez", "xxx",
+)
 
 
 class RuleIndex:
@@ -52,7 +55,7 @@ class RuleIndex:
     @classmethod
     def open(cls, prefix: str) -> RuleIndex:
         parts = (f"{prefix}.{part}.npy" for part in cls.PARTS)
-        return cls(*(np.load(p, mmap_mode="r" if os.path.getsize(p) > 4096 else None) for p in parts))
+        return cls(*(np.load(p, mmap_mode="r") for p in parts))
 
     def find(self, keys: list[bytes]) -> np.ndarray:
         """The place of each key in the list, or -1. Rules with equal digests stand together and are all compared."""
@@ -105,17 +108,18 @@ def judge_urls(df: DataFrame, rules: Iterable[tuple[str, str, str]], url: str =
     broken URLs have an empty host and are allowed. The list is a parameter
     that must fit on one executor's disk; it does not grow with the table.
     """
-    index = RuleIndex.build([*rules, *((f"*{w}", "", "block") for w in unwanted)])
-    name = share_files(df.sparkSession, index.save)
+    rule_files = share_files(df.sparkSession, RuleIndex.build(rules).save)
+    word_files = share_files(df.sparkSession, RuleIndex.build((w, "", "block") for w in unwanted).save)
     opened: list[RuleIndex] = []
 
     @F.pandas_udf("rule string, verdict string")
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         if not opened:
-            opened.append(RuleIndex.open(SparkFiles.get(name)))
-        found = opened[0].match(hosts, paths)
+            opened.extend(RuleIndex.open(SparkFiles.get(name)) for name in (rule_files, word_files))
+        rule_index, word_index = opened
+        found = rule_index.match(hosts, paths)
         words = [sorted({w for label in h.split(".") for w in label.split("-") if w}) for h in hosts]
-        hits = iter((opened[0].find([f"*{w} ".encode() for ws in words for w in ws]) >= 0).tolist())
+        hits = iter((word_index.find([f"{w} ".encode() for ws in words for w in ws]) >= 0).tolist())
         unwanted_word = [any([next(hits) for _ in ws]) for ws in words]
         blocked = [b if rule else bad for (rule, b), bad in zip(found, unwanted_word, strict=True)]
         return pd.DataFrame({"rule": [r for r, _ in found], "verdict": ["block" if b else "allow" for b in blocked]})

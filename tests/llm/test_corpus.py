@@ -90,6 +90,28 @@ def test_personal_data_spans_match_the_plain_patterns(spark):
     assert [s.kind for s in got[3]] == ["secret"]
 
 
+def test_secrets_of_many_forms_are_found(spark):
+    # Keys, passwords, account numbers and harmless ids, all made up for this test.
+    digits, letters = "0123456789", "abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    some = lambda n, of=letters: "".join(R.choice(of) for _ in range(n - 2)) + "k7"
+    number = lambda n: "".join(R.choice(digits) for _ in range(n))
+    secrets = [
+        lambda: ('api_key = "', "sk_live_" + some(24)), lambda: ("password: ", some(10)), lambda: ("AWS_SECRET_KEY=", f"{some(20)}/{some(19)}"),
+        lambda: ('token = "', some(40, "0123456789abcdef")[:-2] + "a7"), lambda: ("account ", "DE" + number(20)), lambda: ("auth: ", "ghp_" + some(36)),
+    ]
+    harmless = [
+        lambda: ("order ", "0" + number(14)), lambda: ("commit ", some(40, "0123456789abcdef")[:-2] + "a7"), lambda: ("see ", "holiday_picture_" + number(3)),
+        lambda: ("item #", "0" * 12 + number(9)), lambda: ("version ", "build" + number(12)),
+    ]
+    made = [(i, *R.choice(secrets if i % 2 else harmless)()) for i in range(1000)]
+    texts = spark.createDataFrame([(i, f"people walk {before}{value} past it", "old") for i, before, value in made], "doc_id int, text string, personal string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.personal if s.kind == "secret"] for r in personal_data.find_personal_data(texts).collect()}
+    right = {i for i, before, value in made if i % 2 and (start := 12 + len(before), start + len(value)) in got[i]}
+    assert len(right) >= 0.95 * 500
+    assert sum(bool(got[i]) for i in range(0, 1000, 2)) <= 0.05 * 500
+    assert personal_data.find_personal_data(texts.select("text")).columns == ["personal"]
+
+
 def test_label_estimates_follow_reliable_voters():
     votes = {(1, 1, 0): 50, (-1, -1, 0): 50, (1, 1, 1): 10, (-1, -1, 1): 10, (1, 0, -1): 5}
     p = personal_data.estimate_labels(votes)
@@ -195,7 +217,9 @@ def test_encoding_equals_the_tokenizers_library():
     assert lexicon.find(keys).tolist() == [0, 1, 2, 3, 4, 5, 6, -1, -1, -1]
     letters = "ab'sSTd<|endoftext|> \x1c\x85\xa0\t\nΣσçé́İ漢字१२½😀!!.,TheE0"
     texts = [None, "", "a<|endoftext|>b", "ΟΔΟΣ ΑΣ", LONG, "9" * 5000, *("".join(R.choice(letters) for _ in range(50)) for _ in range(500))]
-    for text, (ids, decoded) in zip(texts, bpe_lexicon.Encoder(merger, lexicon).encode(texts), strict=True):
+    encoder = bpe_lexicon.Encoder(merger, lexicon, most_bytes=20_000)  # forgets its words several times
+    coded = [found for at in range(0, len(texts), 50) for found in encoder.encode(texts[at : at + 50])]
+    for text, (ids, decoded) in zip(texts, coded, strict=True):
         want = library.encode(text or "", add_special_tokens=False).ids
         assert (ids, decoded) == (struct.pack(f"<{len(want)}I", *want), library.decode(want, skip_special_tokens=False)), text
 
@@ -208,6 +232,7 @@ def test_url_rules_longest_wins(spark):
         "http://net": ("net", "", None, "allow"),
         "http://cheap-pills.org/": ("cheap-pills.org", "/", None, "block"),
         "http://notexample.net.org/en/": ("notexample.net.org", "/en/", None, "allow"),
+        "http://*pills/": ("*pills", "/", None, "allow"), "http://pills": ("pills", "", None, "block"),
         "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in cases], "url string"), rules).collect()

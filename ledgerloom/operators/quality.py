@@ -191,9 +191,9 @@ def validate_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> Da
     that id (two different rows sharing an id both get duplicate_key). The
     rows are shuffled once, by id: the copy removal, the per-id rollup (plain
     boolean ORs, so it stays a code-generated hash aggregate) and the join
-    back all reuse that partitioning.
+    back all reuse that partitioning. A row without an id is always rejected, as not_null.
     """
-    rows = df.repartition("id").distinct()
+    rows = df.filter(F.col("id").isNotNull()).repartition("id").distinct()
     conds = _rule_conditions(name)
     per_id = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.bool_or(c).alias(f"_{r}") for r, c in conds.items()]
@@ -211,7 +211,11 @@ def validate_table(name: str, df: DataFrame, tables: dict[str, DataFrame]) -> Da
         F.when(F.size(reasons) > 0, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
         reasons.alias("reasons"),
     )
-    return rows.join(verdict, "id")
+    others = [F.when(broken, F.lit(rule)) for rule, broken in conds.items() if rule != "not_null"]
+    nameless = df.filter(F.col("id").isNull()).distinct().withColumns(
+        {"status": F.lit("rejected"), "reasons": F.array_sort(F.array_compact(F.array(F.lit("not_null"), *others)))}
+    )
+    return rows.join(verdict, "id").unionByName(nameless)
 
 
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:

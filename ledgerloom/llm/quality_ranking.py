@@ -1,23 +1,27 @@
 """Score documents for quality by a Bradley-Terry model of preferences.
 
-Each good document is preferred to bad ones. The model gives documents a
+Each good document is preferred to every bad one. The model gives documents a
 worth, linear in features of their text, such that the difference of two
-worths is the log-odds of the preference. A quantile of the worths of labelled
+worths is the log-odds of the preference. A quantile of the worths of all labelled
 documents is the threshold, and scores are scaled so that it lies at 0.7.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.ids import with_positions
 from ledgerloom.session import write_and_read
 
-TRAINING_ROWS = 20_000
-PAIRS_PER_ROW = 8
 THRESHOLD = 0.7
+# Worths are told apart by steps of 1/4 up to 32 from the mean when a pair's probability is worked out.
+RANGES_PER_UNIT = 4
+LAST_RANGE = 128
 
 GROUPS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".", b",", b"!?", b"|/\\<>=_~^", b"#$%&*+@", b"\"'()[]{}:;-"]
 CLASS_OF = np.zeros(256, np.int64)
@@ -45,35 +49,72 @@ def text_features(text: str | None) -> np.ndarray:
     ))
 
 
-def fit_preferences(features: np.ndarray, good: np.ndarray, steps: int = 60, seed: int = 0) -> np.ndarray:
-    """Weights that make good rows worth more than bad ones, by Newton steps on the logistic loss of differences."""
-    weights = np.zeros(features.shape[1])
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(better) or not len(worse):
-        return weights
-    rng = np.random.default_rng(seed)
-    n = PAIRS_PER_ROW * max(len(better), len(worse))
-    difference = features[rng.choice(better, n)] - features[rng.choice(worse, n)]
+def sums_by_worth(known: DataFrame, weights: np.ndarray, centre: np.ndarray) -> pd.DataFrame:
+    """Per label and narrow range of worths: the summed outer products of (1, features), so also counts and sums."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            if batch.empty:
+                continue
+            x = np.stack(batch["x"])
+            place = np.clip(np.rint(((x - centre) @ weights) * RANGES_PER_UNIT), -LAST_RANGE, LAST_RANGE).astype(int)
+            rows = np.column_stack((np.ones(len(x)), x))
+            for key, at in batch.groupby([batch["label"], place]).indices.items():
+                sums[key] = sums.get(key, 0.0) + rows[at].T @ rows[at]
+        yield pd.DataFrame([(label, place, m.ravel()) for (label, place), m in sums.items()], columns=["label", "place", "sums"])
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        return group.head(1).assign(sums=[np.sum(np.stack(group["sums"]), axis=0)])
+
+    schema = "label int, place int, sums array<double>"
+    parts = known.select("label", "x").mapInPandas(add_up, schema)
+    return parts.groupBy("label", "place").applyInPandas(merge, schema).toPandas().sort_values(["label", "place"])
+
+
+def fit_preferences(known: DataFrame, steps: int = 20) -> np.ndarray:
+    """Weights that make good rows worth more than bad ones, by Newton steps on the logistic loss of differences.
+
+    Every good row of `known` (x, label) is compared with every bad one. Rows of
+    nearly equal worth share their probabilities, so that a step reads each row once.
+    """
+    size = len(text_features(""))
+    weights, centre = np.zeros(size), np.zeros(size)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ (1 - p) / n - 1e-3 * weights
-        curvature = (difference * (p * (1 - p))[:, None]).T @ difference / n + 1e-3 * np.eye(len(weights))
+        found = sums_by_worth(known, weights, centre)
+        sides = [np.array([np.reshape(m, (size + 1, size + 1)) for m in found.loc[found["label"] == k, "sums"]]) for k in (1, 0)]
+        if not len(sides[0]) or not len(sides[1]):
+            return weights
+        (n, x, xx), (m, y, yy) = ((s[:, 0, 0], s[:, 0, 1:], s[:, 1:, 1:]) for s in sides)
+        centre = (x.sum(0) + y.sum(0)) / (n.sum() + m.sum())
+        pairs = n.sum() * m.sum()
+        p = 1 / (1 + np.exp(-np.clip((x @ weights / n)[:, None] - y @ weights / m, -30, 30)))
+        gradient = (((1 - p) @ m) @ x - (n @ (1 - p)) @ y) / pairs - 1e-3 * weights
+        q = p * (1 - p)
+        mixed = x.T @ q @ y
+        curvature = (np.tensordot(q @ m, xx, 1) + np.tensordot(n @ q, yy, 1) - mixed - mixed.T) / pairs + 1e-3 * np.eye(size)
         step = np.linalg.solve(curvature, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
+        weights = weights + step
+        if np.abs(step).max() < 2e-3:  # below this, rows that change their range keep the weights moving
             break
-    return weights
+    return np.round(weights, 9)  # the order of additions may differ between runs
+
 
+def worth_at(worths: DataFrame, share: float) -> float:
+    """The exact quantile `share` of the column `worth`, between neighbours in proportion."""
+    ordered = with_positions(worths, [F.col("worth"), F.col("doc_id")])
+    place = share * (worths.count() - 1)
+    below = int(place)
+    near = [r.worth for r in ordered.filter(F.col("position").isin(below + 1, below + 2)).orderBy("position").collect()]
+    return near[0] + (near[-1] - near[0]) * (place - below)
 
-def rank_documents(
-    df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", training_rows: int = TRAINING_ROWS
-) -> DataFrame:
+
+def rank_documents(df: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row for each row of `df`: (doc_id, score, predicted).
 
-    `labels` has rows (key, label), 1 for good and 0 for bad; about
-    `training_rows` of them, chosen by a hash of the key, train the model.
-    Only the text counts for a score. Null texts are like empty ones. Without
-    both labels all scores are equal.
+    `labels` has rows (key, label), 1 for good and 0 for bad; all of them train
+    the model and set the threshold. Only the text counts for a score. Null texts
+    are like empty ones. Without both labels all scores are equal.
     """
 
     @F.pandas_udf("array<double>")
@@ -81,14 +122,12 @@ def rank_documents(
         return texts.map(text_features)
 
     rows = write_and_read(df.select(F.col(key).alias("doc_id"), features(F.coalesce(F.col(text), F.lit(""))).alias("x")), "quality_features")
-    labels = labels.select(F.col(key).alias("doc_id"), "label").filter("doc_id is not null and label is not null")
-    one_in = max(1, labels.count() // training_rows)
-    sample = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    known = sample.join(rows, "doc_id").orderBy("doc_id", "label", "x").select("x", "label").collect()
-    x, good = np.array([r.x for r in known]), np.array([r.label for r in known])
-    weights = fit_preferences(x, good) if len(known) else np.zeros(len(text_features("")))
-    limit = float(np.quantile(x @ weights, (good == 0).mean())) if len(known) else 0.0
-    at_limit = float(np.log(THRESHOLD / (1 - THRESHOLD)))
+    labels = labels.select(F.col(key).alias("doc_id"), F.col("label").cast("int").alias("label")).filter("doc_id is not null and label in (0, 1)")
+    known = write_and_read(labels.join(rows, "doc_id"), "quality_labelled")
+    weights = fit_preferences(known)
     worth = F.aggregate(F.zip_with("x", F.array(*(F.lit(float(w)) for w in weights)), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    bad = known.agg(F.avg(1 - F.col("label"))).first()[0]
+    limit = 0.0 if bad is None else worth_at(known.select("doc_id", worth.alias("worth")), bad)
+    at_limit = float(np.log(THRESHOLD / (1 - THRESHOLD)))
     score = 1 / (1 + F.exp(-(worth - limit + at_limit)))
     return rows.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -7,6 +7,7 @@ import re
 import struct
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +186,24 @@ def test_quality_ranking_learns_a_planted_preference(spark):
     assert all(r.predicted == r.doc_id % 2 and 0 <= r.score <= 1 for r in got)
 
 
+def test_quality_ranking_compares_every_good_text_with_every_bad_one(spark):
+    """Scores equal those of a fit over all pairs, with the exact quantile of all labelled texts as threshold."""
+    texts = [prose(R.randrange(5, 40)) + " 7!" * R.randrange(12) for _ in range(240)]
+    good = np.array([int(R.random() < 1 / (1 + 2 ** (t.count("!") - 6))) for t in texts])
+    x = np.array([quality_ranking.text_features(t) for t in texts])
+    apart = (x[good == 1][:, None] - x[good == 0][None]).reshape(-1, x.shape[1])
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-apart @ w))
+        slope = apart.T @ (1 - p) / len(apart) - 1e-3 * w
+        w += np.linalg.solve((apart * (p * (1 - p))[:, None]).T @ apart / len(apart) + 1e-3 * np.eye(len(w)), slope)
+    worth = x @ w
+    want = 1 / (1 + np.exp(-(worth - np.quantile(worth, (good == 0).mean()) + np.log(0.7 / 0.3))))
+    rows = spark.createDataFrame([(i, t, int(g)) for i, (t, g) in enumerate(zip(texts, good, strict=True))], "doc_id int, text string, label int")
+    got = quality_ranking.rank_documents(rows, rows).orderBy("doc_id").collect()
+    assert [r.score for r in got] == pytest.approx(want.tolist(), abs=0.005)
+
+
 def test_next_rows_and_edited_texts(docs):
     got = fingerprints.with_next(docs, "doc_id", ["text"], "next").collect()
     order = sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or ""))

@@ -16,7 +16,7 @@ from ledgerloom.functions.timecols import local_date, local_hour, lookback_start
 from ledgerloom.operators.ids import with_positions
 from ledgerloom.operators.pricing import lookup_rate, rate_map
 from ledgerloom.session import write_and_read
-from ledgerloom.sources.tables import latest_instant, once, once_by
+from ledgerloom.sources.tables import latest_instant, once, once_by, spread
 
 COMPLETED = "completed"
 REFUNDED = "refunded"
@@ -102,7 +102,7 @@ def completed_lines(lines: DataFrame, sales: DataFrame, *cols: str) -> DataFrame
     ids = completed(sales).select(F.col("id").alias("sale_id"))
     keep = list(dict.fromkeys(["id", "transaction_id", *cols]))
     return (
-        lines.select(*keep)
+        spread(lines.select(*keep), lines, "transaction_id")
         .join(ids, F.col("transaction_id") == F.col("sale_id"), "left_semi")
         .distinct()
     )
@@ -453,7 +453,8 @@ def stock_movements_daily(lines: DataFrame, sales: DataFrame, tz: str = "UTC") -
         local_date(F.col("created_at"), tz).alias("movement_date"),
         (F.col("refund_status") == F.lit(REFUNDED)).alias("is_refunded"),
     )
-    ln = once_by(lines.filter(F.col("product_id").isNotNull()), "transaction_id", "id", "product_id", "quantity")
+    known = lines.filter(F.col("product_id").isNotNull())
+    ln = once_by(known, "transaction_id", "id", "product_id", "quantity")
     j = ln.join(s, F.col("transaction_id") == F.col("sale_id"), "inner")
     zero = F.lit(0).cast("decimal(10,3)")
     agg = j.groupBy("product_id", "movement_date").agg(
@@ -529,7 +530,7 @@ def tax_by_class_monthly(
     A sale's discount is spread over its lines in proportion to their value, as checkout does.
     Sales without lines or with a value of zero or less bear no tax. Nothing is rounded.
     """
-    s = once_by(completed(sales).filter("created_at is not null"), "id", "created_at", "discount_amount")
+    s = once_by(completed(sales).filter("created_at is not null"), "id", "created_at", "discount_amount", table=lines)
     classes = products.select(F.col("id").alias("product_id"), "tax_type").distinct()
     tax_type = F.coalesce(F.nullif(F.col("tax_type"), F.lit("")), F.lit("standard")).alias("tax_type")
     per_class = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.timecols import local_date
 from ledgerloom.operators.reports import completed, completed_lines
-from ledgerloom.sources.tables import once
+from ledgerloom.sources.tables import once_by, spread
 
 STRETCH_DAYS = 28
 # Four-week stretches that a product's level may look back.
@@ -26,12 +26,13 @@ LOOK_BACKS = (1, 3, 6, 12)
 
 def daily_quantity(lines: DataFrame, sales: DataFrame, tz: str = "UTC") -> DataFrame:
     """(product_id, sale_date, quantity) over lines of completed sales."""
-    days = once(completed(sales), "id", "created_at").select(
+    days = once_by(completed(sales), "id", "created_at", table=lines).select(
         F.col("id").alias("sale_id"), local_date(F.col("created_at"), tz).alias("sale_date")
     )
     ln = completed_lines(lines, sales, "product_id", "quantity").filter(F.col("product_id").isNotNull())
+    sold = ln.join(days, F.col("transaction_id") == F.col("sale_id"), "inner").select("product_id", "sale_date", "quantity")
     return (
-        ln.join(days, F.col("transaction_id") == F.col("sale_id"), "inner")
+        spread(sold, lines, "product_id", "sale_date")
         .groupBy("product_id", "sale_date")
         .agg(F.sum("quantity").cast("double").alias("quantity"))
     )

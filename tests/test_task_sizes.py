@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import reports
+from ledgerloom.operators import forecast, reports
 from ledgerloom.sources import tables
 
 SALES, LINES = 1000, 3000
@@ -28,8 +28,9 @@ def ledger(spark):
     ("report", "rows"),
     [
         (lambda lines, sales: reports.completed_lines(lines, sales, "product_id"), LINES),
+        (forecast.daily_quantity, LINES),
     ],
-    ids=["lines"],
+    ids=["lines", "quantities"],
 )
 def test_tasks_do_not_grow_with_the_table(spark, ledger, monkeypatch, report, rows):
     whole = sorted(map(str, report(*ledger).collect()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.timecols import local_date
 from ledgerloom.operators.reports import completed, completed_lines, product_revenue
-from ledgerloom.sources.tables import once
+from ledgerloom.sources.tables import once, once_by
 
 
 def approx_top_products(lines: DataFrame, sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_sale_total_quantiles(sales: DataFrame, tz: str = "UTC", accuracy: int
 
 def approx_distinct_products_daily(lines: DataFrame, sales: DataFrame, tz: str = "UTC", rsd: float = 0.005) -> DataFrame:
     """Per local sale day: HyperLogLog++ estimate of distinct products sold (relative sd `rsd`)."""
-    days = once(completed(sales), "id", "created_at").select(
+    days = once_by(completed(sales), "id", "created_at", table=lines).select(
         F.col("id").alias("sale_id"), local_date(F.col("created_at"), tz).alias("sale_date")
     )
     ln = completed_lines(lines, sales, "product_id").filter(F.col("product_id").isNotNull())

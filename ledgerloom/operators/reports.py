@@ -449,16 +449,16 @@ def reconcile_stored_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
 
 def stock_movements_daily(lines: DataFrame, sales: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per product and local sale day: quantity sold, quantity refunded and net."""
-    s = once_by(sales, "id", "created_at", "refund_status").select(
+    s = once_by(sales, "id", "created_at", "refund_status", table=lines).select(
         F.col("id").alias("sale_id"),
         local_date(F.col("created_at"), tz).alias("movement_date"),
         (F.col("refund_status") == F.lit(REFUNDED)).alias("is_refunded"),
     )
     known = lines.filter(F.col("product_id").isNotNull())
-    ln = once_by(known, "transaction_id", "id", "product_id", "quantity")
+    ln = once_by(known, "transaction_id", "id", "product_id", "quantity", table=lines)
     j = ln.join(s, F.col("transaction_id") == F.col("sale_id"), "inner")
     zero = F.lit(0).cast("decimal(10,3)")
-    agg = j.groupBy("product_id", "movement_date").agg(
+    agg = spread(j, lines, "product_id", "movement_date").groupBy("product_id", "movement_date").agg(
         F.sum("quantity").alias("sold"),
         F.sum(F.when(F.col("is_refunded"), F.col("quantity")).otherwise(zero)).alias("refunded"),
     )

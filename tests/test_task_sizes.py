@@ -28,9 +28,10 @@ def ledger(spark):
     ("report", "rows"),
     [
         (lambda lines, sales: reports.completed_lines(lines, sales, "product_id"), LINES),
+        (reports.stock_movements_daily, LINES),
         (forecast.daily_quantity, LINES),
     ],
-    ids=["lines", "quantities"],
+    ids=["lines", "movements", "quantities"],
 )
 def test_tasks_do_not_grow_with_the_table(spark, ledger, monkeypatch, report, rows):
     whole = sorted(map(str, report(*ledger).collect()))

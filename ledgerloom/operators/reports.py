@@ -562,12 +562,12 @@ def products_bought_together(lines: DataFrame, sales: DataFrame, products: DataF
     known = products.select(F.col("id").alias("product_id")).distinct()
     sold = completed_lines(lines, sales, "product_id").select("transaction_id", "product_id").distinct()
     baskets = write_and_read(sold.join(known, "product_id", "left_semi"), "baskets")
-    total = baskets.agg(F.count_distinct("transaction_id")).scalar()
+    total = spread(baskets, baskets, "transaction_id").agg(F.count_distinct("transaction_id")).scalar()
     least = F.lit(Decimal(str(min_share))) * F.col("baskets")
     counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).withColumn("baskets", total)
     frequent = counts.filter(F.col("n") >= least)
     items = (
-        baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+        spread(baskets, baskets, "transaction_id").join(frequent.select("product_id"), "product_id", "left_semi")
         .groupBy("transaction_id").agg(F.collect_list("product_id").alias("items"))
     )
     first = items.select(F.explode("items").alias("product_a"), "items")

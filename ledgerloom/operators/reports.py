@@ -432,7 +432,7 @@ def reconcile_stored_totals(sales: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(F.count(F.lit(1)).alias("line_count"), F.sum("line_total").alias("lines_total"))
     )
-    s = once_by(sales, "id", "subtotal", "discount_amount", "tax_amount", "total_amount")
+    s = once_by(sales, "id", "subtotal", "discount_amount", "tax_amount", "total_amount", table=lines)
     j = s.join(per_sale, F.col("id") == F.col("transaction_id"), "left")
     lt = F.coalesce(F.col("lines_total"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)")
     parts = F.col("subtotal") - F.coalesce(F.col("discount_amount"), F.lit(0).cast("decimal(10,2)")) + F.col(

@@ -28,10 +28,11 @@ def ledger(spark):
     ("report", "rows"),
     [
         (lambda lines, sales: reports.completed_lines(lines, sales, "product_id"), LINES),
+        (lambda lines, sales: reports.reconcile_stored_totals(sales, lines), SALES),
         (reports.stock_movements_daily, LINES),
         (forecast.daily_quantity, LINES),
     ],
-    ids=["lines", "movements", "quantities"],
+    ids=["lines", "totals", "movements", "quantities"],
 )
 def test_tasks_do_not_grow_with_the_table(spark, ledger, monkeypatch, report, rows):
     whole = sorted(map(str, report(*ledger).collect()))

@@ -99,14 +99,11 @@ def completed_lines(lines: DataFrame, sales: DataFrame, *cols: str) -> DataFrame
     groups on columns that include transaction_id, so it reuses that
     partitioning instead of shuffling the largest table a second time.
     """
-    # Dealt by the ids' side, since Spark moves a semi join below a shuffle of the lines.
+    # The ids are dealt too, since Spark moves a semi join below a shuffle of the lines.
     ids = spread(completed(sales).select(F.col("id").alias("sale_id")), lines, "sale_id")
     keep = list(dict.fromkeys(["id", "transaction_id", *cols]))
-    return (
-        lines.select(*keep)
-        .join(ids, F.col("transaction_id") == F.col("sale_id"), "left_semi")
-        .distinct()
-    )
+    found = lines.select(*keep).join(ids, F.col("transaction_id") == F.col("sale_id"), "left_semi")
+    return spread(found, lines, "transaction_id").distinct()  # no second shuffle, unless the ids were broadcast
 
 
 def product_revenue(lines: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:

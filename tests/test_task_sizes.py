@@ -24,6 +24,17 @@ def ledger(spark):
     return lines, sales.select("*", *money)
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as between large tables, though the test's are small."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     ("report", "rows"),
     [

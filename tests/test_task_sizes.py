@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import forecast, reports
+from ledgerloom.plans import ledger as ledger_plans
 from ledgerloom.sources import tables
 
 SALES, LINES = 1000, 3000
@@ -53,3 +54,8 @@ def test_tasks_do_not_grow_with_the_table(spark, ledger, monkeypatch, report, ro
     sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) <= 3 * 50 * len(whole) / rows
     assert len(sizes) > 8  # the session's own number of shuffle partitions
+
+
+def test_checkouts_are_priced_once(spark, sf001):
+    """What stock is lowered by comes from written prices, not from parsing the request log again."""
+    assert not any("api_requests" in f for f in ledger_plans.deduct_stock(spark, sf001).inputFiles())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import forecast, reports
 from ledgerloom.plans import ledger as ledger_plans
 from ledgerloom.sources import tables
+from ledgerloom.streaming import ledger_commands
 
 SALES, LINES = 1000, 3000
 
@@ -56,6 +57,16 @@ def test_tasks_do_not_grow_with_the_table(spark, ledger, monkeypatch, report, ro
     assert len(sizes) > 8  # the session's own number of shuffle partitions
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_rows_of_the_kept_ledger_are_dealt_to_enough_tasks(spark, sf001, out_dir, monkeypatch):
+    whole = sorted(map(str, ledger_commands.ledger_rows(spark, sf001, out_dir).collect()))
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 1000)
+    got = ledger_commands.ledger_rows(spark, sf001, out_dir)
+    assert sorted(map(str, got.collect())) == whole
+    lines = got.filter("table_name = 'transaction_lines'")
+    assert max(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()) <= 3000
+
+
 def test_checkouts_are_priced_once(spark, sf001):
     """What stock is lowered by comes from written prices, not from parsing the request log again."""
     assert not any("api_requests" in f for f in ledger_plans.deduct_stock(spark, sf001).inputFiles())

@@ -8,7 +8,13 @@ from ledgerloom.operators import forecast as FC
 from ledgerloom.operators import refund_model as RM
 from ledgerloom.operators.reports import resolve_as_of
 from ledgerloom.session import run_dir, write_and_read
-from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.tables import Tables, spread
+
+
+def _daily_quantity(t: Tables, tz: str) -> DataFrame:
+    """Quantity sold per product and day, computed once and dealt by product, as the forecast sums it per product many times."""
+    daily = write_and_read(FC.daily_quantity(t.transaction_lines, t.pos_transactions, tz), "daily_quantity")
+    return spread(daily, daily, "product_id")
 
 
 def forecast_product_demand(
@@ -16,15 +22,13 @@ def forecast_product_demand(
 ) -> DataFrame:
     """Daily quantity forecast per product for the `horizon_days` after as_of (default: latest sale)."""
     t = Tables(spark, location)
-    daily = FC.daily_quantity(t.transaction_lines, t.pos_transactions, tz)
-    return FC.forecast_demand(daily, t.products, resolve_as_of(t.pos_transactions, as_of), horizon_days, tz=tz)
+    return FC.forecast_demand(_daily_quantity(t, tz), t.products, resolve_as_of(t.pos_transactions, as_of), horizon_days, tz=tz)
 
 
 def forecast_product_demand_backtest(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:
     """The forecast of the last four weeks, made without them, beside what was sold and a trailing mean."""
     t = Tables(spark, location)
-    daily = write_and_read(FC.daily_quantity(t.transaction_lines, t.pos_transactions, tz), "daily_quantity")
-    return FC.backtest(daily, t.products)
+    return FC.backtest(_daily_quantity(t, tz), t.products)
 
 
 def predict_refund_likelihood(spark: SparkSession, location: str, tz: str = "UTC") -> DataFrame:

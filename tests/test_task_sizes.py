@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import forecast, reports
 from ledgerloom.plans import ledger as ledger_plans
+from ledgerloom.plans import models
 from ledgerloom.sources import tables
 from ledgerloom.streaming import ledger_commands
 
@@ -67,6 +68,10 @@ def test_rows_of_the_kept_ledger_are_dealt_to_enough_tasks(spark, sf001, out_dir
     assert max(r["count"] for r in lines.groupBy(F.spark_partition_id()).count().collect()) <= 3000
 
 
+def test_forecast_sums_sale_lines_once(spark, sf001):
+    assert not any("transaction_lines" in f for f in models.forecast_product_demand(spark, sf001).inputFiles())
+
+
 def test_checkouts_are_priced_once(spark, sf001):
     """What stock is lowered by comes from written prices, not from parsing the request log again."""
     assert not any("api_requests" in f for f in ledger_plans.deduct_stock(spark, sf001).inputFiles())

@@ -13,6 +13,7 @@ digits and punctuation.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import struct
@@ -260,6 +261,14 @@ class Encoder:
             yield b"".join([a for a, _ in found]), " ".join([b for _, b in found])
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(name: str) -> Encoder:
+    """One for each worker process, which keeps what it learned from task to task."""
+    prefix = SparkFiles.get(name)
+    with open(f"{prefix}.json", encoding="utf-8") as f:
+        return Encoder(Merger(f.read()), Lexicon.open(prefix))
+
+
 def encode_documents(df: DataFrame, vocabulary_path: str, text: str = "text", lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """Add `ids`, the token ids as little-endian unsigned 32-bit integers in a binary, and `decoded`, the text they stand for.
 
@@ -282,9 +291,7 @@ def encode_documents(df: DataFrame, vocabulary_path: str, text: str = "text", le
     name = share_files(spark, save)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefix = SparkFiles.get(name)
-        with open(f"{prefix}.json", encoding="utf-8") as f:
-            encoder = Encoder(Merger(f.read()), Lexicon.open(prefix))
+        encoder = _encoder(name)
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)

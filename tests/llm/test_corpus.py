@@ -24,6 +24,7 @@ from ledgerloom.llm import (
     source_mix,
     url_rules,
 )
+from ledgerloom.llm.shared_files import share_files
 
 R = random.Random(5)
 VOCABULARY = ["lorem", "ipsum", "dolor", "sit", "amet", "elit", "sed", "nunc", "Été", "漢字", "quis", "orci", "urna", "Ut"]
@@ -243,6 +244,19 @@ def test_encoding_equals_the_tokenizers_library():
         assert (ids, decoded) == (struct.pack(f"<{len(want)}I", *want), library.decode(want, skip_special_tokens=False)), text
 
 
+def test_encoder_is_kept_from_task_to_task(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+
+    def save(prefix):
+        bpe_lexicon.Lexicon.compile({}).save(prefix)
+        with open(f"{prefix}.json", "w", encoding="utf-8") as out:
+            out.write(vocabulary)
+
+    name = share_files(spark, save)
+    assert bpe_lexicon._encoder(name) is bpe_lexicon._encoder(name)
+
+
 def test_url_rules_longest_wins(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
     cases = {

@@ -37,7 +37,7 @@ from ledgerloom.session import run_dir, write_and_read
 
 FRAME_BYTES = 1 << 26
 CACHE_BYTES = 48 << 20
-FIRST_WORDS = 50_000
+FIRST_WORDS, FIRST_LETTERS = 50_000, 64
 ENCODED_TEXTS = 256
 OUTPUT_BYTES = 8 << 20
 
@@ -53,6 +53,10 @@ def checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def _token_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 class CachedEncoder:
     """Encodes texts with a byte-level `tokenizers` vocabulary, each distinct word once.
 
@@ -65,10 +69,13 @@ class CachedEncoder:
         self.tokenizer, self.most_bytes = tokenizer, most_bytes
         self.known: dict[str, bytes] = {}  # words that follow a space
         self.used = 0
-        self.first_ids = functools.lru_cache(FIRST_WORDS)(self._ids)
+        # Neither refers to this object, so that its memory is free as soon as it is dropped.
+        self._ids = functools.partial(_token_ids, tokenizer)
+        self._short_ids = functools.lru_cache(FIRST_WORDS)(self._ids)
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def first_ids(self, word: str) -> bytes:
+        """A text without spaces is a single first word; long ones are not kept."""
+        return self._short_ids(word) if len(word) <= FIRST_LETTERS else self._ids(word)
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words as one text, which is several times as fast as one by one."""
@@ -155,9 +162,9 @@ def read_frames(source: pa.NativeFile, offset: int, sizes: Iterable[int], checks
     return b"".join(parts)
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> CachedEncoder:
-    """One for each worker process, which keeps what it learned from task to task."""
+    """One for each worker process, which keeps what it learned from task to task, but not from one call to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(SparkFiles.get(vocabulary))
     tokenizer.no_truncation()

@@ -3,6 +3,7 @@
 import os
 import random
 import struct
+import weakref
 import zlib
 
 import pyarrow as pa
@@ -39,6 +40,23 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer):
             assert ids == packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_a_worker_keeps_one_encoder(vocabulary, monkeypatch):
+    """Each call shares its vocabulary under a new name; encoders of earlier calls must not fill the worker's memory."""
+    monkeypatch.setattr(token_files.SparkFiles, "get", lambda name: vocabulary)
+    earlier = weakref.ref(token_files._encoder("first.json"))
+    earlier().encode(["a b c"])
+    assert token_files._encoder("first.json") is earlier()
+    token_files._encoder("second.json")
+    assert earlier() is None
+
+
+def test_long_first_words_are_not_kept(tokenizer):
+    encoder = token_files.CachedEncoder(tokenizer)
+    texts = ["漢字" * 500, "short"]  # the first has no spaces at all
+    assert encoder.encode(texts) == [packed(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert encoder._short_ids.cache_info().currsize == 1
+
+
 def test_files_return_every_document_in_order(spark, tokenizer, vocabulary):
     rows = [(R.randrange(200), t, "kept", "kept") for t in TEXTS] + [(None, "null key", "", ""), (7, None, "", ""), (7, None, "", "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, key string, ids string").repartition(5)

@@ -75,3 +75,28 @@ def test_forecast_sums_sale_lines_once(spark, sf001):
 def test_checkouts_are_priced_once(spark, sf001):
     """What stock is lowered by comes from written prices, not from parsing the request log again."""
     assert not any("api_requests" in f for f in ledger_plans.deduct_stock(spark, sf001).inputFiles())
+
+
+def test_stored_lines_are_counted_once(spark, sf001, out_dir, monkeypatch):
+    frame, counted = type(spark.range(1)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda df: counted.append(df) or count(df))
+    ledger_commands.ledger_rows(spark, sf001, out_dir)
+    assert len(counted) == 1
+
+
+def test_refunds_are_decided_from_written_requests_and_sales(spark, sf001, out_dir, monkeypatch):
+    """Deciding reads both many times, so neither may stand for a scan of all requests or of all sales."""
+    given, decide = [], ledger_commands.L.post_refunds
+    monkeypatch.setattr(ledger_commands.L, "post_refunds", lambda requests, users, sales: given.extend([requests, sales]) or decide(requests, users, sales))
+    t = tables.Tables(spark, sf001)
+    manager = t.users.filter("role = 'manager'").agg(F.min("id")).first()[0]
+    sale = t.pos_transactions.filter("refund_status = 'completed'").agg(F.min("id")).first()[0]
+    at = dt.datetime(2025, 1, 1)
+    # Made-up requests: two for one sale, one that names no sale, one for an unknown sale.
+    batch = [(i, at, at, manager, ledger_commands.REFUND, named, None, None) for i, named in enumerate([sale, sale, None, -1])]
+    batch = spark.createDataFrame(batch, ledger_commands.API_REQUESTS)
+    ledger_commands.apply_batch(spark, sf001, out_dir, batch, 0, ledger_commands.stored_maxima(spark, sf001))
+    got = ledger_commands.current_outcomes(spark, out_dir).orderBy("request_id").collect()
+    assert [r.outcome for r in got] == ["accepted", "already_refunded", "not_found", "not_found"]
+    assert not any("/applied/" in f or "pos_transactions" in f for df in given for f in df.inputFiles())

cashier_exception_report: find the next cart reset or removal in one pass

Symptom: cashier_exception_report took 2037 task seconds per GB of input, most of it in three stages that read only cart events.
Evidence: To find the next reset or removal after each event, a window computed a minimum up to its own end for every row, which costs the square of the rows in a window (up to 4096 events of one till).
Fix: The window now steps forward to the next marked event, which visits each row once; results are the same, also for missing products and repeated events.
Effect: at 1 GB of input CPU 3261 -> 1318 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 120 -> 28 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 12529 -> 4577 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.11 GB, longest task 306 -> 42 s, peak JVM execution memory of a task 1410 -> 1410 MB; with hot keys, at 1 GB of input CPU 3097 -> 822 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 71 -> 16 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -68,18 +68,18 @@ def with_next(ev: DataFrame, keys: list[str], marked: Column, name: str) -> Data
 
     `ev` comes from `clean_events`, and `keys` begin with cart_id.
     """
-    seq = F.when(marked, F.col("seq"))
-    in_chunk = Window.partitionBy(*keys, "chunk").orderBy("seq").rowsBetween(0, Window.unboundedFollowing)
-    ev = ev.withColumn("_next_in_chunk", F.min(seq).over(in_chunk))
-    firsts = ev.groupBy(*keys, "chunk").agg(F.min(seq).alias("_first"))
+    # lead() steps forward through a window once; a minimum up to its end would be computed anew for each row.
+    following = "lead({}) IGNORE NULLS OVER (PARTITION BY {} ORDER BY {})".format
+    ev = ev.withColumn("_marked", F.when(marked, F.col("seq")))
+    firsts = ev.groupBy(*keys, "chunk").agg(F.min("_marked").alias("_first"))
+    ev = ev.withColumn("_next_in_chunk", F.coalesce("_marked", F.expr(following("_marked", ", ".join([*keys, "chunk"]), "seq"))))
     # One row per chunk and key: the first marked event of any later chunk. Its
     # window spans a till's chunks, not its events.
-    later = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
-    table = firsts.select(*keys, "chunk", F.min("_first").over(later).alias("_later"))
+    table = firsts.select(*keys, "chunk", F.expr(following("_first", ", ".join(keys), "chunk")).alias("_later"))
     return (
         ev.join(table, [*keys, "chunk"], "left")
         .withColumn(name, F.coalesce(F.col("_next_in_chunk"), F.col("_later")))
-        .drop("_next_in_chunk", "_later")
+        .drop("_marked", "_next_in_chunk", "_later")
     )
 
 

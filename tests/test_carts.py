@@ -8,6 +8,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import carts as K
 from ledgerloom.operators.catalog import active_catalog
@@ -89,6 +90,20 @@ def test_replay_equals_sequential_on_random_edits(spark):
         assert got_baskets == want_baskets
 
 
+def test_next_marked_event_is_found_in_one_pass(spark):
+    """Also with missing actions and products, repeated rows and several chunks. An event without a product looks no further than its chunk."""
+    rng = random.Random(3)
+    edits = [(1, seq, rng.choice(["add", "add", "remove", None]), rng.choice([1, 2, None])) for seq in range(1, 90)]
+    events = K.clean_events(_events(spark, edits).unionByName(_events(spark, edits)), 8)
+    found = K.with_next(events, ["cart_id", "product_id"], F.col("action") == "remove", "void_seq")
+    got = {r.seq: r.void_seq for r in found.collect()}
+    assert got == {
+        s: min((t for _, t, a, q in edits if t >= s and a == "remove" and q == p and (p or t // 8 == s // 8)), default=None) for _, s, _, p in edits
+    }
+    # A frame up to the end of its window costs the square of the window's rows.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_replay_matches_sequential_on_table(spark, sf001):
     t = Tables(spark, sf001)
     cat = active_catalog(t.products, t.categories)

@@ -204,9 +204,10 @@ def frequent_words(df: DataFrame, text: str = "text", most: int = LEXICON_WORDS)
     """The corpus's frequent words, at most `most`, all documents counted. They only speed encoding up.
 
     Runs between white space are counted first, so the pattern that splits them into words sees each run once.
+    They are in lower case by then, since those that differ only in case have the same words.
     """
-    runs = df.select(F.explode(words(F.col(text))).alias("run")).filter(F.length("run") < 64).groupBy("run").count()
-    found = F.explode(F.regexp_extract_all(F.lower("run"), F.lit(WORD_PATTERN), F.lit(0))).alias("word")
+    runs = df.select(F.explode(words(F.lower(text))).alias("run")).filter(F.length("run") < 64).groupBy("run").count()
+    found = F.explode(F.regexp_extract_all("run", F.lit(WORD_PATTERN), F.lit(0))).alias("word")
     counts = runs.select(found, "count").groupBy("word").agg(F.sum("count").alias("n"))
     counts = write_and_read(counts.filter("n > 1"), "word_counts")
     # The lowest count that leaves at most `most` words, from the number of words by count.

@@ -244,6 +244,18 @@ def test_encoding_equals_the_tokenizers_library():
         assert (ids, decoded) == (struct.pack(f"<{len(want)}I", *want), library.decode(want, skip_special_tokens=False)), text
 
 
+def test_frequent_words_are_counted_in_lower_case(spark, monkeypatch):
+    """Runs that differ only in case are one before they are shuffled. Also with missing, empty and repeated texts."""
+    counted, keep = [], bpe_lexicon.write_and_read
+    monkeypatch.setattr(bpe_lexicon, "write_and_read", lambda df, job: counted.append(df) or keep(df, job))
+    texts = [None, "", "  ", "Été ÉTÉ, it's", "THE the\tThe, twice", "THE the\tThe, twice", "ΟΔΟΣ οδος"]
+    got = bpe_lexicon.frequent_words(spark.createDataFrame([(t,) for t in texts], "text string"))
+    seen = Counter(w for t in texts for run in (t or "").split() for w in bpe_lexicon.WORDS.findall(run.lower()))
+    assert sorted(got) == sorted(w for w, n in seen.items() if n > 1)
+    runs = counted[0]._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [run")[1]
+    assert "lower(" in runs
+
+
 def test_encoder_is_kept_from_task_to_task(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         vocabulary = f.read()
